@@ -86,15 +86,24 @@ def normalize_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return e.filter(ok), e.filter(~ok).withColumn("reject_reason", F.lit("UNSUPPORTED_CHANNEL"))
 
 
-def history_append_frame(events: DataFrame, stored: DataFrame | None) -> DataFrame:
+def history_append_frame(events: DataFrame, stored: DataFrame | None, stamp_created: bool = True) -> DataFrame:
     """The new events to append: one row per event id not already stored.
 
-    ``created_ts`` is set equal to ``contact_ts``; replays within the input
-    collapse to one row and ids already in the store are skipped.
+    With ``stamp_created`` the created time is set equal to the contact
+    time. Replays within the input collapse to one row and ids already in
+    the store are skipped. A replay carries its original campaign and
+    contact time, so when the store is partitioned by campaign and contact
+    day the anti-join reads only the partitions the new events fall in.
     """
-    e = events.withColumn("created_ts", F.col("contact_ts")).select(*HISTORY_COLUMNS).dropDuplicates(["event_id"])
+    e = events.withColumn("created_ts", F.col("contact_ts")) if stamp_created else events
+    e = e.select(*HISTORY_COLUMNS).dropDuplicates(["event_id"])
     if stored is not None:
-        e = e.join(stored.select("event_id"), "event_id", "left_anti")
+        if "contact_day" in stored.columns:
+            keys = stored.select("campaign_id", "contact_day", "event_id")
+            e = (e.withColumn("contact_day", F.to_date("contact_ts"))
+                 .join(keys, ["campaign_id", "contact_day", "event_id"], "left_anti").drop("contact_day"))
+        else:
+            e = e.join(stored.select("event_id"), "event_id", "left_anti")
     return e.select(*HISTORY_COLUMNS)
 
 
@@ -105,11 +114,12 @@ def write_history(new_events: DataFrame, path: str) -> None:
 
 
 def read_history(spark, path: str) -> DataFrame:
-    """Read a history table written by :func:`write_history`."""
+    """Read a history table written by :func:`write_history` (with its ``contact_day``)."""
     from billreach.schemas import SOURCE_FIELDS
     from billreach.sources.tables import conform
 
-    return conform(spark.read.parquet(path), SOURCE_FIELDS["contact_history"])
+    df = spark.read.parquet(path)
+    return conform(df, SOURCE_FIELDS["contact_history"] + [("contact_day", "date")])
 
 
 def outcome_validate(records: DataFrame) -> DataFrame:

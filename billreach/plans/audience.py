@@ -13,7 +13,7 @@ rows; adaptive execution broadcasts the day's side when it is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billreach.functions.normalize import numeric_id
@@ -97,3 +97,18 @@ def promotion_expiry_audience(src: Sources, settings: RunSettings, ordered: bool
     contacts = contacts.withColumnRenamed("ban", "_cg_ban")
     out = payload.join(contacts, F.trim("ban") == F.trim("_cg_ban"), "left").select(*PROMO_COLUMNS)
     return out.orderBy("ban") if ordered else out
+
+
+def one_row_per_ban(candidates: DataFrame) -> DataFrame:
+    """One candidate per BAN where a padded contact BAN repeated the account.
+
+    The kept row is the one with the most usable channels (then the greatest
+    email, phone and first name), so the choice is fixed across reruns.
+    """
+    has_email = (F.coalesce(F.col("cg_email") != "", F.lit(False))
+                 | F.coalesce(F.col("cg_profile_slid") != "", F.lit(False)))
+    channels = has_email.cast("int") + F.coalesce(F.col("cg_phone_nbr") != "", F.lit(False)).cast("int")
+    w = Window.partitionBy("ban").orderBy(channels.desc(), F.col("cg_profile_slid").desc_nulls_last(),
+                                          F.col("cg_email").desc_nulls_last(), F.col("cg_phone_nbr").desc_nulls_last(),
+                                          F.col("cg_first_nm").desc_nulls_last())
+    return candidates.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

@@ -24,7 +24,7 @@ from billreach.operators import history as hist
 from billreach.operators.delivery import (AcceptingTransport, Transport, delivery_handoff, error_code,
                                           handoff_classify, HANDED_OFF)
 from billreach.operators.payloads import EMAIL, SMS, campaign_payloads, channel_fanout, idempotency_key
-from billreach.operators.rules import contact_resolve
+from billreach.operators.rules import SUPPRESSION_REASON_DEFAULT, contact_resolve
 from billreach.settings import PENDING_CREDITS, PROMOTION_EXPIRY, RunSettings
 
 OUTCOME_COLUMNS = ["ban_hash", "campaign_id", "channel_type", "status", "reason_code", "transaction_id", "payload"]
@@ -57,18 +57,27 @@ def prepare_work(candidates: DataFrame, campaign_id: str, settings: RunSettings,
 
 
 def render(work: DataFrame, campaign_id: str, settings: RunSettings, history: DataFrame | None,
-           skip_suppression: bool = False) -> DataFrame:
+           skip_suppression: bool = False, hold_column: str | None = None) -> DataFrame:
     """Per account and channel: suppression outcome or a rendered payload.
 
     Suppressed accounts yield one SUPPRESSED row per channel (email and SMS,
     whatever contacts they have) and no payload; other accounts yield one
-    row per available channel with its payload.
+    row per available channel with its payload. ``hold_column`` names a
+    boolean column that suppresses a row as well (a contact made earlier in
+    the same batch).
     """
     rules = CAMPAIGNS[campaign_id]
     if rules.suppress and history is not None and not skip_suppression:
         work = hist.suppression_check(work, history, campaign_id, settings.as_of, settings.suppression_window_days)
     else:
         work = work.withColumns({"suppressed": F.lit(False), "suppression_reason": F.lit(None).cast("string")})
+    if hold_column is not None and rules.suppress and not skip_suppression:
+        held = F.coalesce(F.col(hold_column), F.lit(False))
+        work = work.withColumns({
+            "suppression_reason": F.when(F.col("suppressed"), F.col("suppression_reason"))
+                                   .when(held, F.lit(SUPPRESSION_REASON_DEFAULT)),
+            "suppressed": F.col("suppressed") | held,
+        })
     live = work.filter(~F.col("suppressed"))
     channels = campaign_payloads(channel_fanout(live, F.col("work_key")), campaign_id, settings)
     sent = channels.select("ban", "ban_hash", F.lit(campaign_id).alias("campaign_id"), "channel_type", "address",

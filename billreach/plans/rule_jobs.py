@@ -224,8 +224,7 @@ def pending_sms_payload(spark: SparkSession, tables_dir: str, settings: RunSetti
 
 
 def _promo_channel_payloads(spark, tables_dir, settings, channel) -> DataFrame:
-    df = rules.contact_resolve(_promo(spark, tables_dir, settings))
-    df = df.dropDuplicates(["ban"])
+    df = rules.contact_resolve(audience.one_row_per_ban(_promo(spark, tables_dir, settings)))
     df = df.withColumn("work_key", pl.idempotency_key(settings.run_id, PROMOTION_EXPIRY, F.col("ban"),
                                                       F.col("acct_id")))
     df = pl.channel_fanout(df, F.col("work_key")).filter(F.col("channel_type") == channel)
@@ -266,3 +265,15 @@ def promo_sms_payload(spark: SparkSession, tables_dir: str, settings: RunSetting
         _attrib_names(f"{r}.attribData").alias("recipient_attrib_names"),
         F.try_variant_get(F.col("v"), "$.event.attribData", "variant").isNotNull().alias("has_event_attribs"),
         _attrib_value(f"{r}.attribData", "estimatedNextBillTotal", "double").alias("estimated_next_bill_total"))
+
+
+def payload_jsonl_sink(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write every pending-credits channel payload as one JSON line; read the lines back."""
+    from billreach.plans.dry_run import read_payload_lines, write_payload_lines
+    from billreach.session import scratch_path
+
+    df = pl.channel_fanout(_resolved_pending(spark, tables_dir, settings), F.col("work_key"))
+    rendered = pl.pending_payloads(df, settings)
+    path = scratch_path(spark, f"payloads-{settings.run_id}")
+    write_payload_lines(rendered, path)
+    return read_payload_lines(spark, path)

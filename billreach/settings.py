@@ -47,6 +47,8 @@ class RunSettings:
     as_of: dt.datetime = dt.datetime(2026, 9, 16, 8, 0, 0, tzinfo=dt.timezone.utc)
     run_id: str = "run-20260916-0001"
     hash_key: str = "test-secret"
+    # 32-byte sealing key as URL-safe base64 (a development key; pass a real one per run).
+    seal_key: str = "MDEyMzQ1Njc4OWFiY2RlZjAxMjM0NTY3ODlhYmNkZWY="
     suppression_window_days: int = 30
     domain: str = DOMAIN
     templates: Templates = field(default_factory=Templates)
