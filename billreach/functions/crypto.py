@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billreach.functions.normalize import col_, unicode_strip
@@ -77,38 +77,48 @@ def _to_urlsafe_b64(binary: Column) -> Column:
     return F.translate(text, "+/", "-_")
 
 
-def seal(body: Column, key_b64: str, now_seconds: Column | None = None) -> Column:
-    """Token of a text column; each row gets a fresh random IV.
+def seal_frame(df: DataFrame, body: str, key_b64: str, out: str = "token") -> DataFrame:
+    """Add ``out``, the token of text column ``body``; each row gets a fresh random IV.
 
-    The IV is random, so a sealed table must be materialised once (written)
-    before it is read twice.
+    The steps are separate projections, so the encryption runs once per row
+    and the signature covers exactly the ciphertext in the token. The IV is
+    random, so a sealed table must be written once before it is read twice.
     """
     signing, encryption = split_seal_key(key_b64)
-    seconds = now_seconds if now_seconds is not None else F.unix_timestamp(F.current_timestamp())
-    time_bytes = F.unhex(F.lpad(F.hex(seconds.cast("bigint")), 16, "0"))
-    iv_and_ct = F.aes_encrypt(F.encode(body, "UTF-8"), F.lit(encryption), F.lit("CBC"), F.lit("PKCS"))
-    signed = F.concat(F.unhex(F.lit("80")), time_bytes, iv_and_ct)
-    return _to_urlsafe_b64(F.concat(signed, hmac_sha256(signed, signing)))
+    seconds = F.unix_timestamp(F.current_timestamp()).cast("bigint")
+    time_bytes = F.unhex(F.lpad(F.hex(seconds), 16, "0"))
+    step = df.withColumn("_seal_ct", F.aes_encrypt(F.encode(F.col(body), "UTF-8"), F.lit(encryption),
+                                                   F.lit("CBC"), F.lit("PKCS")))
+    step = step.withColumn("_seal_signed", F.concat(F.unhex(F.lit("80")), time_bytes, F.col("_seal_ct")))
+    step = step.withColumn("_seal_mac", hmac_sha256(F.col("_seal_signed"), signing))
+    return step.withColumn(out, _to_urlsafe_b64(F.concat(F.col("_seal_signed"), F.col("_seal_mac")))) \
+        .drop("_seal_ct", "_seal_signed", "_seal_mac")
 
 
-def open_token(token, key_b64: str) -> Column:
-    """Struct ``(ok, body)``: the opened text, or ok false and a null body.
+def open_frame(df: DataFrame, token: str, key_b64: str, ok: str = "ok", body: str = "body") -> DataFrame:
+    """Add ``ok`` and ``body``: the opened text, or ok false and a null body.
 
     A token opens only when it decodes, carries version 0x80, is long enough,
     its signature verifies under the key, and the ciphertext decrypts.
     """
     signing, encryption = split_seal_key(key_b64)
-    text = F.translate(col_(token), "-_", "+/")
+    text = F.translate(F.col(token), "-_", "+/")
     raw = F.when(text.rlike(r"^[A-Za-z0-9+/]+={0,2}$") & (F.length(text) % 4 == 0),
                  F.try_to_binary(text, F.lit("base64")))
-    n = F.octet_length(raw)
-    long_enough = n >= F.lit(1 + 8 + 16 + 16 + 32)
-    signed = F.substring(raw, 1, n - 32)
-    mac = F.substring(raw, n - 31, 32)
-    version_ok = F.hex(F.substring(raw, 1, 1)) == F.lit("80")
-    verified = F.coalesce(long_enough & version_ok & (hmac_sha256(signed, signing) == mac), F.lit(False))
-    cipher = F.substring(raw, 10, n - 9 - 32)
-    plain = F.try_aes_decrypt(cipher, F.lit(encryption), F.lit("CBC"), F.lit("PKCS"))
-    body = F.when(verified, plain.cast("string"))
-    ok = verified & body.isNotNull()
-    return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), F.when(ok, body).alias("body"))
+    step = df.withColumn("_open_raw", raw).withColumn("_open_n", F.octet_length("_open_raw"))
+    n = F.col("_open_n")
+    step = step.withColumns({
+        "_open_signed": F.when(n >= 73, F.substring("_open_raw", 1, n - 32)),
+        "_open_mac": F.when(n >= 73, F.substring("_open_raw", n - 31, 32)),
+        "_open_cipher": F.when(n >= 73, F.substring("_open_raw", 10, n - 9 - 32)),
+        "_open_version": F.hex(F.substring("_open_raw", 1, 1)) == F.lit("80"),
+    })
+    step = step.withColumn("_open_expected", hmac_sha256(F.col("_open_signed"), signing))
+    verified = F.coalesce(F.col("_open_version") & (F.col("_open_expected") == F.col("_open_mac")), F.lit(False))
+    step = step.withColumn("_open_verified", verified)
+    plain = F.try_aes_decrypt(F.col("_open_cipher"), F.lit(encryption), F.lit("CBC"), F.lit("PKCS"))
+    step = step.withColumn("_open_body", F.when(F.col("_open_verified"), plain.cast("string")))
+    opened = F.col("_open_verified") & F.col("_open_body").isNotNull()
+    return step.withColumns({ok: opened, body: F.when(opened, F.col("_open_body"))}).drop(
+        "_open_raw", "_open_n", "_open_signed", "_open_mac", "_open_cipher", "_open_version", "_open_expected",
+        "_open_verified", "_open_body")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billreach.functions.crypto import open_token, seal
+from billreach.functions.crypto import open_frame, seal_frame
+from billreach.functions.frames import with_fields_of
 from billreach.operators.payloads import idempotency_key
 from billreach.schemas import ENVELOPE_FIELDS, ddl
 
@@ -68,39 +69,44 @@ def work_message_parse(raw: DataFrame, column: str = "raw") -> DataFrame:
     text = F.col(column)
     is_object = F.coalesce(F.trim(text).startswith("{") & F.try_parse_json(text).isNotNull(), F.lit(False))
     parsed = F.from_json(text, ENVELOPE_DDL)
-    df = raw.withColumns({"_env": F.when(is_object, parsed), "_is_object": is_object})
+    envelope_names = [n for n, _ in ENVELOPE_FIELDS]
+    keep = [c for c in raw.columns if c not in set(envelope_names) | {"ok", "error"}]
+    env_struct = F.struct(is_object.alias("_is_object"),
+                          *[parsed[n].alias(f"_e_{n}") for n in envelope_names])
+    df = with_fields_of(raw.select(*keep), env_struct)
     missing = None
     for f in reversed(REQUIRED_ENVELOPE_FIELDS):
-        cond = F.coalesce(F.col(f"_env.{f}"), F.lit("")) == ""
+        cond = F.coalesce(F.col(f"_e_{f}"), F.lit("")) == ""
         missing = F.when(cond, F.lit(f"Missing required field: {f}")) if missing is None else \
             F.when(cond, F.lit(f"Missing required field: {f}")).otherwise(missing)
     error = F.when(~F.col("_is_object"), F.lit("Invalid JSON")).otherwise(missing)
-    envelope_names = {n for n, _ in ENVELOPE_FIELDS} | {"ok", "error"}
-    keep = [c for c in raw.columns if c not in envelope_names]
+    obj = F.col("_is_object")
+
+    def field(n: str) -> Column:
+        return F.when(obj, F.col(f"_e_{n}"))
+
     return df.select(
-        *keep, "_env", "_is_object",
-        F.col("_env.run_id").alias("run_id"), F.col("_env.campaign_id").alias("campaign_id"),
-        F.col("_env.domain").alias("domain"),
-        F.coalesce(F.col("_env.ban"), F.lit("")).alias("ban"),
-        F.coalesce(F.col("_env.account_id"), F.lit("")).alias("account_id"),
-        F.col("_env.correlation_id").alias("correlation_id"),
-        F.coalesce(F.col("_env.attempt_count"), F.lit(0)).alias("attempt_count"),
-        F.col("_env.idempotency_key").alias("idempotency_key"),
-        F.col("_env.source_context").alias("source_context"),
-        F.coalesce(F.col("_env.manual_run"), F.lit(False)).alias("manual_run"),
+        *keep,
+        field("run_id").alias("run_id"), field("campaign_id").alias("campaign_id"), field("domain").alias("domain"),
+        F.coalesce(field("ban"), F.lit("")).alias("ban"),
+        F.coalesce(field("account_id"), F.lit("")).alias("account_id"),
+        field("correlation_id").alias("correlation_id"),
+        F.coalesce(field("attempt_count"), F.lit(0)).alias("attempt_count"),
+        field("idempotency_key").alias("idempotency_key"),
+        field("source_context").alias("source_context"),
+        F.coalesce(field("manual_run"), F.lit(False)).alias("manual_run"),
         error.alias("error"),
-    ).withColumn("ok", F.col("error").isNull()).drop("_env", "_is_object")
+    ).withColumn("ok", F.col("error").isNull())
 
 
 def message_seal(envelopes: DataFrame, key_b64: str, body: str = "envelope_json") -> DataFrame:
     """Add ``token``, the sealed body (random IV, so write it once before reuse)."""
-    return envelopes.withColumn("token", seal(F.col(body), key_b64))
+    return seal_frame(envelopes, body, key_b64, "token")
 
 
 def message_open(sealed: DataFrame, key_b64: str, token: str = "token") -> DataFrame:
     """Add ``ok`` and ``body``: the opened text, or ok false and a null body."""
-    return sealed.withColumn("_opened", open_token(token, key_b64)).withColumns(
-        {"ok": F.col("_opened.ok"), "body": F.col("_opened.body")}).drop("_opened")
+    return open_frame(sealed, token, key_b64, "ok", "body")
 
 
 def message_rows(envelopes: DataFrame, key_b64: str, publish_id: str) -> DataFrame:

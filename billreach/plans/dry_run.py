@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billreach.functions.frames import with_value
 from billreach.plans.campaigns import prepare_work, render
 from billreach.settings import RunSettings
 from billreach.sources.candidates import read_candidates_csv
@@ -42,9 +43,9 @@ def write_payload_lines(rendered: DataFrame, path: str) -> None:
 
 def read_payload_lines(spark: SparkSession, path: str) -> DataFrame:
     """Transaction id and channel of every payload line in a JSON-lines folder."""
-    v = F.parse_json(F.col("value"))
+    v = F.col("v")
     r = "$.event.recipientData[0]"
-    return spark.read.text(path).select(
+    return with_value(spark.read.text(path), "v", F.parse_json(F.col("value"))).select(
         F.variant_get(v, f"{r}.header.transactionId", "string").alias("transaction_id"),
         F.upper(F.variant_get(v, f"{r}.notificationOption[0].moc", "string")).alias("channel"))
 

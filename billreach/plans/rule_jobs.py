@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from billreach.functions.crypto import ban_hash
 from billreach.functions.dates import posting_month as posting_month_expr
+from billreach.functions.frames import with_value
 from billreach.functions.text import email_valid, last4, missing_field_errors
 from billreach.operators import payloads as pl
 from billreach.operators import rules
@@ -164,7 +165,7 @@ def channel_fanout(spark: SparkSession, tables_dir: str, settings: RunSettings =
 def _pending_channel_payloads(spark, tables_dir, settings, channel) -> DataFrame:
     df = pl.channel_fanout(_resolved_pending(spark, tables_dir, settings), F.col("work_key"))
     df = df.filter(F.col("channel_type") == channel)
-    return pl.pending_payloads(df, settings).select("transaction_id", F.parse_json("payload").alias("v"))
+    return with_value(pl.pending_payloads(df, settings).select("payload"), "v", F.parse_json("payload"))
 
 
 def _get(path: str, dtype: str = "string") -> Column:
@@ -228,7 +229,7 @@ def _promo_channel_payloads(spark, tables_dir, settings, channel) -> DataFrame:
     df = df.withColumn("work_key", pl.idempotency_key(settings.run_id, PROMOTION_EXPIRY, F.col("ban"),
                                                       F.col("acct_id")))
     df = pl.channel_fanout(df, F.col("work_key")).filter(F.col("channel_type") == channel)
-    return pl.promo_payloads(df, settings).select("transaction_id", F.parse_json("payload").alias("v"))
+    return with_value(pl.promo_payloads(df, settings).select("payload"), "v", F.parse_json("payload"))
 
 
 def promo_email_payload(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from billreach.functions.frames import with_fields_of
 from billreach.operators import history as hist
 from billreach.operators.delivery import AcceptingTransport, Transport, delivery_handoff
 from billreach.operators.messages import message_open, work_message_parse
@@ -64,10 +65,11 @@ def context_candidates(work: DataFrame, campaign_id: str) -> DataFrame:
     fields = CANDIDATE_FIELDS[campaign_id]
     item_col = ITEM_COLUMN[campaign_id]
     ddl = ", ".join(f"`{n.upper()}` {(_item_array(campaign_id, True) if n == item_col else t)}" for n, t in fields)
-    parsed = work.withColumn("_ctx", F.from_json("source_context", ddl))
+    base = work.select("run_id", "idempotency_key", "enqueued_ts", "source_context")
+    parsed = with_fields_of(base, F.from_json("source_context", ddl))
     cols = []
     for n, t in fields:
-        c = F.col(f"_ctx.`{n.upper()}`")
+        c = F.col(f"`{n.upper()}`")
         if n == item_col:
             c = c.cast(_item_array(campaign_id, False))
         cols.append(c.alias(n))
