@@ -33,16 +33,20 @@ def promo_id_cleanse(rows: DataFrame, column: str = "promo_id") -> DataFrame:
     return rows.filter(usable_promo_id(column)).withColumn("promo_key", promo_key(column))
 
 
-def pending_activity_filter(pending_activity: DataFrame, extract_day: dt.date, region: int) -> DataFrame:
-    """First-credit activity of the region added on the extract day.
+def pending_activity_filter(pending_activity: DataFrame, extract_day: dt.date, region: int,
+                            last_day: dt.date | None = None) -> DataFrame:
+    """First-credit activity of the region added on the extract day (or days up to ``last_day``).
 
     Load time is not a criterion: rows loaded days after they were added on
-    the extract day still count. Repeated rows stay repeated.
+    the extract day still count. Repeated rows stay repeated. The day the
+    row belongs to is kept as ``extract_day``.
     """
-    rows = pending_activity.filter((F.col("bill_sys_geo_id") == region)
-                                   & (F.col("actvt_add_dt") == F.lit(extract_day))
+    added = F.col("actvt_add_dt")
+    on_day = (added == F.lit(extract_day)) if last_day is None else \
+        added.between(F.lit(extract_day), F.lit(last_day))
+    rows = pending_activity.filter((F.col("bill_sys_geo_id") == region) & on_day
                                    & (F.col("promo_curr_crdt_cnt_nbr") == 1))
-    return promo_id_cleanse(rows)
+    return promo_id_cleanse(rows).withColumn("extract_day", added)
 
 
 def soft_delete_filter(rows: DataFrame, column: str = "del_ind") -> DataFrame:
@@ -51,15 +55,17 @@ def soft_delete_filter(rows: DataFrame, column: str = "del_ind") -> DataFrame:
 
 
 def completed_promo_filter(promo_transaction: DataFrame, trade_in_ids: DataFrame,
-                           extract_day: dt.date) -> DataFrame:
+                           extract_day: dt.date, last_day: dt.date | None = None) -> DataFrame:
     """Transaction versions loaded on the extract day that record a final application.
 
-    Loaded in ``[day, day + 1)`` on the bare warehouse time, applied count
-    equal to a positive total, status ``F``, first credit start sequence, not
-    soft-deleted, and a trade-in promotion. No version is chosen here.
+    Loaded in ``[day, day + 1)`` on the bare warehouse time (or up to the
+    end of ``last_day``), applied count equal to a positive total, status
+    ``F``, first credit start sequence, not soft-deleted, and a trade-in
+    promotion. No version is chosen here. The load day is kept as
+    ``extract_day``.
     """
     start = dt.datetime.combine(extract_day, dt.time())
-    end = start + dt.timedelta(days=1)
+    end = dt.datetime.combine(last_day or extract_day, dt.time()) + dt.timedelta(days=1)
     t = promo_transaction.filter(
         (F.col("load_dt_tm") >= F.lit(start).cast("timestamp_ntz"))
         & (F.col("load_dt_tm") < F.lit(end).cast("timestamp_ntz"))
@@ -69,7 +75,7 @@ def completed_promo_filter(promo_transaction: DataFrame, trade_in_ids: DataFrame
         & (F.upper(F.trim("promo_sts_cd")) == "F")
         & (F.col("crdt_start_seq_nbr") == 1)
         & not_soft_deleted("del_ind"))
-    t = promo_id_cleanse(t)
+    t = promo_id_cleanse(t).withColumn("extract_day", F.to_date("load_dt_tm"))
     return t.join(trade_in_ids.select(F.col("cpc_promo_id").alias("promo_key")), "promo_key", "left_semi")
 
 

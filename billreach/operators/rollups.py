@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from billreach.functions.normalize import numeric_id
 
 
+def _day_key(df: DataFrame) -> list[str]:
+    """``extract_day`` when the rows carry it, so several days roll up in one pass."""
+    return ["extract_day"] if "extract_day" in df.columns else []
+
+
 def _sorted_items(keys: list[Column], item: Column) -> Column:
     """Array of ``item`` ordered by ``keys`` ascending with nulls last.
 
@@ -35,7 +40,7 @@ def pending_account_rollup(detail: DataFrame) -> DataFrame:
         F.col("actvt_add_dt").alias("added_date"))
     keys = [F.col("curr_srv_accs_nbr"), F.col("promo_id"), F.col("srv_accs_id"), F.col("actvt_amt"),
             F.col("actvt_eff_dt"), F.col("actvt_add_dt")]
-    return detail.groupBy(F.col("acct_nbr").alias("ban")).agg(
+    return detail.groupBy(*_day_key(detail), F.col("acct_nbr").alias("ban")).agg(
         F.max("acct_id").alias("acct_id"),
         F.max("curr_fan_id").alias("curr_fan_id"),
         F.max("pltfm_hndlr").alias("platform_handler"),
@@ -68,7 +73,7 @@ def promo_account_rollup(detail: DataFrame) -> DataFrame:
     item = F.struct(*[F.col(src).alias(name) for name, src in PROMO_ITEM_COLUMNS])
     keys = [F.col("srv_accs_nbr"), F.col("promo_id"), F.col("promo_seq_nbr"), F.col("srv_accs_id"),
             F.col("promo_amt"), F.col("updt_dt_tm")]
-    return detail.groupBy(F.col("acct_nbr").alias("ban")).agg(
+    return detail.groupBy(*_day_key(detail), F.col("acct_nbr").alias("ban")).agg(
         F.max("acct_id").alias("acct_id"),
         F.max("curr_fan_id").alias("curr_fan_id"),
         F.max("bill_sys_geo_id").alias("bill_sys_geo_id"),
@@ -109,7 +114,7 @@ def latest_transaction_version(completed: DataFrame) -> DataFrame:
     window group limit, so each partition keeps one row per key before the
     rows are sorted.
     """
-    w = Window.partitionBy("srv_accs_id", "promo_key", "promo_seq_nbr").orderBy(
+    w = Window.partitionBy(*_day_key(completed), "srv_accs_id", "promo_key", "promo_seq_nbr").orderBy(
         F.col("updt_dt_tm").desc_nulls_first(), F.col("load_dt_tm").desc_nulls_first(),
         F.col("trans_tstz").desc_nulls_first(), F.col("promo_amt").desc_nulls_last(),
         F.col("acct_id").desc_nulls_last())

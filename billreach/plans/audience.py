@@ -31,15 +31,16 @@ PROMO_COLUMNS = ["ban", "acct_id", "curr_fan_id", "bill_sys_geo_id", "completed_
                  "cg_fn_ind", "promo_details"]
 
 
-def clean_pending(src: Sources, settings: RunSettings) -> DataFrame:
-    """First trade-in credits of the day that never expired for their line."""
+def clean_pending(src: Sources, settings: RunSettings, last_day=None) -> DataFrame:
+    """First trade-in credits of the day (or days up to ``last_day``) that never expired for their line."""
     catalog = joins.trade_in_catalog(src.promo_credit_rule)
-    rows = filters.pending_activity_filter(src.pending_activity, settings.extract_day, settings.region)
+    rows = filters.pending_activity_filter(src.pending_activity, settings.extract_day, settings.region, last_day)
     rows = joins.trade_in_semi_join(rows, catalog)
     return joins.expired_anti_join(rows, src.promo_history)
 
 
-def pending_detail(src: Sources, settings: RunSettings, dedupe_dimensions: bool | None = None) -> DataFrame:
+def pending_detail(src: Sources, settings: RunSettings, dedupe_dimensions: bool | None = None,
+                   last_day=None) -> DataFrame:
     """One row per clean pending credit joined to its line, account, cycle, contact and platform.
 
     With ``dedupe_dimensions`` contacts are first reduced to one row per
@@ -47,7 +48,7 @@ def pending_detail(src: Sources, settings: RunSettings, dedupe_dimensions: bool
     rows no longer multiply the credits.
     """
     dedupe = settings.dedupe_dimensions if dedupe_dimensions is None else dedupe_dimensions
-    detail = joins.pending_account_join(clean_pending(src, settings), src.subscription, src.billing_account,
+    detail = joins.pending_account_join(clean_pending(src, settings, last_day), src.subscription, src.billing_account,
                                         src.bill_cycle, settings.region)
     detail = joins.segment_semi_join(detail, filters.small_business_segment(src.org_hierarchy))
     contacts = filters.wireless_contacts(src.customer_contact)
@@ -64,38 +65,45 @@ def pending_detail(src: Sources, settings: RunSettings, dedupe_dimensions: bool
 
 
 def pending_credits_audience(src: Sources, settings: RunSettings, ordered: bool = True,
-                             dedupe_dimensions: bool | None = None) -> DataFrame:
-    """One candidate per BAN with its credit items (ordered by BAN when asked)."""
-    out = rollups.pending_account_rollup(pending_detail(src, settings, dedupe_dimensions)).select(*PENDING_COLUMNS)
+                             dedupe_dimensions: bool | None = None, last_day=None) -> DataFrame:
+    """One candidate per BAN with its credit items (ordered by BAN when asked).
+
+    With ``last_day`` the audience of every day from the extract day to it
+    is computed in one pass, one row per day and BAN, with ``extract_day``.
+    """
+    out = rollups.pending_account_rollup(pending_detail(src, settings, dedupe_dimensions, last_day))
+    out = out.select(*(["extract_day"] if last_day else []), *PENDING_COLUMNS)
     return out.orderBy("ban") if ordered else out
 
 
-def latest_completed_versions(src: Sources, settings: RunSettings) -> DataFrame:
-    """Newest completed trade-in transaction version per line, promotion and sequence."""
+def latest_completed_versions(src: Sources, settings: RunSettings, last_day=None) -> DataFrame:
+    """Newest completed trade-in transaction version per line, promotion and sequence (and day)."""
     catalog = joins.trade_in_catalog(src.promo_credit_rule)
-    completed = filters.completed_promo_filter(src.promo_transaction, catalog, settings.extract_day)
+    completed = filters.completed_promo_filter(src.promo_transaction, catalog, settings.extract_day, last_day)
     return rollups.latest_transaction_version(completed)
 
 
-def promo_detail(src: Sources, settings: RunSettings) -> DataFrame:
+def promo_detail(src: Sources, settings: RunSettings, last_day=None) -> DataFrame:
     """Latest completed versions joined to line, account, cycle and current statement."""
-    latest = filters.applications_remaining(latest_completed_versions(src, settings))
+    latest = filters.applications_remaining(latest_completed_versions(src, settings, last_day))
     detail = joins.promo_account_join(latest, src.subscription, src.billing_account, src.bill_cycle,
                                       src.bill_statement, settings.region)
     return joins.segment_semi_join(detail, filters.small_business_segment(src.org_hierarchy))
 
 
-def promotion_expiry_audience(src: Sources, settings: RunSettings, ordered: bool = True) -> DataFrame:
+def promotion_expiry_audience(src: Sources, settings: RunSettings, ordered: bool = True,
+                              last_day=None) -> DataFrame:
     """One promotion payload per BAN with the consolidated wireless contact.
 
     Contacts are consolidated per raw BAN text before the join on trimmed
     BAN, so a padded and an unpadded contact BAN both match and the account
     then appears once per matching contact group.
     """
-    payload = rollups.promo_account_rollup(promo_detail(src, settings))
+    payload = rollups.promo_account_rollup(promo_detail(src, settings, last_day))
     contacts = rollups.contact_consolidate(filters.wireless_contacts(src.customer_contact))
     contacts = contacts.withColumnRenamed("ban", "_cg_ban")
-    out = payload.join(contacts, F.trim("ban") == F.trim("_cg_ban"), "left").select(*PROMO_COLUMNS)
+    out = payload.join(contacts, F.trim("ban") == F.trim("_cg_ban"), "left")
+    out = out.select(*(["extract_day"] if last_day else []), *PROMO_COLUMNS)
     return out.orderBy("ban") if ordered else out
 
 

@@ -185,21 +185,17 @@ def audience_backfill(spark: SparkSession, tables_dir: str, first_day: dt.date =
                       settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Both audiences for every extract day of a range, one row per day, campaign and BAN.
 
-    Each day is its own plan over the same sources (filters on the day push
-    down to the scans); the days are unioned into one job.
+    One pass per campaign: the day filter becomes a range, the row's own
+    day is carried as ``extract_day``, and version choice and rollups are
+    keyed by it, so each day's rows are computed exactly as that day alone
+    and the sources are scanned once for the whole range.
     """
     src = _src(spark, tables_dir)
-    parts = []
-    day = first_day
-    while day <= last_day:
-        s = settings.with_day(day)
-        for campaign, frame, items in (
-                (PENDING_CREDITS, audience.pending_credits_audience(src, s, ordered=False), "credit_details"),
-                (PROMOTION_EXPIRY, audience.promotion_expiry_audience(src, s, ordered=False), "promo_details")):
-            parts.append(frame.select(F.lit(day).alias("extract_day"), F.lit(campaign).alias("campaign_id"),
-                                      "ban", F.size(items).cast("int").alias("item_count")))
-        day += dt.timedelta(days=1)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    s = settings.with_day(first_day)
+    pending = audience.pending_credits_audience(src, s, ordered=False, last_day=last_day)
+    promo = audience.promotion_expiry_audience(src, s, ordered=False, last_day=last_day)
+    out = (pending.select("extract_day", F.lit(PENDING_CREDITS).alias("campaign_id"), "ban",
+                          F.size("credit_details").cast("int").alias("item_count"))
+           .unionByName(promo.select("extract_day", F.lit(PROMOTION_EXPIRY).alias("campaign_id"), "ban",
+                                     F.size("promo_details").cast("int").alias("item_count"))))
     return out.dropDuplicates(["extract_day", "campaign_id", "ban"])

@@ -9,6 +9,13 @@ from billreach.plans.sql import oracle_queries
 from tests.conftest import register_views
 
 
+def _utc(values):
+    import datetime as dt
+
+    return tuple(v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+                 if isinstance(v, dt.datetime) and v.tzinfo else v for v in values)
+
+
 def _pending_rows(df):
     return sorted((r.ban, r.acct_id, r.curr_fan_id, r.platform_handler, r.current_credit_count, r.bill_cycle_id,
                    r.bill_close_day, r.cg_email, r.cg_first_nm, r.cg_phone_nbr, r.cg_profile_slid, r.cg_fn_ind,
@@ -30,10 +37,9 @@ def test_pending_credits_audience_matches_sql(spark, duck, request, which):
 def test_promotion_expiry_audience_matches_sql(spark, duck, request, which):
     base = request.getfixturevalue(which)
     rows = ex.promotion_expiry_audience(spark, base).collect()
-    got = sorted((tuple(r[:15]), tuple((i.promo_id, i.promo_seq_nbr, i.phone_number, i.srv_accs_id,
-                                        i.credit_amount) for i in r[15])) for r in rows)
+    got = sorted((tuple(r[:15]), tuple(_utc(tuple(i)) for i in r[15])) for r in rows)
     register_views(duck, base)
-    ref = sorted((tuple(r[:15]), tuple(tuple(i.values()) for i in r[15]))
+    ref = sorted((tuple(r[:15]), tuple(_utc(tuple(i.values())) for i in r[15]))
                  for r in duck.execute(oracle_queries()["promotion_expiry_audience"]).fetchall())
     assert got == ref
     assert len(got) > 0
