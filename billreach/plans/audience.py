@@ -107,16 +107,18 @@ def promotion_expiry_audience(src: Sources, settings: RunSettings, ordered: bool
     return out.orderBy("ban") if ordered else out
 
 
-def one_row_per_ban(candidates: DataFrame) -> DataFrame:
+def one_row_per_ban(candidates: DataFrame, keys: tuple[str, ...] = ("ban",), first=()) -> DataFrame:
     """One candidate per BAN where a padded contact BAN repeated the account.
 
     The kept row is the one with the most usable channels (then the greatest
-    email, phone and first name), so the choice is fixed across reruns.
+    login, email, phone and first name), so the choice is fixed across
+    reruns. ``first`` puts other ordering columns ahead of that rule, and
+    ``keys`` may name another grouping key (a work message's idempotency key).
     """
     has_email = (F.coalesce(F.col("cg_email") != "", F.lit(False))
                  | F.coalesce(F.col("cg_profile_slid") != "", F.lit(False)))
     channels = has_email.cast("int") + F.coalesce(F.col("cg_phone_nbr") != "", F.lit(False)).cast("int")
-    w = Window.partitionBy("ban").orderBy(channels.desc(), F.col("cg_profile_slid").desc_nulls_last(),
+    w = Window.partitionBy(*keys).orderBy(*first, channels.desc(), F.col("cg_profile_slid").desc_nulls_last(),
                                           F.col("cg_email").desc_nulls_last(), F.col("cg_phone_nbr").desc_nulls_last(),
                                           F.col("cg_first_nm").desc_nulls_last())
     return candidates.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

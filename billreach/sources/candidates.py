@@ -103,7 +103,8 @@ def read_candidates_csv(spark: SparkSession, path: str, campaign_id: str) -> Dat
     and ``item_count``. Empty fields are null.
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-           .option("inferSchema", False).csv(path))
+           .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
     raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
     item_col = ITEM_COLUMN[campaign_id]
     parsed = parse_items(F.col(item_col), _item_array(campaign_id, upper=True))

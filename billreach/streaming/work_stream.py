@@ -26,6 +26,7 @@ from billreach.operators import history as hist
 from billreach.operators.delivery import AcceptingTransport, Transport, delivery_handoff
 from billreach.operators.messages import message_open, work_message_parse
 from billreach.operators.routing import REGISTERED_CAMPAIGNS, campaign_route
+from billreach.plans import audience
 from billreach.plans.campaigns import CAMPAIGNS, history_events, outcomes, prepare_work, render
 from billreach.schemas import SOURCE_FIELDS
 from billreach.settings import RunSettings
@@ -65,7 +66,7 @@ def context_candidates(work: DataFrame, campaign_id: str) -> DataFrame:
     fields = CANDIDATE_FIELDS[campaign_id]
     item_col = ITEM_COLUMN[campaign_id]
     ddl = ", ".join(f"`{n.upper()}` {(_item_array(campaign_id, True) if n == item_col else t)}" for n, t in fields)
-    base = work.select("run_id", "idempotency_key", "enqueued_ts", "source_context")
+    base = work.select("run_id", "idempotency_key", "message_id", "enqueued_ts", "source_context")
     parsed = with_fields_of(base, F.from_json("source_context", ddl))
     cols = []
     for n, t in fields:
@@ -73,7 +74,7 @@ def context_candidates(work: DataFrame, campaign_id: str) -> DataFrame:
         if n == item_col:
             c = c.cast(_item_array(campaign_id, False))
         cols.append(c.alias(n))
-    return parsed.select("run_id", "idempotency_key", "enqueued_ts", *cols)
+    return parsed.select("run_id", "idempotency_key", "message_id", "enqueued_ts", *cols)
 
 
 def open_and_route(batch: DataFrame, key_b64: str) -> tuple[DataFrame, DataFrame]:
@@ -93,10 +94,14 @@ def open_and_route(batch: DataFrame, key_b64: str) -> tuple[DataFrame, DataFrame
     return good, rejected
 
 
-def dedupe_work(work: DataFrame) -> DataFrame:
-    """One work row per idempotency key: the earliest enqueued copy."""
-    w = Window.partitionBy("idempotency_key").orderBy(F.col("enqueued_ts").asc_nulls_last(), F.col("message_id"))
-    return work.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+def earliest_per_key(candidates: DataFrame) -> DataFrame:
+    """One work row per idempotency key: the earliest enqueued copy.
+
+    Copies enqueued together (a BAN the audience repeated) are told apart by
+    the same rule the batch path uses, so stream and batch pick the same row.
+    """
+    return audience.one_row_per_ban(candidates, keys=("idempotency_key",),
+                                    first=(F.col("enqueued_ts").asc_nulls_last(),))
 
 
 def rank_within_batch(work: DataFrame, campaign_id: str) -> DataFrame:
@@ -134,12 +139,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outputs:
     parts = []
     for campaign_id in REGISTERED_CAMPAIGNS:
         work = good.filter(F.col("route") == campaign_id)
-        work = dedupe_work(work)
         if done is not None:
             done_keys = done.filter(F.col("batch_id") != batch_id).select(
                 F.col("work_key").alias("idempotency_key")).distinct()
             work = work.join(done_keys, "idempotency_key", "left_anti")
-        cands = context_candidates(work, campaign_id)
+        cands = earliest_per_key(context_candidates(work, campaign_id))
         prepared = prepare_work(cands, campaign_id, settings)
         rules = CAMPAIGNS[campaign_id]
         if rules.suppress:
