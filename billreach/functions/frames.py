@@ -24,3 +24,25 @@ def with_fields_of(df: DataFrame, struct_value: Column) -> DataFrame:
 def with_value(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add ``value`` as column ``name``, computed once per row."""
     return with_fields_of(df, F.struct(value.alias(name)))
+
+
+def keep_greatest(df: DataFrame, keys: list[str], order: list[Column], counts: str | None = None) -> DataFrame:
+    """One row per key: the row whose ``order`` values are greatest (nulls lose).
+
+    Runs as an aggregate of ``max(struct(order..., row))``, which combines on
+    the map side before the shuffle, so a key with very many copies costs one
+    row per task instead of one sorted partition. The whole row is the last
+    sort field, so ties resolve the same way on every run. ``counts`` names
+    an optional column with the number of rows the key had.
+    """
+    others = [c for c in df.columns if c not in keys]
+    best = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
+                          F.struct(*[F.col(c) for c in others]).alias("_row")))
+    aggs = [best.alias("_best")] + ([F.count(F.lit(1)).alias(counts)] if counts else [])
+    out = df.groupBy(*keys).agg(*aggs)
+    return out.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in others], *([counts] if counts else []))
+
+
+def earliest(ts: Column) -> Column:
+    """An ordering value that is greatest for the earliest time (null last)."""
+    return -F.unix_micros(ts)

@@ -13,9 +13,10 @@ rows; adaptive execution broadcasts the day's side when it is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billreach.functions.frames import keep_greatest
 from billreach.functions.normalize import numeric_id
 from billreach.operators import filters, joins, rollups
 from billreach.settings import RunSettings
@@ -112,13 +113,13 @@ def one_row_per_ban(candidates: DataFrame, keys: tuple[str, ...] = ("ban",), fir
 
     The kept row is the one with the most usable channels (then the greatest
     login, email, phone and first name), so the choice is fixed across
-    reruns. ``first`` puts other ordering columns ahead of that rule, and
-    ``keys`` may name another grouping key (a work message's idempotency key).
+    reruns. ``first`` puts other preferences (greater wins) ahead of that
+    rule, and ``keys`` may name another grouping key (a work message's
+    idempotency key).
     """
     has_email = (F.coalesce(F.col("cg_email") != "", F.lit(False))
                  | F.coalesce(F.col("cg_profile_slid") != "", F.lit(False)))
     channels = has_email.cast("int") + F.coalesce(F.col("cg_phone_nbr") != "", F.lit(False)).cast("int")
-    w = Window.partitionBy(*keys).orderBy(*first, channels.desc(), F.col("cg_profile_slid").desc_nulls_last(),
-                                          F.col("cg_email").desc_nulls_last(), F.col("cg_phone_nbr").desc_nulls_last(),
-                                          F.col("cg_first_nm").desc_nulls_last())
-    return candidates.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    order = [*first, channels, F.col("cg_profile_slid"), F.col("cg_email"), F.col("cg_phone_nbr"),
+             F.col("cg_first_nm")]
+    return keep_greatest(candidates, list(keys), order).select(*candidates.columns)

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billreach.functions.frames import with_fields_of
+from billreach.functions.frames import earliest, keep_greatest, with_fields_of
 from billreach.operators import history as hist
 from billreach.operators.delivery import AcceptingTransport, Transport, delivery_handoff
 from billreach.operators.messages import message_open, work_message_parse
@@ -100,8 +100,7 @@ def earliest_per_key(candidates: DataFrame) -> DataFrame:
     Copies enqueued together (a BAN the audience repeated) are told apart by
     the same rule the batch path uses, so stream and batch pick the same row.
     """
-    return audience.one_row_per_ban(candidates, keys=("idempotency_key",),
-                                    first=(F.col("enqueued_ts").asc_nulls_last(),))
+    return audience.one_row_per_ban(candidates, keys=("idempotency_key",), first=(earliest(F.col("enqueued_ts")),))
 
 
 def rank_within_batch(work: DataFrame, campaign_id: str) -> DataFrame:
@@ -221,15 +220,9 @@ def ingest_history_stream(spark: SparkSession, source_dir: str, checkpoint: str,
 
 
 def collapse_repeats(messages: DataFrame, key: str = "idempotency_key", order: str = "enqueued_ts") -> DataFrame:
-    """One row per key, the earliest copy, with ``duplicates`` the number of dropped copies.
-
-    The count is a map-side partial aggregate, so a key repeated very often
-    costs one row per task before the shuffle.
-    """
-    w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last())
-    first = messages.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    counts = messages.groupBy(key).agg((F.count(F.lit(1)) - 1).alias("duplicates"))
-    return first.join(counts, key)
+    """One row per key, the earliest copy, with ``duplicates`` the number of dropped copies."""
+    out = keep_greatest(messages, [key], [earliest(F.col(order))], counts="_copies")
+    return out.withColumn("duplicates", F.col("_copies") - 1).drop("_copies")
 
 
 def dedupe_message_stream(spark: SparkSession, source_dir: str, schema: str, checkpoint: str, kept: str,
@@ -249,9 +242,7 @@ def dedupe_message_stream(spark: SparkSession, source_dir: str, schema: str, che
     kept_rows, drops = f"{kept}/rows", f"{kept}/drops"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last())
-        ranked = batch.withColumn("_rn", F.row_number().over(w))
-        first = ranked.filter("_rn = 1").drop("_rn")
+        first = keep_greatest(batch, [key], [earliest(F.col(order))])
         seen = _read_or_none(spark, kept_rows, lambda s, p: s.read.parquet(p).filter(F.col("_batch") != batch_id))
         new = first if seen is None else first.join(seen.select(key), key, "left_anti")
         new.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{kept_rows}/_batch={batch_id}")
