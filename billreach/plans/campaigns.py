@@ -163,7 +163,19 @@ def run_campaign(spark: SparkSession, candidates: DataFrame, campaign_id: str, s
     result.select(*OUTCOME_COLUMNS, "ban", "handoff_outcome").write.mode("overwrite").parquet(outputs.outcomes)
     result = spark.read.parquet(outputs.outcomes)
     to_send.select("payload").write.mode("overwrite").text(outputs.payloads)
+    store = history_store or outputs.history
     events = history_events(result, F.lit(settings.as_of_iso).cast("timestamp"))
-    new_events = hist.history_append_frame(events, history)
-    hist.write_history(new_events, history_store or outputs.history)
+    hist.write_history(hist.history_append_frame(events, _known_events(spark, history, store)), store)
     return result.select(*OUTCOME_COLUMNS)
+
+
+def _known_events(spark: SparkSession, history: DataFrame | None, store: str) -> DataFrame | None:
+    """Event ids already recorded: the history read for the run plus the store it appends to."""
+    try:
+        stored = hist.read_history(spark, store).select("event_id")
+    except Exception:
+        stored = None
+    base = None if history is None else history.select("event_id")
+    if stored is None:
+        return base
+    return stored if base is None else base.unionByName(stored)
