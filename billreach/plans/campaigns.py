@@ -126,6 +126,10 @@ class RunOutputs:
 
     root: str
 
+    @property
+    def work(self) -> str:
+        return f"{self.root}/work"
+
     @property
     def handoff(self) -> str:
         return f"{self.root}/handoff"
@@ -148,11 +152,14 @@ def run_campaign(spark: SparkSession, candidates: DataFrame, campaign_id: str, s
                  history_store: str | None = None, handoff_partitions: int | None = None) -> DataFrame:
     """Process one campaign run end to end and return its outcome rows (read back).
 
-    ``history`` is the store suppression reads and appends are checked
-    against; new events go to ``history_store`` (default: the run's folder).
+    The prepared work is written once, so the audience is computed once
+    however many steps read it. ``history`` is the history suppression reads;
+    new events go to ``history_store`` (default: the run's folder) unless an
+    event id is already in either.
     """
     transport = transport or AcceptingTransport()
-    work = prepare_work(candidates, campaign_id, settings)
+    prepare_work(candidates, campaign_id, settings).write.mode("overwrite").parquet(outputs.work)
+    work = spark.read.parquet(outputs.work)
     rendered = render(work, campaign_id, settings, history)
     rendered.write.mode("overwrite").parquet(f"{outputs.root}/rendered")
     rendered = spark.read.parquet(f"{outputs.root}/rendered")

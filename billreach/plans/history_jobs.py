@@ -220,7 +220,7 @@ def promotion_expiry_campaign(spark: SparkSession, tables_dir: str, settings: Ru
     result = run_campaign(spark, candidates, PROMOTION_EXPIRY, settings, src.contact_history, outputs,
                           transport or AcceptingTransport())
     outcome_rows = spark.read.parquet(outputs.outcomes)
-    records = audience_records(outcome_rows, candidates, PROMOTION_EXPIRY, settings)
+    records = audience_records(outcome_rows, spark.read.parquet(outputs.work), PROMOTION_EXPIRY, settings)
     table = f"{outputs.root}/audience"
     upsert_records(None, records).write.mode("overwrite").parquet(table)
     del result
