@@ -177,12 +177,19 @@ def run_campaign(spark: SparkSession, candidates: DataFrame, campaign_id: str, s
 
 
 def _known_events(spark: SparkSession, history: DataFrame | None, store: str) -> DataFrame | None:
-    """Event ids already recorded: the history read for the run plus the store it appends to."""
+    """Event ids already recorded, with their campaign and contact day.
+
+    Reads the history the run used plus the store it appends to. Keyed by
+    campaign and day as well, so against a store partitioned that way the
+    check reads only the partitions the run's new events fall in.
+    """
+    cols = ["campaign_id", "contact_day", "event_id"]
     try:
-        stored = hist.read_history(spark, store).select("event_id")
+        stored = hist.read_history(spark, store).select(*cols)
     except Exception:
         stored = None
-    base = None if history is None else history.select("event_id")
+    base = None if history is None else history.select(
+        "campaign_id", F.to_date("contact_ts").alias("contact_day"), "event_id")
     if stored is None:
         return base
     return stored if base is None else base.unionByName(stored)
