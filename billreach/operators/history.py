@@ -108,8 +108,13 @@ def history_append_frame(events: DataFrame, stored: DataFrame | None, stamp_crea
 
 
 def write_history(new_events: DataFrame, path: str) -> None:
-    """Append events to the history table, partitioned by campaign and contact day."""
+    """Append events to the history table, partitioned by campaign and contact day.
+
+    Rows are rebalanced on the partition columns first, so each folder gets
+    few files; adaptive execution splits a hot day across several tasks.
+    """
     (new_events.withColumn("contact_day", F.to_date("contact_ts"))
+     .hint("rebalance", "campaign_id", "contact_day")
      .write.mode("append").partitionBy("campaign_id", "contact_day").parquet(path))
 
 
