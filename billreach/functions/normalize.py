@@ -19,11 +19,6 @@ def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trim_spaces(c) -> Column:
-    """SQL TRIM: remove leading and trailing space characters only."""
-    return F.trim(col_(c))
-
-
 def unicode_strip(c) -> Column:
     """Remove leading and trailing Unicode whitespace, like Python's strip()."""
     return F.regexp_replace(col_(c), _STRIP_PATTERN, "")

@@ -85,9 +85,6 @@ def applications_remaining(latest_versions: DataFrame) -> DataFrame:
                                       (F.col("bl_cyc_cnt_nbr") - F.col("adj_cnt_nbr")).cast("int"))
 
 
-def region_subscriptions(subscription: DataFrame, region: int) -> DataFrame:
-    return subscription.filter(F.col("bill_sys_geo_id") == region)
-
 
 def region_accounts(billing_account: DataFrame, region: int) -> DataFrame:
     return billing_account.filter(F.col("bill_sys_geo_id") == region)

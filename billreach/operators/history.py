@@ -71,10 +71,6 @@ def event_id(campaign_id: Column, transaction_id: Column, channel: Column, statu
     return F.sha2(F.concat_ws("|", campaign_id, transaction_id, channel, status), 256)
 
 
-def pseudonymize_transaction(transaction_id: Column, key: str) -> Column:
-    """Keyed hash of a transaction id, which embeds the raw BAN, for storage in history."""
-    return F.when(transaction_id.isNotNull(), hmac_sha256_hex(F.encode(transaction_id, "UTF-8"), key))
-
 
 def normalize_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Trim and upper-case channel and status; split off unsupported channels.

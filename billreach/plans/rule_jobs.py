@@ -117,8 +117,16 @@ def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def required_field_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ordered missing-field errors of every contact row."""
+    """Ordered missing-field errors of every contact row; invalid rows are also quarantined.
+
+    The quarantined rows are written to a folder of the run; the result is
+    every row with its verdict.
+    """
+    from billreach.session import scratch_path
+
     checked = required_field_rows(_src(spark, tables_dir).customer_contact)
+    _, quarantined = split_valid(checked)
+    quarantined.write.mode("overwrite").parquet(scratch_path(spark, "contact-quarantine"))
     return checked.select("ban", "is_valid", "errors")
 
 
