@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 from billreach.functions.normalize import not_soft_deleted, promo_key, usable_promo_id
 
 
-def small_business_segment(org_hierarchy: DataFrame) -> DataFrame:
-    """Distinct FANs with a qualifying small-business organisation row.
+def segment_fans(org_hierarchy: DataFrame) -> DataFrame:
+    """FANs of qualifying small-business organisation rows, repeats included (for semi-joins).
 
     Codes compare exactly (case and spaces matter); a FAN qualifies when any
     one of its rows does.
     """
-    o = org_hierarchy
     keep = ((F.col("fincl_lblty_cd") == "CRU") & F.col("rpt_acct_nbr").isNotNull() & F.col("fan_nm").isNotNull()
             & ((F.col("ent_type_cd") == "SBA") | (F.col("mblty_sgmnt_rlp_alt_desc") == "MID-MARKET SMALL")))
-    return o.filter(keep).select("fan_id").distinct()
+    return org_hierarchy.filter(keep).select("fan_id")
+
+
+def small_business_segment(org_hierarchy: DataFrame) -> DataFrame:
+    """Distinct FANs with a qualifying small-business organisation row."""
+    return segment_fans(org_hierarchy).distinct()
 
 
 def promo_id_cleanse(rows: DataFrame, column: str = "promo_id") -> DataFrame:

@@ -15,15 +15,22 @@ from pyspark.sql import functions as F
 from billreach.functions.normalize import not_soft_deleted, numeric_id, promo_key
 
 
-def trade_in_catalog(promo_credit_rule: DataFrame) -> DataFrame:
-    """Distinct normalised external ids of trade-in promotion rules.
+def trade_in_ids(promo_credit_rule: DataFrame) -> DataFrame:
+    """Normalised external ids of trade-in promotion rules, repeats included.
 
     The rule table repeats the promotion attributes on each rule, so the
-    promotion-to-rule join of the warehouse is a filter here.
+    promotion-to-rule join of the warehouse is a filter here. Semi-joins
+    take this form directly: repeats never multiply their rows, so no
+    distinct (and no shuffle) is needed in front of them.
     """
     r = promo_credit_rule.filter((F.col("promo_trade_req_ind") == "Y") & (F.col("promo_sub_type_cd") == "T")
                                  & F.col("cpc_promo_id").isNotNull())
-    return r.select(promo_key("cpc_promo_id").alias("cpc_promo_id")).distinct()
+    return r.select(promo_key("cpc_promo_id").alias("cpc_promo_id"))
+
+
+def trade_in_catalog(promo_credit_rule: DataFrame) -> DataFrame:
+    """Distinct normalised external ids of trade-in promotion rules."""
+    return trade_in_ids(promo_credit_rule).distinct()
 
 
 def trade_in_semi_join(rows: DataFrame, catalog: DataFrame, key: str = "promo_key") -> DataFrame:

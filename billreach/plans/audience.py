@@ -34,7 +34,7 @@ PROMO_COLUMNS = ["ban", "acct_id", "curr_fan_id", "bill_sys_geo_id", "completed_
 
 def clean_pending(src: Sources, settings: RunSettings, last_day=None) -> DataFrame:
     """First trade-in credits of the day (or days up to ``last_day``) that never expired for their line."""
-    catalog = joins.trade_in_catalog(src.promo_credit_rule)
+    catalog = joins.trade_in_ids(src.promo_credit_rule)
     rows = filters.pending_activity_filter(src.pending_activity, settings.extract_day, settings.region, last_day)
     rows = joins.trade_in_semi_join(rows, catalog)
     return joins.expired_anti_join(rows, src.promo_history)
@@ -51,7 +51,7 @@ def pending_detail(src: Sources, settings: RunSettings, dedupe_dimensions: bool
     dedupe = settings.dedupe_dimensions if dedupe_dimensions is None else dedupe_dimensions
     detail = joins.pending_account_join(clean_pending(src, settings, last_day), src.subscription, src.billing_account,
                                         src.bill_cycle, settings.region)
-    detail = joins.segment_semi_join(detail, filters.small_business_segment(src.org_hierarchy))
+    detail = joins.segment_semi_join(detail, filters.segment_fans(src.org_hierarchy))
     contacts = filters.wireless_contacts(src.customer_contact)
     if dedupe:
         contacts = contacts.groupBy(F.trim("ban").alias("ban")).agg(
@@ -79,7 +79,7 @@ def pending_credits_audience(src: Sources, settings: RunSettings, ordered: bool
 
 def latest_completed_versions(src: Sources, settings: RunSettings, last_day=None) -> DataFrame:
     """Newest completed trade-in transaction version per line, promotion and sequence (and day)."""
-    catalog = joins.trade_in_catalog(src.promo_credit_rule)
+    catalog = joins.trade_in_ids(src.promo_credit_rule)
     completed = filters.completed_promo_filter(src.promo_transaction, catalog, settings.extract_day, last_day)
     return rollups.latest_transaction_version(completed)
 
@@ -89,7 +89,7 @@ def promo_detail(src: Sources, settings: RunSettings, last_day=None) -> DataFram
     latest = filters.applications_remaining(latest_completed_versions(src, settings, last_day))
     detail = joins.promo_account_join(latest, src.subscription, src.billing_account, src.bill_cycle,
                                       src.bill_statement, settings.region)
-    return joins.segment_semi_join(detail, filters.small_business_segment(src.org_hierarchy))
+    return joins.segment_semi_join(detail, filters.segment_fans(src.org_hierarchy))
 
 
 def promotion_expiry_audience(src: Sources, settings: RunSettings, ordered: bool = True,

@@ -48,7 +48,7 @@ def completed_promo_filter(spark: SparkSession, tables_dir: str,
                            settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Transaction versions of the day that record a trade-in promotion's final application."""
     src = _src(spark, tables_dir)
-    rows = filters.completed_promo_filter(src.promo_transaction, joins.trade_in_catalog(src.promo_credit_rule),
+    rows = filters.completed_promo_filter(src.promo_transaction, joins.trade_in_ids(src.promo_credit_rule),
                                           settings.extract_day)
     return rows.select("srv_accs_id", "acct_id", "promo_key", "promo_seq_nbr", "adj_cnt_nbr", "bl_cyc_cnt_nbr",
                        "promo_amt", "updt_dt_tm", "load_dt_tm")
@@ -90,7 +90,7 @@ def trade_in_semi_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending activity whose normalised promotion id is a trade-in id."""
     src = _src(spark, tables_dir)
     rows = src.pending_activity.withColumn("promo_key", promo_key("promo_id"))
-    rows = joins.trade_in_semi_join(rows, joins.trade_in_catalog(src.promo_credit_rule))
+    rows = joins.trade_in_semi_join(rows, joins.trade_in_ids(src.promo_credit_rule))
     return rows.select("srv_accs_id", "promo_id", "promo_key")
 
 
@@ -144,7 +144,7 @@ def segment_semi_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose numeric FAN belongs to the small-business segment."""
     src = _src(spark, tables_dir)
     rows = joins.segment_semi_join(src.subscription.select("srv_accs_id", "curr_fan_id"),
-                                   filters.small_business_segment(src.org_hierarchy))
+                                   filters.segment_fans(src.org_hierarchy))
     return rows
 
 

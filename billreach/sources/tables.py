@@ -1,10 +1,9 @@
 """Readers for the nightly extract's source tables.
 
 Each table is read from ``<base>/<name>.parquet`` (a file or a folder of
-part files) and conformed to its declared schema: declared columns in
-declared order, cast where the stored type differs, absent columns null.
-Casts are only added where types differ, so Parquet filter pushdown and
-column pruning still reach the scan.
+part files) under its declared schema: declared columns in declared order,
+absent columns null, nothing inferred. ``conform`` does the same for a
+DataFrame that is already loaded, casting where stored types differ.
 """
 
 from __future__ import annotations
@@ -31,9 +30,15 @@ def conform(df: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
 
 
 def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one source table under ``base`` conformed to its declared schema."""
-    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-    return conform(df, SOURCE_FIELDS[name])
+    """Read one source table under ``base`` with its declared schema.
+
+    The reader takes the declared schema, so nothing is inferred: columns
+    resolve by name, an absent column reads as null, and a column whose
+    stored type cannot be read as the declared one fails the job.
+    """
+    fields = SOURCE_FIELDS[name]
+    ddl = ", ".join(f"`{n}` {t}" for n, t in fields)
+    return spark.read.schema(ddl).parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
 class Sources:
