@@ -46,3 +46,15 @@ def keep_greatest(df: DataFrame, keys: list[str], order: list[Column], counts: s
 def earliest(ts: Column) -> Column:
     """An ordering value that is greatest for the earliest time (null last)."""
     return -F.unix_micros(ts)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` once and return it read back under its own schema.
+
+    Cuts the lineage (later steps read the files, not the plan), fixes
+    values that must not be recomputed (random ids, side effects), and
+    skips schema inference on the way back.
+    """
+    schema = df.schema
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)

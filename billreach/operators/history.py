@@ -119,8 +119,9 @@ def read_history(spark, path: str) -> DataFrame:
     from billreach.schemas import SOURCE_FIELDS
     from billreach.sources.tables import conform
 
-    df = spark.read.parquet(path)
-    return conform(df, SOURCE_FIELDS["contact_history"] + [("contact_day", "date")])
+    fields = SOURCE_FIELDS["contact_history"] + [("contact_day", "date")]
+    df = spark.read.schema(", ".join(f"`{n}` {t}" for n, t in fields)).parquet(path)
+    return conform(df, fields)
 
 
 def outcome_validate(records: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billreach.functions.crypto import ban_hash
+from billreach.functions.frames import materialize
 from billreach.operators import history as hist
 from billreach.operators.delivery import (AcceptingTransport, Transport, delivery_handoff, error_code,
                                           handoff_classify, HANDED_OFF)
@@ -158,17 +159,12 @@ def run_campaign(spark: SparkSession, candidates: DataFrame, campaign_id: str, s
     event id is already in either.
     """
     transport = transport or AcceptingTransport()
-    prepare_work(candidates, campaign_id, settings).write.mode("overwrite").parquet(outputs.work)
-    work = spark.read.parquet(outputs.work)
-    rendered = render(work, campaign_id, settings, history)
-    rendered.write.mode("overwrite").parquet(f"{outputs.root}/rendered")
-    rendered = spark.read.parquet(f"{outputs.root}/rendered")
+    work = materialize(prepare_work(candidates, campaign_id, settings), outputs.work)
+    rendered = materialize(render(work, campaign_id, settings, history), f"{outputs.root}/rendered")
     to_send = rendered.filter(F.col("payload").isNotNull())
-    delivery_handoff(to_send, transport, handoff_partitions).write.mode("overwrite").parquet(outputs.handoff)
-    handoff = spark.read.parquet(outputs.handoff)
-    result = outcomes(rendered, handoff)
-    result.select(*OUTCOME_COLUMNS, "ban", "handoff_outcome").write.mode("overwrite").parquet(outputs.outcomes)
-    result = spark.read.parquet(outputs.outcomes)
+    handoff = materialize(delivery_handoff(to_send, transport, handoff_partitions), outputs.handoff)
+    result = materialize(outcomes(rendered, handoff).select(*OUTCOME_COLUMNS, "ban", "handoff_outcome"),
+                         outputs.outcomes)
     to_send.select("payload").write.mode("overwrite").text(outputs.payloads)
     store = history_store or outputs.history
     events = history_events(result, F.lit(settings.as_of_iso).cast("timestamp"))

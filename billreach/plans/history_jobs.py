@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billreach.functions.crypto import ban_hash
+from billreach.functions.frames import materialize
 from billreach.operators import history as hist
 from billreach.operators.delivery import AcceptingTransport, Transport
 from billreach.operators.routing import active_campaign_gate as gate
@@ -221,8 +222,7 @@ def promotion_expiry_campaign(spark: SparkSession, tables_dir: str, settings: Ru
                           transport or AcceptingTransport())
     outcome_rows = spark.read.parquet(outputs.outcomes)
     records = audience_records(outcome_rows, spark.read.parquet(outputs.work), PROMOTION_EXPIRY, settings)
-    table = f"{outputs.root}/audience"
-    upsert_records(None, records).write.mode("overwrite").parquet(table)
+    table = materialize(upsert_records(None, records), f"{outputs.root}/audience")
     del result
-    return spark.read.parquet(table).select("run_id", "campaign_id", "customer_id", "ban", "fan", "channel_count",
+    return table.select("run_id", "campaign_id", "customer_id", "ban", "fan", "channel_count",
                                             "eligibility_status", "handoff_status")

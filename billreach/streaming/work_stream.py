@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billreach.functions.frames import earliest, keep_greatest, with_fields_of
+from billreach.functions.frames import earliest, keep_greatest, materialize, with_fields_of
 from billreach.operators import history as hist
 from billreach.operators.delivery import AcceptingTransport, Transport, delivery_handoff
 from billreach.operators.messages import message_open, work_message_parse
@@ -153,13 +153,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outputs:
     rendered_all = parts[0]
     for p in parts[1:]:
         rendered_all = rendered_all.unionByName(p)
-    rendered_path = f"{outputs.root}/rendered/batch={batch_id}"
-    rendered_all.write.mode("overwrite").parquet(rendered_path)
-    rendered_all = spark.read.parquet(rendered_path)
+    rendered_all = materialize(rendered_all, f"{outputs.root}/rendered/batch={batch_id}")
     to_send = rendered_all.filter(F.col("payload").isNotNull())
-    handoff_path = f"{outputs.handoff}/batch={batch_id}"
-    delivery_handoff(to_send, transport).write.mode("overwrite").parquet(handoff_path)
-    result = outcomes(rendered_all, spark.read.parquet(handoff_path))
+    handoff = materialize(delivery_handoff(to_send, transport), f"{outputs.handoff}/batch={batch_id}")
+    result = outcomes(rendered_all, handoff)
     out_path = f"{outputs.outcomes}/batch_id={batch_id}"
     result.select("campaign_id", "ban", "ban_hash", "channel_type", "status", "reason_code", "transaction_id",
                   "work_key").write.mode("overwrite").parquet(out_path)
