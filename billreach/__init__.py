@@ -12,7 +12,7 @@ Layout:
 * ``functions``  column expressions (normalisation, hashing, sealing, dates)
 * ``operators``  DataFrame-to-DataFrame steps (filters, joins, rollups, ...)
 * ``plans``      end-to-end jobs built from the operators
-* ``streaming``  Structured Streaming drivers of the same transforms
+* ``streaming``  Structured Streaming runners of the same transforms
 """
 
 from billreach.settings import RunSettings

@@ -1,4 +1,4 @@
-"""Structured Streaming drivers of the campaign transforms.
+"""Structured Streaming runners of the campaign transforms.
 
 ``run_work_stream`` consumes the work-message table as a file stream. Each
 micro-batch is handled by ``foreachBatch`` with the same batch transforms:
