@@ -108,14 +108,16 @@ def rank_within_batch(work: DataFrame, campaign_id: str) -> DataFrame:
 
     Within a campaign, the first work row of an account that has a channel
     is released; every later row of that account in the batch is held as
-    suppressed by that contact.
+    suppressed by that contact. The first released row per account is an
+    aggregate (combined map-side), joined back on the account key.
     """
     has_channel = F.col("email").isNotNull() | F.col("phone").isNotNull()
-    w = Window.partitionBy("ban_hash").orderBy(F.col("enqueued_ts").asc_nulls_last(), F.col("work_key"))
-    ranked = work.withColumn("_rn", F.row_number().over(w)).withColumn("_has", has_channel)
-    first = F.min(F.when(F.col("_has"), F.col("_rn"))).over(Window.partitionBy("ban_hash"))
-    held = F.coalesce(F.col("_rn") > first, F.lit(False))
-    return ranked.withColumn("_batch_held", held).drop("_rn", "_has")
+    order = F.struct(F.coalesce(F.unix_micros("enqueued_ts"), F.lit(2 ** 62)).alias("t"), F.col("work_key"))
+    first = (work.filter(has_channel).groupBy("ban_hash").agg(F.min(order).alias("_first"))
+             .withColumnRenamed("ban_hash", "_first_key"))
+    out = work.withColumn("_order", order).join(first, F.col("ban_hash") == F.col("_first_key"), "left")
+    held = F.coalesce(F.col("_order") > F.col("_first"), F.lit(False))
+    return out.withColumn("_batch_held", held).drop("_order", "_first", "_first_key")
 
 
 def _read_or_none(spark: SparkSession, path: str, reader) -> DataFrame | None:

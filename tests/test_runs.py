@@ -82,3 +82,16 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
     assert [r.message_id for r in rejected] == ["tampered"]
     events = hist.read_history(spark, outputs.history)
     assert events.count() == 6 and events.select("event_id").distinct().count() == 6
+
+
+def test_same_batch_repeat_is_held_by_first_release(spark, tmp_path):
+    table = str(tmp_path / "messages")
+    outputs = ws.StreamOutputs(str(tmp_path / "out"))
+    cands = candidates(spark, ["100000000001"])
+    _publish(spark, cands, table, "run-a")
+    _publish(spark, cands, table, "run-b")
+    ws.run_work_stream(spark, table, str(tmp_path / "ckpt"), outputs, S)
+    got = sorted((r.transaction_id.split(":")[0], r.channel_type, r.status) for r in
+                 spark.read.parquet(outputs.outcomes).collect())
+    statuses = {run: {s for r, _, s in got if r == run} for run in ("run-a", "run-b")}
+    assert set(map(frozenset, statuses.values())) == {frozenset({"CONTACTED"}), frozenset({"SUPPRESSED"})}
