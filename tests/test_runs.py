@@ -95,3 +95,19 @@ def test_same_batch_repeat_is_held_by_first_release(spark, tmp_path):
                  spark.read.parquet(outputs.outcomes).collect())
     statuses = {run: {s for r, _, s in got if r == run} for run in ("run-a", "run-b")}
     assert set(map(frozenset, statuses.values())) == {frozenset({"CONTACTED"}), frozenset({"SUPPRESSED"})}
+
+
+def test_gather_skips_inactive_and_records_runs(spark, sf001, tmp_path):
+    from billreach.plans.message_jobs import gather
+
+    table, runs = str(tmp_path / "messages"), str(tmp_path / "runs")
+    assert gather(spark, sf001, ["AUTOPAY_DISCOUNT_EXPIRY", "NO_SUCH_CAMPAIGN"], table, runs, S).count() == 0
+    out = gather(spark, sf001, [PENDING_CREDITS], table, runs, S)
+    n = out.count()
+    assert n > 0 and out.select("correlation_id").distinct().count() == n
+    run = spark.read.parquet(runs).collect()
+    assert [(r.campaign_id, r.input_count) for r in run] == [(PENDING_CREDITS, n)]
+    stored = spark.read.parquet(table)
+    assert stored.count() == n and stored.filter(F.col("content_type") != "application/json").count() == 0
+    opened = msg.message_open(stored, S.seal_key, token="body").filter("ok").count()
+    assert opened == n
