@@ -155,10 +155,13 @@ def append_events(spark: SparkSession, events: DataFrame, store: str) -> DataFra
 
 
 def history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the history rows to a new store twice; the store holds each event once."""
+    """Append the history rows to a new store twice; the store holds each event once.
+
+    Rows with an unsupported channel go to the store's rejected folder.
+    """
     events = _history(spark, tables_dir)
     store = scratch_path(spark, "history-store")
-    append_events(spark, events, store)
+    append_events(spark, events, store).write.mode("overwrite").parquet(f"{store}-rejected")
     append_events(spark, events, store)
     return hist.read_history(spark, store).select(*hist.HISTORY_COLUMNS)
 
