@@ -63,8 +63,11 @@ def work_message_build(candidates: DataFrame, run_id: str, campaign_id: str, dom
 def work_message_parse(raw: DataFrame, column: str = "raw") -> DataFrame:
     """Parse envelope JSON: unknown keys ignored, defaults filled, bad envelopes flagged.
 
-    ``ok`` is false and ``error`` names the problem (text that is not a JSON
-    object, or the first missing of run, campaign and domain).
+    Absent optional fields take their defaults: empty BAN and account id,
+    attempt count 0, not a manual run, a fresh correlation id, and the key
+    ``<run>:<campaign>:<ban or account id>``. ``ok`` is false and ``error``
+    names the problem (text that is not a JSON object, or the first missing
+    of run, campaign and domain).
     """
     text = F.col(column)
     is_object = F.coalesce(F.trim(text).startswith("{") & F.try_parse_json(text).isNotNull(), F.lit(False))
@@ -85,14 +88,18 @@ def work_message_parse(raw: DataFrame, column: str = "raw") -> DataFrame:
     def field(n: str) -> Column:
         return F.when(obj, F.col(f"_e_{n}"))
 
+    who = F.coalesce(F.nullif(field("ban"), F.lit("")), F.coalesce(field("account_id"), F.lit("")))
+    derived_key = F.when(field("run_id").isNotNull() & field("campaign_id").isNotNull(),
+                         F.concat_ws(":", field("run_id"), field("campaign_id"), who))
+
     return df.select(
         *keep,
         field("run_id").alias("run_id"), field("campaign_id").alias("campaign_id"), field("domain").alias("domain"),
         F.coalesce(field("ban"), F.lit("")).alias("ban"),
         F.coalesce(field("account_id"), F.lit("")).alias("account_id"),
-        field("correlation_id").alias("correlation_id"),
+        F.when(obj, F.coalesce(F.nullif(F.col("_e_correlation_id"), F.lit("")), F.uuid())).alias("correlation_id"),
         F.coalesce(field("attempt_count"), F.lit(0)).alias("attempt_count"),
-        field("idempotency_key").alias("idempotency_key"),
+        F.coalesce(F.nullif(field("idempotency_key"), F.lit("")), derived_key).alias("idempotency_key"),
         field("source_context").alias("source_context"),
         F.coalesce(field("manual_run"), F.lit(False)).alias("manual_run"),
         error.alias("error"),

@@ -243,3 +243,12 @@ def test_audience_status_rules(spark):
     got = {r.ban: tuple(r)[1:] for r in dl.audience_status(accounts, results).collect()}
     assert got == {"a": ("EXCLUDED", "SUPPRESSED", "R", None), "b": ("HANDED_OFF", "HANDED_OFF", None, None),
                    "c": ("HANDOFF_FAILED", "FAILED", None, "HTTP_500"), "d": ("ELIGIBLE", "PENDING", None, None)}
+
+
+def test_parse_derives_missing_key(spark):
+    raw = spark.createDataFrame([('{"run_id":"r","campaign_id":"c","domain":"d","account_id":"7"}',),
+                                 ('{"run_id":"r","campaign_id":"c","domain":"d","ban":"B","idempotency_key":""}',)],
+                                "raw string")
+    rows = msg.work_message_parse(raw).collect()
+    assert [r.idempotency_key for r in rows] == ["r:c:7", "r:c:B"]
+    assert all(r.ok and r.correlation_id for r in rows)
