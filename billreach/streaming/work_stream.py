@@ -82,12 +82,10 @@ def open_and_route(batch: DataFrame, key_b64: str) -> tuple[DataFrame, DataFrame
     opened = message_open(batch, key_b64, token="body").withColumnRenamed("body", "raw")
     parsed = work_message_parse(opened.withColumnRenamed("campaign_id", "_msg_campaign"), "raw")
     routed = campaign_route(parsed)
-    reason = (F.when(~F.col("ok") & (F.col("raw").isNull()), F.lit("UNOPENABLE"))
-              .when(F.col("raw").isNull(), F.lit("UNOPENABLE"))
+    reason = (F.when(F.col("raw").isNull(), F.lit("UNOPENABLE"))
               .when(F.col("error").isNotNull(), F.col("error"))
               .when(F.col("unrouted"), F.lit("UNKNOWN_CAMPAIGN")))
-    opened_ok = F.col("raw").isNotNull()
-    routed = routed.withColumn("reject_reason", F.when(~opened_ok, F.lit("UNOPENABLE")).otherwise(reason))
+    routed = routed.withColumn("reject_reason", reason)
     rejected = routed.filter(F.col("reject_reason").isNotNull()).select(
         "message_id", "_msg_campaign", "reject_reason", "enqueued_ts")
     good = routed.filter(F.col("reject_reason").isNull())
@@ -103,7 +101,7 @@ def earliest_per_key(candidates: DataFrame) -> DataFrame:
     return audience.one_row_per_ban(candidates, keys=("idempotency_key",), first=(earliest(F.col("enqueued_ts")),))
 
 
-def rank_within_batch(work: DataFrame, campaign_id: str) -> DataFrame:
+def rank_within_batch(work: DataFrame) -> DataFrame:
     """Suppress later work of an account already released earlier in the same batch.
 
     Within a campaign, the first work row of an account that has a channel
@@ -148,7 +146,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outputs:
         prepared = prepare_work(cands, campaign_id, settings)
         rules = CAMPAIGNS[campaign_id]
         if rules.suppress:
-            prepared = rank_within_batch(prepared, campaign_id)
+            prepared = rank_within_batch(prepared)
         hold = "_batch_held" if rules.suppress else None
         rendered = render(prepared, campaign_id, settings, history, hold_column=hold)
         parts.append(rendered.withColumn("work_key", F.regexp_replace("transaction_id", "-(email|sms)$", "")))
@@ -159,10 +157,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outputs:
     to_send = rendered_all.filter(F.col("payload").isNotNull())
     handoff = materialize(delivery_handoff(to_send, transport), f"{outputs.handoff}/batch={batch_id}")
     result = outcomes(rendered_all, handoff)
-    out_path = f"{outputs.outcomes}/batch_id={batch_id}"
-    result.select("campaign_id", "ban", "ban_hash", "channel_type", "status", "reason_code", "transaction_id",
-                  "work_key").write.mode("overwrite").parquet(out_path)
-    result = spark.read.parquet(out_path)
+    result = materialize(result.select("campaign_id", "ban", "ban_hash", "channel_type", "status", "reason_code",
+                                       "transaction_id", "work_key"), f"{outputs.outcomes}/batch_id={batch_id}")
     to_send.select("payload").write.mode("overwrite").text(f"{outputs.payloads}/batch={batch_id}")
     events = history_events(result, F.lit(settings.as_of_iso).cast("timestamp"))
     new_events = hist.history_append_frame(events, history)
