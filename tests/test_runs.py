@@ -111,3 +111,26 @@ def test_gather_skips_inactive_and_records_runs(spark, sf001, tmp_path):
     assert stored.count() == n and stored.filter(F.col("content_type") != "application/json").count() == 0
     opened = msg.message_open(stored, S.seal_key, token="body").filter("ok").count()
     assert opened == n
+
+
+def test_daily_run_counts_reconcile(spark, sf001):
+    from billreach.plans.run_jobs import daily_outreach_run
+
+    rows = daily_outreach_run(spark, sf001).collect()
+    assert {r.campaign_id for r in rows} == {PENDING_CREDITS, "PROMOTION_EXPIRY"}
+    for r in rows:
+        assert r.input_count == r.eligible_count + r.excluded_count + r.suppressed_count + r.error_count
+        assert r.status == "COMPLETED" and r.run_id == S.run_id
+
+
+def test_replay_never_contacts_an_account_twice_in_the_window(spark, sf001):
+    from billreach.plans.run_jobs import suppression_replay
+
+    rows = suppression_replay(spark, sf001, first_day=dt.date(2026, 9, 12), last_day=dt.date(2026, 9, 15)).collect()
+    contacted = {}
+    for r in rows:
+        if r.status == "CONTACTED":
+            contacted.setdefault(r.ban, set()).add(r.extract_day)
+    assert rows and all(len(days) == 1 for days in contacted.values())
+    held = [r for r in rows if r.status == "SUPPRESSED"]
+    assert all(r.reason_code for r in held)
