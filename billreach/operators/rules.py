@@ -118,12 +118,21 @@ def expiring_amount(column: str = "promo_details") -> Column:
                        lambda acc, x: (acc + F.coalesce(x["credit_amount"], F.lit(0))).cast("decimal(38,2)"))
 
 
+def promo_count_columns(df: DataFrame) -> list[Column]:
+    """Promotion count sources in order of preference: a supplied current count, then the completed count."""
+    return [F.col(c) for c in ("current_promo_count", "completed_promo_count") if c in df.columns]
+
+
 def bill_impact(df: DataFrame) -> DataFrame:
-    """Add the expiring total over all items and the estimated next bill."""
+    """Add the expiring total over all items, the estimated next bill and the promotion count.
+
+    The count is the candidate's current count when a file supplies one,
+    else the completed count, else 0.
+    """
     total = expiring_amount()
     balance = F.coalesce(F.col("current_total_balance_due"), F.lit(0)).cast("decimal(38,2)")
     return df.withColumns({
         "total_expiring_amount": total,
         "estimated_next_bill": (balance - total).cast("decimal(38,2)"),
-        "total_expiring_promos": F.coalesce(F.col("completed_promo_count"), F.lit(0)).cast("bigint"),
+        "total_expiring_promos": F.coalesce(*promo_count_columns(df), F.lit(0)).cast("bigint"),
     })
