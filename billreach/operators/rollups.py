@@ -88,8 +88,12 @@ def promo_account_rollup(detail: DataFrame) -> DataFrame:
 
 
 def contact_consolidate(contacts: DataFrame) -> DataFrame:
-    """One contact per raw BAN text: distinct rows, then the MAX of each field."""
-    d = contacts.select("ban", "email_address", "first_name", "phone_nbr", "profile_slid", "fn_ind").distinct()
+    """One contact per raw BAN text: the MAX of each field over its distinct rows.
+
+    A maximum is the same over distinct rows and over rows with repeats, so
+    no separate distinct step (and shuffle) runs before the aggregate.
+    """
+    d = contacts.select("ban", "email_address", "first_name", "phone_nbr", "profile_slid", "fn_ind")
     return d.groupBy("ban").agg(
         F.max("email_address").alias("cg_email"),
         F.max("first_name").alias("cg_first_nm"),
