@@ -89,3 +89,50 @@ def test_promotion_campaign_records_match_brute_force(spark, sf001):
     got = {(r.ban, r.customer_id, r.fan, r.channel_count, r.eligibility_status, r.handoff_status)
            for r in hj.promotion_expiry_campaign(spark, sf001).collect()}
     assert got == want
+
+
+EMAIL = __import__("re").compile(r"^[^@\s]+@[^@\s]+\.[^@\s]+$")
+REQUIRED = ["ban", "first_name", "email_address"]
+
+
+def _missing(row):
+    return [f"Missing required field: {f}" for f in REQUIRED
+            if row[f] is None or (isinstance(row[f], str) and not row[f].strip())]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_contact_checks_match_brute_force(spark, request, which):
+    from collections import Counter
+
+    from billreach.plans import rule_jobs as rj
+
+    base = request.getfixturevalue(which)
+    contacts = ex._src(spark, base).customer_contact.collect()
+    assert sorted(((r.ban, r.email_address, r.valid) for r in rj.email_check(spark, base).collect()), key=repr) == \
+        sorted(((c.ban, c.email_address, bool(c.email_address and EMAIL.match(c.email_address))) for c in contacts),
+               key=repr)
+    assert sorted(((r.ban, r.is_valid, tuple(r.errors)) for r in rj.required_field_check(spark, base).collect()),
+                  key=repr) == sorted(((c.ban, not _missing(c), tuple(_missing(c))) for c in contacts), key=repr)
+    counts = Counter(e for c in contacts for e in _missing(c))
+    valid = sum(1 for c in contacts if not _missing(c))
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+    want = [(valid, len(contacts) - valid, e, n, i) for i, (e, n) in enumerate(ranked, start=1)]
+    got = sorted((tuple(r) for r in rj.validation_summary(spark, base).collect()), key=lambda t: t[4])
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_keys_match_brute_force(spark, request, which):
+    from billreach.plans import rule_jobs as rj
+
+    base = request.getfixturevalue(which)
+    src = ex._src(spark, base)
+    accounts = src.billing_account.collect()
+    assert {tuple(r) for r in rj.account_pseudonymize(spark, base).collect()} == \
+        {(a.acct_id, _key(a.acct_nbr)) for a in accounts}
+    hexdigest = __import__("re").compile(r"^[0-9a-f]{64}$")
+    want = {}
+    for h in src.contact_history.collect():
+        raw = h.campaign_id == "PROMOTION_EXPIRY" and not hexdigest.match(h.ban_hash)
+        want[h.event_id] = (h.event_id, h.campaign_id, _key(h.ban_hash) if raw else h.ban_hash)
+    assert {tuple(r) for r in hj.history_key_migrate(spark, base).collect()} == set(want.values())
