@@ -136,3 +136,55 @@ def test_keys_match_brute_force(spark, request, which):
         raw = h.campaign_id == "PROMOTION_EXPIRY" and not hexdigest.match(h.ban_hash)
         want[h.event_id] = (h.event_id, h.campaign_id, _key(h.ban_hash) if raw else h.ban_hash)
     assert {tuple(r) for r in hj.history_key_migrate(spark, base).collect()} == set(want.values())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_pending_email_payloads_match_brute_force(spark, request, which):
+    from billreach.plans import rule_jobs as rj
+
+    base = request.getfixturevalue(which)
+    want = set()
+    for a in ex.pending_credits_audience(spark, base).collect():
+        email = a.cg_profile_slid if a.cg_profile_slid else a.cg_email
+        if not email:
+            continue
+        tid = f"{S.run_id}:PENDING_CREDITS:{a.ban or a.acct_id}-email"
+        want.add((tid, "email", "PENDING_CREDIT", a.cg_first_nm or "", email,
+                  ("customerFirstName", "customerPlatform", "onlineRegistered", "banLast4", "credits"),
+                  a.cg_first_nm or "", a.platform_handler or "DEFAULT", "Y" if a.cg_profile_slid else "N",
+                  (a.ban or "")[-4:], min(3, len(a.credit_details))))
+    got = {(r.transaction_id, r.moc, r.template_id, r.to_name, r.to_address, tuple(r.attrib_names),
+            r.customer_first_name, r.customer_platform, r.online_registered, r.ban_last4, r.credit_count)
+           for r in rj.pending_email_payload(spark, base).collect()}
+    assert got == want
+
+
+def test_promo_email_payloads_match_brute_force(spark, sf001):
+    from decimal import Decimal
+
+    from billreach.plans import rule_jobs as rj
+
+    rows = ex.promotion_expiry_audience(spark, sf001).collect()
+    by_ban = {}
+    for a in rows:
+        by_ban.setdefault(a.ban, []).append(a)
+    want = set()
+    for ban, group in by_ban.items():
+        a = max(group, key=lambda r: (int(bool(r.cg_profile_slid or r.cg_email)) + int(bool(r.cg_phone_nbr)),
+                                      r.cg_profile_slid or "", r.cg_email or "", r.cg_phone_nbr or "",
+                                      r.cg_first_nm or ""))
+        email = a.cg_profile_slid if a.cg_profile_slid else a.cg_email
+        if not email:
+            continue
+        total = sum((i.credit_amount or Decimal(0) for i in a.promo_details), Decimal(0))
+        balance = a.current_total_balance_due or Decimal(0)
+        d = a.current_bill_cycle_date
+        nxt = (d.replace(day=1) + dt.timedelta(days=32)) if d else None
+        want.add((f"{S.run_id}:PROMOTION_EXPIRY:{ban}-email", email,
+                  d.strftime("%m-%Y") if d else "", nxt.strftime("%m-%Y") if nxt else "",
+                  float(balance), round(float(balance - total), 6), a.completed_promo_count or 0,
+                  round(float(total), 6), min(3, len(a.promo_details))))
+    got = {(r.transaction_id, r.to_address, r.curr_bill_date, r.next_bill_date, r.current_bill_total,
+            round(r.estimated_next_bill_total, 6), r.total_expiring_promos, round(r.total_expiring_amount, 6),
+            r.promo_count) for r in rj.promo_email_payload(spark, sf001).collect()}
+    assert got == want
