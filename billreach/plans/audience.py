@@ -108,6 +108,30 @@ def promotion_expiry_audience(src: Sources, settings: RunSettings, ordered: bool
     return out.orderBy("ban") if ordered else out
 
 
+def contact_preference(first=()) -> list:
+    """Ordering (greater wins) that picks one contact group: most channels, then login, email, phone, name."""
+    has_email = (F.coalesce(F.col("cg_email") != "", F.lit(False))
+                 | F.coalesce(F.col("cg_profile_slid") != "", F.lit(False)))
+    channels = has_email.cast("int") + F.coalesce(F.col("cg_phone_nbr") != "", F.lit(False)).cast("int")
+    return [*first, channels, F.col("cg_profile_slid"), F.col("cg_email"), F.col("cg_phone_nbr"),
+            F.col("cg_first_nm")]
+
+
+def promotion_expiry_candidates(src: Sources, settings: RunSettings) -> DataFrame:
+    """The promotion-expiry audience with one row per BAN, ready for processing.
+
+    Where a padded contact BAN makes the audience repeat an account, the
+    contact group with the most usable channels is chosen on the contacts
+    side, before the join, so the large payload rows are not shuffled again.
+    """
+    payload = rollups.promo_account_rollup(promo_detail(src, settings))
+    contacts = rollups.contact_consolidate(filters.wireless_contacts(src.customer_contact))
+    contacts = contacts.withColumn("_cg_key", F.trim("ban")).drop("ban")
+    best = keep_greatest(contacts, ["_cg_key"], contact_preference())
+    out = payload.join(best, F.trim("ban") == F.col("_cg_key"), "left")
+    return out.select(*PROMO_COLUMNS)
+
+
 def one_row_per_ban(candidates: DataFrame, keys: tuple[str, ...] = ("ban",), first=()) -> DataFrame:
     """One candidate per BAN where a padded contact BAN repeated the account.
 
@@ -117,9 +141,4 @@ def one_row_per_ban(candidates: DataFrame, keys: tuple[str, ...] = ("ban",), fir
     rule, and ``keys`` may name another grouping key (a work message's
     idempotency key).
     """
-    has_email = (F.coalesce(F.col("cg_email") != "", F.lit(False))
-                 | F.coalesce(F.col("cg_profile_slid") != "", F.lit(False)))
-    channels = has_email.cast("int") + F.coalesce(F.col("cg_phone_nbr") != "", F.lit(False)).cast("int")
-    order = [*first, channels, F.col("cg_profile_slid"), F.col("cg_email"), F.col("cg_phone_nbr"),
-             F.col("cg_first_nm")]
-    return keep_greatest(candidates, list(keys), order).select(*candidates.columns)
+    return keep_greatest(candidates, list(keys), contact_preference(first)).select(*candidates.columns)

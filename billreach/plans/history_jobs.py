@@ -218,8 +218,7 @@ def promotion_expiry_campaign(spark: SparkSession, tables_dir: str, settings: Ru
                               transport: Transport | None = None) -> DataFrame:
     """One promotion-expiry run: payloads, hand-off, history and upserted audience records."""
     src = _src(spark, tables_dir)
-    candidates = audience.promotion_expiry_audience(src, settings, ordered=False)
-    candidates = audience.one_row_per_ban(candidates)
+    candidates = audience.promotion_expiry_candidates(src, settings)
     outputs = RunOutputs(scratch_path(spark, "promotion-expiry-run"))
     result = run_campaign(spark, candidates, PROMOTION_EXPIRY, settings, src.contact_history, outputs,
                           transport or AcceptingTransport())

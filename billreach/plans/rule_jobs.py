@@ -233,7 +233,7 @@ def pending_sms_payload(spark: SparkSession, tables_dir: str, settings: RunSetti
 
 
 def _promo_channel_payloads(spark, tables_dir, settings, channel) -> DataFrame:
-    df = rules.contact_resolve(audience.one_row_per_ban(_promo(spark, tables_dir, settings)))
+    df = rules.contact_resolve(audience.promotion_expiry_candidates(_src(spark, tables_dir), settings))
     df = df.withColumn("work_key", pl.idempotency_key(settings.run_id, PROMOTION_EXPIRY, F.col("ban"),
                                                       F.col("acct_id")))
     df = pl.channel_fanout(df, F.col("work_key")).filter(F.col("channel_type") == channel)

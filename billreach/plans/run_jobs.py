@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billreach.functions.frames import materialize
 from billreach.operators import history as hist
 from billreach.operators.delivery import AcceptingTransport, Transport, delivery_handoff as send, handoff_classify
 from billreach.operators.payloads import channel_fanout
@@ -38,17 +39,13 @@ def delivery_handoff(spark: SparkSession, tables_dir: str, settings: RunSettings
     src = _src(spark, tables_dir)
     parts = []
     for campaign_id, cands in ((PENDING_CREDITS, audience.pending_credits_audience(src, settings, ordered=False)),
-                               (PROMOTION_EXPIRY, audience.one_row_per_ban(
-                                   audience.promotion_expiry_audience(src, settings, ordered=False)))):
+                               (PROMOTION_EXPIRY, audience.promotion_expiry_candidates(src, settings))):
         work = prepare_work(cands, campaign_id, settings)
         parts.append(render(work, campaign_id, settings, history=None, skip_suppression=True)
                      .select("campaign_id", "channel_type", "transaction_id", "payload"))
-    rendered = parts[0].unionByName(parts[1])
     root = scratch_path(spark, "handoff")
-    rendered.write.mode("overwrite").parquet(f"{root}/rendered")
-    rendered = spark.read.parquet(f"{root}/rendered")
-    send(rendered, transport or AcceptingTransport()).write.mode("overwrite").parquet(f"{root}/results")
-    results = handoff_classify(spark.read.parquet(f"{root}/results"))
+    rendered = materialize(parts[0].unionByName(parts[1]), f"{root}/rendered")
+    results = handoff_classify(materialize(send(rendered, transport or AcceptingTransport()), f"{root}/results"))
     return rendered.select("campaign_id", "channel_type", "transaction_id").join(results, "transaction_id") \
         .select("transaction_id", "campaign_id", "channel_type", "status_code", "outcome", "retry")
 

@@ -87,3 +87,15 @@ def test_backfill_day_matches_single_day(spark, sf001):
     promo = {("PROMOTION_EXPIRY", r.ban, len(r.promo_details)) for r in ex.promotion_expiry_audience(spark, sf001)
              .collect()}
     assert got == pend | promo
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_candidates_pick_the_same_row_as_the_audience_rule(spark, request, which):
+    from billreach.plans import audience
+    from billreach.settings import DEFAULT_SETTINGS
+
+    base = request.getfixturevalue(which)
+    src = ex._src(spark, base)
+    full = audience.one_row_per_ban(audience.promotion_expiry_audience(src, DEFAULT_SETTINGS, ordered=False))
+    fast = audience.promotion_expiry_candidates(src, DEFAULT_SETTINGS)
+    assert sorted(repr(tuple(r)) for r in fast.collect()) == sorted(repr(tuple(r)) for r in full.collect())
