@@ -8,11 +8,11 @@ campaigns against it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billreach.functions.crypto import ban_hash
-from billreach.functions.frames import materialize
+from billreach.functions.frames import keep_greatest, materialize
 from billreach.operators import history as hist
 from billreach.operators.delivery import AcceptingTransport, Transport
 from billreach.operators.routing import active_campaign_gate as gate
@@ -210,8 +210,8 @@ def upsert_records(stored: DataFrame | None, incoming: DataFrame,
     """Latest record per key: greatest ``updated_ts``, the incoming one on equal times."""
     inc = incoming.withColumn("_incoming", F.lit(1))
     both = inc if stored is None else stored.withColumn("_incoming", F.lit(0)).unionByName(inc)
-    w = Window.partitionBy(*keys).orderBy(F.col("updated_ts").desc_nulls_last(), F.col("_incoming").desc())
-    return both.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "_incoming")
+    latest = keep_greatest(both, list(keys), [F.col("updated_ts"), F.col("_incoming")])
+    return latest.select(*incoming.columns)
 
 
 def promotion_expiry_campaign(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT_SETTINGS,
@@ -220,11 +220,10 @@ def promotion_expiry_campaign(spark: SparkSession, tables_dir: str, settings: Ru
     src = _src(spark, tables_dir)
     candidates = audience.promotion_expiry_candidates(src, settings)
     outputs = RunOutputs(scratch_path(spark, "promotion-expiry-run"))
-    result = run_campaign(spark, candidates, PROMOTION_EXPIRY, settings, src.contact_history, outputs,
-                          transport or AcceptingTransport())
-    outcome_rows = spark.read.parquet(outputs.outcomes)
-    records = audience_records(outcome_rows, spark.read.parquet(outputs.work), PROMOTION_EXPIRY, settings)
+    run_campaign(spark, candidates, PROMOTION_EXPIRY, settings, src.contact_history, outputs,
+                 transport or AcceptingTransport())
+    records = audience_records(spark.read.parquet(outputs.outcomes), spark.read.parquet(outputs.work),
+                               PROMOTION_EXPIRY, settings)
     table = materialize(upsert_records(None, records), f"{outputs.root}/audience")
-    del result
     return table.select("run_id", "campaign_id", "customer_id", "ban", "fan", "channel_count",
-                                            "eligibility_status", "handoff_status")
+                        "eligibility_status", "handoff_status")
