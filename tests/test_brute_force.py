@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import hmac
+import re
 
 import pytest
 
@@ -91,7 +92,7 @@ def test_promotion_campaign_records_match_brute_force(spark, sf001):
     assert got == want
 
 
-EMAIL = __import__("re").compile(r"^[^@\s]+@[^@\s]+\.[^@\s]+$")
+EMAIL = re.compile(r"^[^@\s]+@[^@\s]+\.[^@\s]+$")
 REQUIRED = ["ban", "first_name", "email_address"]
 
 
@@ -130,7 +131,7 @@ def test_keys_match_brute_force(spark, request, which):
     accounts = src.billing_account.collect()
     assert {tuple(r) for r in rj.account_pseudonymize(spark, base).collect()} == \
         {(a.acct_id, _key(a.acct_nbr)) for a in accounts}
-    hexdigest = __import__("re").compile(r"^[0-9a-f]{64}$")
+    hexdigest = re.compile(r"^[0-9a-f]{64}$")
     want = {}
     for h in src.contact_history.collect():
         raw = h.campaign_id == "PROMOTION_EXPIRY" and not hexdigest.match(h.ban_hash)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import hmac
 import re
@@ -43,3 +44,33 @@ def test_ban_hash_matches_python(spark, values):
 @given(TEXTS)
 def test_blank_matches_python_strip(spark, values):
     assert _apply(spark, values, is_blank) == [not v.strip() for v in values]
+
+
+def _next_month(d):
+    return (d.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+
+
+DATES = st.dates(min_value=dt.date(2020, 1, 1), max_value=dt.date(2030, 12, 31))
+
+
+@RUN
+@given(st.lists(st.tuples(DATES, st.one_of(st.none(), st.integers(min_value=-1, max_value=40))), min_size=1,
+                max_size=200))
+def test_posting_month_matches_python(spark, cases):
+    from billreach.functions.dates import posting_month
+
+    df = spark.createDataFrame(cases, "d date, close int")
+    got = [r[0] for r in df.select(posting_month(F.col("close"), F.col("d"))).collect()]
+    want = [(d if (c and c >= d.day) else _next_month(d)).strftime("%m-%Y") for d, c in cases]
+    assert got == want
+
+
+@RUN
+@given(st.lists(st.one_of(st.none(), DATES), min_size=1, max_size=200))
+def test_bill_months_match_python(spark, days):
+    from billreach.functions.dates import bill_month, next_bill_month
+
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = [tuple(r) for r in df.select(bill_month(F.col("d")), next_bill_month(F.col("d"))).collect()]
+    want = [(d.strftime("%m-%Y"), _next_month(d).strftime("%m-%Y")) if d else ("", "") for d in days]
+    assert got == want
