@@ -19,27 +19,30 @@ def _day_key(df: DataFrame) -> list[str]:
     return ["extract_day"] if "extract_day" in df.columns else []
 
 
-def _sorted_items(keys: list[Column], item: Column) -> Column:
-    """Array of ``item`` ordered by ``keys`` ascending with nulls last.
+def _sorted_items(fields: list[tuple[str, Column]], keys: list[str]) -> Column:
+    """Array of item structs ``fields`` ordered by ``keys`` ascending with nulls last.
 
-    Each key is preceded by its null flag (false sorts first), the item is
-    carried as the last field, and the sort fields are stripped afterwards.
+    Each value is carried once: the key fields come first, each behind its
+    null flag (false sorts first), then the other fields in item order, so
+    rows equal on every key are ordered by the rest and the order is total.
+    After the sort each element is rebuilt in item order.
     """
-    fields = []
+    by_name = dict(fields)
+    rest = [n for n, _ in fields if n not in keys]
+    parts = []
     for i, k in enumerate(keys):
-        fields += [k.isNull().alias(f"n{i}"), k.alias(f"k{i}")]
-    fields.append(item.alias("item"))
-    return F.transform(F.sort_array(F.collect_list(F.struct(*fields))), lambda s: s["item"])
+        parts += [by_name[k].isNull().alias(f"_n{i}"), by_name[k].alias(k)]
+    parts += [by_name[n].alias(n) for n in rest]
+    ordered = F.sort_array(F.collect_list(F.struct(*parts)))
+    return F.transform(ordered, lambda x: F.struct(*[x[n].alias(n) for n, _ in fields]))
 
 
 def pending_account_rollup(detail: DataFrame) -> DataFrame:
     """One candidate per BAN: row count, independent MAXes and the credit items."""
-    item = F.struct(
-        F.col("promo_id"), F.col("curr_srv_accs_nbr").alias("phone_number"), F.col("srv_accs_id"),
-        F.col("actvt_amt").alias("credit_amount"), F.col("actvt_eff_dt").alias("effective_date"),
-        F.col("actvt_add_dt").alias("added_date"))
-    keys = [F.col("curr_srv_accs_nbr"), F.col("promo_id"), F.col("srv_accs_id"), F.col("actvt_amt"),
-            F.col("actvt_eff_dt"), F.col("actvt_add_dt")]
+    item = [("promo_id", F.col("promo_id")), ("phone_number", F.col("curr_srv_accs_nbr")),
+            ("srv_accs_id", F.col("srv_accs_id")), ("credit_amount", F.col("actvt_amt")),
+            ("effective_date", F.col("actvt_eff_dt")), ("added_date", F.col("actvt_add_dt"))]
+    keys = ["phone_number", "promo_id", "srv_accs_id", "credit_amount", "effective_date", "added_date"]
     return detail.groupBy(*_day_key(detail), F.col("acct_nbr").alias("ban")).agg(
         F.max("acct_id").alias("acct_id"),
         F.max("curr_fan_id").alias("curr_fan_id"),
@@ -52,7 +55,7 @@ def pending_account_rollup(detail: DataFrame) -> DataFrame:
         F.max("phone_nbr").alias("cg_phone_nbr"),
         F.max("profile_slid").alias("cg_profile_slid"),
         F.max("fn_ind").alias("cg_fn_ind"),
-        _sorted_items(keys, item).alias("credit_details"),
+        _sorted_items(item, keys).alias("credit_details"),
     )
 
 
@@ -70,9 +73,8 @@ PROMO_ITEM_COLUMNS = [
 
 def promo_account_rollup(detail: DataFrame) -> DataFrame:
     """One promotion payload per BAN, items ordered by phone, promotion id and sequence."""
-    item = F.struct(*[F.col(src).alias(name) for name, src in PROMO_ITEM_COLUMNS])
-    keys = [F.col("srv_accs_nbr"), F.col("promo_id"), F.col("promo_seq_nbr"), F.col("srv_accs_id"),
-            F.col("promo_amt"), F.col("updt_dt_tm")]
+    item = [(name, F.col(src)) for name, src in PROMO_ITEM_COLUMNS]
+    keys = ["phone_number", "promo_id", "promo_seq_nbr", "srv_accs_id", "credit_amount", "promo_update_date"]
     return detail.groupBy(*_day_key(detail), F.col("acct_nbr").alias("ban")).agg(
         F.max("acct_id").alias("acct_id"),
         F.max("curr_fan_id").alias("curr_fan_id"),
@@ -83,7 +85,7 @@ def promo_account_rollup(detail: DataFrame) -> DataFrame:
         F.max("bl_cyc_dt").alias("current_bill_cycle_date"),
         F.max(F.date_format("bl_cyc_dt", "MMM yyyy")).alias("current_bill_month_year"),
         F.max("tot_bal_due_amt").alias("current_total_balance_due"),
-        _sorted_items(keys, item).alias("promo_details"),
+        _sorted_items(item, keys).alias("promo_details"),
     )
 
 
