@@ -168,11 +168,13 @@ def run_campaign(spark: SparkSession, candidates: DataFrame, campaign_id: str, s
     to_send.select("payload").write.mode("overwrite").text(outputs.payloads)
     store = history_store or outputs.history
     events = history_events(result, F.lit(settings.as_of_iso).cast("timestamp"))
-    hist.write_history(hist.history_append_frame(events, _known_events(spark, history, store)), store)
+    known = _known_events(spark, history, store, store_may_exist=history_store is not None)
+    hist.write_history(hist.history_append_frame(events, known), store)
     return result.select(*OUTCOME_COLUMNS)
 
 
-def _known_events(spark: SparkSession, history: DataFrame | None, store: str) -> DataFrame | None:
+def _known_events(spark: SparkSession, history: DataFrame | None, store: str,
+                  store_may_exist: bool = True) -> DataFrame | None:
     """Event ids already recorded, with their campaign and contact day.
 
     Reads the history the run used plus the store it appends to. Keyed by
@@ -180,10 +182,12 @@ def _known_events(spark: SparkSession, history: DataFrame | None, store: str) ->
     check reads only the partitions the run's new events fall in.
     """
     cols = ["campaign_id", "contact_day", "event_id"]
-    try:
-        stored = hist.read_history(spark, store).select(*cols)
-    except Exception:
-        stored = None
+    stored = None
+    if store_may_exist:
+        try:
+            stored = hist.read_history(spark, store).select(*cols)
+        except Exception:
+            stored = None
     base = None if history is None else history.select(
         "campaign_id", F.to_date("contact_ts").alias("contact_day"), "event_id")
     if stored is None:
