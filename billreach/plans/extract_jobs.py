@@ -199,3 +199,17 @@ def audience_backfill(spark: SparkSession, tables_dir: str, first_day: dt.date =
            .unionByName(promo.select("extract_day", F.lit(PROMOTION_EXPIRY).alias("campaign_id"), "ban",
                                      F.size("promo_details").cast("int").alias("item_count"))))
     return out.dropDuplicates(["extract_day", "campaign_id", "ban"])
+
+
+def pending_account_rollup(spark: SparkSession, tables_dir: str,
+                           settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The per-BAN rollup of the day's pending-credit detail, before any ordering of rows."""
+    out = rollups.pending_account_rollup(audience.pending_detail(_src(spark, tables_dir), settings))
+    return out.select(*audience.PENDING_COLUMNS)
+
+
+def promo_account_rollup(spark: SparkSession, tables_dir: str,
+                         settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The per-BAN promotion payload of the day, before contacts are attached: one row per BAN."""
+    out = rollups.promo_account_rollup(audience.promo_detail(_src(spark, tables_dir), settings))
+    return out.select(*[c for c in audience.PROMO_COLUMNS if not c.startswith("cg_")])

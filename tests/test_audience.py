@@ -99,3 +99,13 @@ def test_candidates_pick_the_same_row_as_the_audience_rule(spark, request, which
     full = audience.one_row_per_ban(audience.promotion_expiry_audience(src, DEFAULT_SETTINGS, ordered=False))
     fast = audience.promotion_expiry_candidates(src, DEFAULT_SETTINGS)
     assert sorted(repr(tuple(r)) for r in fast.collect()) == sorted(repr(tuple(r)) for r in full.collect())
+
+
+def test_rollups_equal_the_audiences_without_order_or_contacts(spark, sf001):
+    pending = {repr(tuple(r)) for r in ex.pending_credits_audience(spark, sf001).collect()}
+    assert {repr(tuple(r)) for r in ex.pending_account_rollup(spark, sf001).collect()} == pending
+    rolled = ex.promo_account_rollup(spark, sf001)
+    cols = rolled.columns
+    promo = {repr(tuple(r[c] for c in cols)) for r in ex.promotion_expiry_audience(spark, sf001).collect()}
+    got = [repr(tuple(r)) for r in rolled.collect()]
+    assert len(got) == len(set(got)) and set(got) == promo
