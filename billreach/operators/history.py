@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billreach.functions.crypto import ban_hash, hmac_sha256_hex, is_hex_digest
+from billreach.functions.crypto import ban_hash, is_hex_digest
 from billreach.operators.rules import SUPPRESSION_REASON_DEFAULT
 
 CONTACTED = "CONTACTED"

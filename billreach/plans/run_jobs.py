@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from billreach.functions.frames import materialize
 from billreach.operators import history as hist
 from billreach.operators.delivery import AcceptingTransport, Transport, delivery_handoff as send, handoff_classify
-from billreach.operators.payloads import channel_fanout
 from billreach.plans import audience
 from billreach.plans.campaigns import RunOutputs, prepare_work, render, run_campaign
 from billreach.plans.extract_jobs import _src
