@@ -112,14 +112,14 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def _best_split(weights: np.ndarray, good: np.ndarray) -> float:
-    """The middle of the gap that best separates good from bad, each side counting alike."""
+    """The middle of the gap that best separates good from bad; a good share lost costs ten times a bad one kept."""
     if good.all() or not good.any():
         return -np.inf
     order = np.argsort(weights)
     weights, good = weights[order], good[order]
     lost = np.r_[0, np.cumsum(good)] / good.sum()
     caught = np.r_[0, np.cumsum(~good)] / (~good).sum()
-    at = int(np.argmax(caught - lost))
+    at = int(np.argmax(caught - 10 * lost))
     if at == 0:
         return -np.inf
     return float(weights[at - 1: at + 1].mean())
