@@ -28,14 +28,14 @@ def block_pairs(members: DataFrame, block: int) -> DataFrame:
             .drop("other", "blocks"))
 
 
-def forest(linked: np.ndarray) -> np.ndarray:
-    """For every row of a symmetric link matrix, the smallest row it can reach."""
-    root = np.arange(len(linked))
-    a, b = np.nonzero(linked)
+def forest(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` members the smallest one it can reach over the links a-b."""
+    root = np.arange(size)
     while len(a):
         before = root.copy()
         np.minimum.at(root, a, root[b])
-        root = np.minimum(root, root[root])
+        np.minimum.at(root, b, root[a])
+        root = root[root]
         if (root == before).all():
             break
     return root
@@ -53,4 +53,4 @@ def block_links(rows: pd.DataFrame, linked: np.ndarray) -> pd.DataFrame:
     held = linked.any(axis=1)
     nodes = rows.node.to_numpy()
     return pd.DataFrame({"node": nodes[held], "links": (linked @ rows.weight.to_numpy(np.int64))[held],
-                         "root": nodes[forest(linked)][held]})
+                         "root": nodes[forest(len(nodes), *np.nonzero(linked))][held]})

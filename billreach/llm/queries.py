@@ -10,8 +10,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from billreach.llm.exact_dedup import exact_duplicates
+from billreach.llm.language import cross_checked
 from billreach.llm.ngram_join import similar_documents
 from billreach.llm.packing import packed
+from billreach.llm.passages import repeated_passages
 from billreach.llm.pieces import round_trip
 from billreach.llm.quality import importance_sample
 from billreach.llm.secrets import secret_findings
@@ -49,3 +51,13 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents encoded to SentencePiece ids and decoded again."""
     return round_trip(table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen a third of them."""
+    return cross_checked(table(spark, tables_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that repeat across documents, per later document."""
+    return repeated_passages(table(spark, tables_dir, "documents"))

@@ -103,7 +103,7 @@ class SecretModel:
     """The trained forest and the corpus words it looks candidates up in."""
 
     def __init__(self, texts: list[str], threshold: float = 0.5):
-        counts = Counter(w.lower() for t in texts for w in _WORD.findall(t[:20_000]))
+        counts = Counter(w.lower() for t in texts for w in _WORD.findall(t))
         self.words = frozenset(w for w, _ in counts.most_common(20_000))
         self.threshold = threshold
         findings = labelled_findings(texts)
@@ -122,10 +122,10 @@ class SecretModel:
 
 
 def train(docs: DataFrame, text_col: str = "text", fit_rows: int = FIT_ROWS) -> SecretModel:
-    """Train on at most ``fit_rows`` documents, taken in hash order."""
-    rows = (docs.select(F.substring(F.col(text_col), 1, 20_000).alias("text")).where("text is not null")
-            .orderBy(F.xxhash64("text")).limit(fit_rows).collect())
-    return SecretModel([r.text for r in rows])
+    """Train on the beginnings of at most ``fit_rows`` documents, drawn over the whole table."""
+    texts = docs.select(F.substring(F.col(text_col), 1, 4000).alias("text")).where("text is not null")
+    share = min(1.0, 1.2 * fit_rows / max(docs.count(), 1))
+    return SecretModel([r.text for r in texts.sample(share, seed=3).limit(fit_rows).collect()])
 
 
 def _findings(model: SecretModel):
