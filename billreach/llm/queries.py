@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billreach.llm.exact_dedup import exact_duplicates
 from billreach.llm.language import cross_checked
+from billreach.llm.lines import repeated_lines
 from billreach.llm.ngram_join import similar_documents
 from billreach.llm.packing import packed
 from billreach.llm.passages import repeated_passages
@@ -18,6 +19,7 @@ from billreach.llm.pieces import round_trip
 from billreach.llm.quality import importance_sample
 from billreach.llm.secrets import secret_findings
 from billreach.llm.tables import table
+from billreach.llm.vector_join import similar_vectors
 
 #: DuckDB SQL for the same result as ``exact_documents``.
 EXACT_DOCUMENTS_SQL = (Path(__file__).parent / "sql" / "exact_documents.sql").read_text()
@@ -61,3 +63,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that repeat across documents, per later document."""
     return repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of embeddings whose cosine is 0.9 or more."""
+    return similar_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def similar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines to remove because an earlier one says nearly the same."""
+    return repeated_lines(table(spark, tables_dir, "documents"))
