@@ -9,6 +9,8 @@ same set are one row of the join, however often they occur.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,20 @@ from billreach.llm.tables import text_of, written
 
 #: Counters that token frequencies are kept in; tokens that share one count as equally rare.
 COUNTERS = 1 << 14
+#: Bits of a token's hash; those above hold its rarity.
+TOKEN_BITS = 53
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line that has words: ``id``, ``line`` and ``words``."""
+    """One row per line: ``id``, ``line`` and ``text``."""
+    return docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.posexplode(F.split(text_of(text_col), "\n")).alias("line", "text"))
+
+
+def _worded(lines: DataFrame) -> DataFrame:
+    """Lines with their ``words``, for those that have any."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    return (docs.where(F.col(id_col).isNotNull())
-            .select(F.col(id_col).alias("id"), F.posexplode(F.split(text_of(text_col), "\n")).alias("line", "text"))
-            .select("id", "line", words.alias("words")).where(F.size("words") > 0))
+    return lines.withColumn("words", words).drop("text").where(F.size("words") > 0)
 
 
 def _starts(n: int) -> Column:
@@ -37,18 +45,25 @@ def _shingle(at: Column, n: int) -> Column:
 
 
 def _rarity(lines: DataFrame, n: int) -> Column:
-    """How often tokens occur over all lines, as a constant array of counters."""
+    """How often tokens occur over all lines, as a constant array of counters.
+
+    Counts are levels on a logarithmic scale, moved to the bits over a token's own.
+    """
     counter = F.pmod(_shingle(F.col("at"), n), F.lit(COUNTERS)).alias("counter")
     counted = lines.select("words", F.explode(_starts(n)).alias("at")).groupBy(counter).agg(F.count("*").alias("n"))
-    counts = {r.counter: r.n for r in counted.collect()}
-    return F.split(F.lit(",".join(str(counts.get(i, 0)) for i in range(COUNTERS))), ",").cast("array<long>")
+    levels = {r.counter: int(8 * math.log2(r.n + 1)) for r in counted.collect()}
+    return F.split(F.lit(",".join(str(levels.get(i, 0) << TOKEN_BITS) for i in range(COUNTERS))), ",").cast("array<long>")
 
 
 def _tokens(rarity: Column, n: int) -> Column:
-    """The distinct tokens of a line, rarest first."""
-    tokens = F.array_distinct(F.transform(_starts(n), lambda at: _shingle(at, n)))
-    ranked = F.transform(tokens, lambda t: F.struct(F.get(rarity, F.pmod(t, F.lit(COUNTERS)).cast("int")).alias("n"), t.alias("token")))
-    return F.sort_array(ranked)["token"]
+    """The distinct tokens of a line, rarest first: each is its rarity followed by its hash."""
+    def token(at: Column) -> Column:
+        return _shingle(at, n)
+
+    def ranked(t: Column) -> Column:
+        return F.get(rarity, F.pmod(t, F.lit(COUNTERS)).cast("int")).bitwiseOR(t.bitwiseAND(F.lit((1 << TOKEN_BITS) - 1)))
+
+    return F.sort_array(F.array_distinct(F.transform(F.transform(_starts(n), token), ranked)))
 
 
 def _name(tokens: str) -> Column:
@@ -68,9 +83,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     take no part; rows that share an id count as one document.
     """
     lines = _lines(docs, id_col, text_col)
-    rarity = _rarity(lines, n)
+    rarity = _rarity(_worded(lines), n)
     prefix = F.size("tokens") - F.ceil(F.size("tokens") * threshold).cast("int") + 1
-    marked = written(lines.select("id", "line", _tokens(rarity, n).alias("tokens")).select(
+    marked = written(_worded(lines).select("id", "line", _tokens(rarity, n).alias("tokens")).select(
         "id", "line", _name("tokens").alias("name"), F.size("tokens").alias("size"), F.slice("tokens", 1, prefix).alias("prefix")), "lines")
 
     heads = marked.where("size > 1").select("name", "size", "prefix").distinct().select("name", "size", F.posexplode("prefix").alias("at", "token"))
@@ -83,7 +98,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     needed = pairs.select("name_a").union(pairs.select("name_b")).distinct().toDF("name")
     places = marked.join(needed, "name").groupBy("name").agg(F.min(F.struct("id", "line")).alias("place")).select("name", "place.*")
-    sets = written(lines.join(written(places, "line-places"), ["id", "line"]).dropDuplicates(["name"])
+    sets = written(_worded(lines.join(written(places, "line-places"), ["id", "line"])).dropDuplicates(["name"])
                    .select("name", _tokens(rarity, n).alias("tokens")), "line-sets")
     checked = pairs
     for side in "ab":
