@@ -41,29 +41,44 @@ def latest_contact(history: DataFrame, status: str = CONTACTED) -> DataFrame:
         "campaign_id", "ban_hash", "b.event_id", "b.contact_ts", "b.reason_code", "b.channel_type")
 
 
+def work_key_of(transaction_id: str) -> Column:
+    """The key of the work that a channel's transaction id belongs to."""
+    return F.regexp_replace(transaction_id, "-(email|sms)$", "")
+
+
 def recent_contacts(history: DataFrame, campaign_id: str, as_of: dt.datetime | Column, window_days: int) -> DataFrame:
-    """Latest CONTACTED event per account for one campaign at or after ``as_of`` minus the window.
+    """Per account the CONTACTED events of one campaign at or after ``as_of`` minus the window.
 
-    There is no upper bound: contacts stamped after ``as_of`` also count.
+    There is no upper bound: contacts stamped after ``as_of`` also count. Each
+    work item counts with its latest contact; ``work`` names it for events
+    that a run derived here, and is null for all others.
     """
     since = _ts(as_of) - F.make_dt_interval(F.lit(window_days))
     h = history.filter((F.col("campaign_id") == campaign_id) & (F.col("status") == CONTACTED)
                        & (F.col("contact_ts") >= since))
-    best = F.max(F.struct("contact_ts", "event_id", "reason_code"))
-    return h.groupBy("ban_hash").agg(best.alias("b")).select(
-        "ban_hash", F.col("b.reason_code").alias("_last_reason"))
+    if "contact_day" in history.columns:
+        h = h.filter(F.col("contact_day") >= F.to_date(since))
+    derived = F.col("event_id") == event_id(*map(F.col, ("campaign_id", "transaction_id", "channel_type", "status")))
+    latest = h.groupBy("ban_hash", F.when(derived, work_key_of("transaction_id")).alias("work")).agg(
+        F.max(F.struct("contact_ts", "event_id", "reason_code")).alias("last"))
+    return latest.groupBy("ban_hash").agg(F.collect_list(F.struct("last", "work")).alias("_contacts"))
 
 
 def suppression_check(work: DataFrame, history: DataFrame, campaign_id: str, as_of: dt.datetime | Column,
-                      window_days: int, key_column: str = "ban_hash") -> DataFrame:
-    """Add ``suppressed`` and ``suppression_reason`` to work rows keyed by the account pseudonym."""
-    recent = (recent_contacts(history, campaign_id, as_of, window_days)
-              .withColumnRenamed("ban_hash", "_sup_key").withColumn("_hit", F.lit(True)))
+                      window_days: int, key_column: str = "ban_hash", work_key: str | None = None) -> DataFrame:
+    """Add ``suppressed`` and ``suppression_reason`` to work rows keyed by the account pseudonym.
+
+    With ``work_key`` a row's own earlier contacts do not count, so work that
+    is done again meets the same decision.
+    """
+    recent = recent_contacts(history, campaign_id, as_of, window_days).withColumnRenamed("ban_hash", "_sup_key")
     out = work.join(recent, F.col(key_column) == F.col("_sup_key"), "left").drop("_sup_key")
-    suppressed = F.coalesce(F.col("_hit"), F.lit(False))
-    reason = F.when(suppressed, F.coalesce(F.nullif(F.col("_last_reason"), F.lit("")),
-                                           F.lit(SUPPRESSION_REASON_DEFAULT)))
-    return out.withColumns({"suppressed": suppressed, "suppression_reason": reason}).drop("_hit", "_last_reason")
+    contacts = F.col("_contacts")
+    if work_key:
+        contacts = F.filter(contacts, lambda c: ~c["work"].eqNullSafe(F.col(work_key)))
+    last = F.array_max(F.transform(contacts, lambda c: c["last"]))
+    reason = F.when(last.isNotNull(), F.coalesce(F.nullif(last["reason_code"], F.lit("")), F.lit(SUPPRESSION_REASON_DEFAULT)))
+    return out.withColumns({"suppressed": last.isNotNull(), "suppression_reason": reason}).drop("_contacts")
 
 
 def event_id(campaign_id: Column, transaction_id: Column, channel: Column, status: Column) -> Column:
@@ -87,9 +102,9 @@ def history_append_frame(events: DataFrame, stored: DataFrame | None, stamp_crea
 
     With ``stamp_created`` the created time is set equal to the contact
     time. Replays within the input collapse to one row and ids already in
-    the store are skipped. A replay carries its original campaign and
-    contact time, so when the store is partitioned by campaign and contact
-    day the anti-join reads only the partitions the new events fall in.
+    the store are skipped. A replay carries its original campaign and contact
+    time, so callers whose events fall on known days pass only those days of
+    the store.
     """
     e = events.withColumn("created_ts", F.col("contact_ts")) if stamp_created else events
     e = e.select(*HISTORY_COLUMNS).dropDuplicates(["event_id"])

@@ -13,7 +13,7 @@ rows; adaptive execution broadcasts the day's side when it is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billreach.functions.frames import keep_greatest
@@ -108,26 +108,43 @@ def promotion_expiry_audience(src: Sources, settings: RunSettings, ordered: bool
     return out.orderBy("ban") if ordered else out
 
 
-def contact_preference(first=()) -> list:
-    """Ordering (greater wins) that picks one contact group: most channels, then login, email, phone, name."""
-    has_email = (F.coalesce(F.col("cg_email") != "", F.lit(False))
-                 | F.coalesce(F.col("cg_profile_slid") != "", F.lit(False)))
-    channels = has_email.cast("int") + F.coalesce(F.col("cg_phone_nbr") != "", F.lit(False)).cast("int")
-    return [*first, channels, F.col("cg_profile_slid"), F.col("cg_email"), F.col("cg_phone_nbr"),
-            F.col("cg_first_nm")]
+def _has_email() -> Column:
+    return F.coalesce(F.col("cg_email") != "", F.lit(False)) | F.coalesce(F.col("cg_profile_slid") != "", F.lit(False))
+
+
+def _has_phone() -> Column:
+    return F.coalesce(F.col("cg_phone_nbr") != "", F.lit(False))
+
+
+def best_contact(df: DataFrame, keys: list[str], first=()) -> DataFrame:
+    """One row per key with a usable email and a usable phone wherever any of its rows has one.
+
+    The row with the most channels is kept (then the greatest login, email,
+    phone and first name). A channel that it lacks comes from the other rows.
+    ``first`` puts other preferences (greater wins) ahead of that rule.
+    """
+    order = [*first, _has_email().cast("int") + _has_phone().cast("int"), F.col("cg_profile_slid"), F.col("cg_email"),
+             F.col("cg_phone_nbr"), F.col("cg_first_nm")]
+    login = F.max(F.when(_has_email(), F.struct("cg_profile_slid", "cg_email"))).alias("_login")
+    phone = F.max(F.when(_has_phone(), F.col("cg_phone_nbr"))).alias("_phone")
+    out = keep_greatest(df, keys, order, extra=(login, phone))
+    from_login = ~_has_email() & F.col("_login").isNotNull()
+    return out.withColumns({
+        **{c: F.when(from_login, F.col(f"_login.{c}")).otherwise(F.col(c)) for c in ("cg_profile_slid", "cg_email")},
+        "cg_phone_nbr": F.when(_has_phone(), F.col("cg_phone_nbr")).otherwise(F.coalesce("_phone", "cg_phone_nbr")),
+    }).drop("_login", "_phone")
 
 
 def promotion_expiry_candidates(src: Sources, settings: RunSettings) -> DataFrame:
     """The promotion-expiry audience with one row per BAN, ready for processing.
 
-    Where a padded contact BAN makes the audience repeat an account, the
-    contact group with the most usable channels is chosen on the contacts
-    side, before the join, so the large payload rows are not shuffled again.
+    Where a padded contact BAN makes the audience repeat an account, its
+    contact groups become one on the contacts side, before the join, so the large payload rows are not shuffled again.
     """
     payload = rollups.promo_account_rollup(promo_detail(src, settings))
     contacts = rollups.contact_consolidate(filters.wireless_contacts(src.customer_contact))
     contacts = contacts.withColumn("_cg_key", F.trim("ban")).drop("ban")
-    best = keep_greatest(contacts, ["_cg_key"], contact_preference())
+    best = best_contact(contacts, ["_cg_key"])
     out = payload.join(best, F.trim("ban") == F.col("_cg_key"), "left")
     return out.select(*PROMO_COLUMNS)
 
@@ -135,10 +152,7 @@ def promotion_expiry_candidates(src: Sources, settings: RunSettings) -> DataFram
 def one_row_per_ban(candidates: DataFrame, keys: tuple[str, ...] = ("ban",), first=()) -> DataFrame:
     """One candidate per BAN where a padded contact BAN repeated the account.
 
-    The kept row is the one with the most usable channels (then the greatest
-    login, email, phone and first name), so the choice is fixed across
-    reruns. ``first`` puts other preferences (greater wins) ahead of that
-    rule, and ``keys`` may name another grouping key (a work message's
-    idempotency key).
+    See :func:`best_contact`. ``keys`` may name another grouping key (a work
+    message's idempotency key).
     """
-    return keep_greatest(candidates, list(keys), contact_preference(first)).select(*candidates.columns)
+    return best_contact(candidates, list(keys), first).select(*candidates.columns)

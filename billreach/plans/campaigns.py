@@ -20,14 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billreach.functions.crypto import ban_hash
-from billreach.functions.frames import materialize
+from billreach.functions.frames import existing, materialize
 from billreach.operators import history as hist
-from billreach.operators.delivery import (AcceptingTransport, Transport, delivery_handoff, error_code,
-                                          handoff_classify, HANDED_OFF)
+from billreach.operators.delivery import HANDED_OFF, Transport, delivery_handoff, error_code, handoff_classify
 from billreach.operators.payloads import EMAIL, SMS, campaign_payloads, channel_fanout, idempotency_key
 from billreach.operators.rules import SUPPRESSION_REASON_DEFAULT, contact_resolve
 from billreach.settings import PENDING_CREDITS, PROMOTION_EXPIRY, RunSettings
 
+#: Status of payloads that were rendered but not handed to a gateway.
+PENDING = "PENDING"
 OUTCOME_COLUMNS = ["ban_hash", "campaign_id", "channel_type", "status", "reason_code", "transaction_id", "payload"]
 
 
@@ -48,42 +49,44 @@ CAMPAIGNS = {
 
 def prepare_work(candidates: DataFrame, campaign_id: str, settings: RunSettings,
                  run_id=None) -> DataFrame:
-    """Candidates with resolved contact, history key and idempotency key."""
+    """Candidates with resolved contact, history key, work key and ``manual_run``.
+
+    The work key is the idempotency key that came with the work, else one
+    derived from run, campaign and account.
+    """
     run = F.col("run_id") if run_id is None and "run_id" in candidates.columns else F.lit(run_id or settings.run_id)
-    df = contact_resolve(candidates)
-    return df.withColumns({
+    key = idempotency_key(run, campaign_id, F.col("ban"), F.col("acct_id"))
+    if "idempotency_key" in candidates.columns:
+        key = F.coalesce(F.nullif(F.col("idempotency_key"), F.lit("")), key)
+    manual = F.col("manual_run") if "manual_run" in candidates.columns else F.lit(None).cast("boolean")
+    return contact_resolve(candidates).withColumns({
         "ban_hash": ban_hash("ban", settings.hash_key),
-        "work_key": idempotency_key(run, campaign_id, F.col("ban"), F.col("acct_id")),
+        "work_key": key,
+        "manual_run": F.coalesce(manual, F.lit(False)),
     })
 
 
 def render(work: DataFrame, campaign_id: str, settings: RunSettings, history: DataFrame | None,
-           skip_suppression: bool = False, hold_column: str | None = None) -> DataFrame:
+           skip_suppression: bool = False) -> DataFrame:
     """Per account and channel: suppression outcome or a rendered payload.
 
     Suppressed accounts yield one SUPPRESSED row per channel (email and SMS,
     whatever contacts they have) and no payload; other accounts yield one
-    row per available channel with its payload. ``hold_column`` names a
-    boolean column that suppresses a row as well (a contact made earlier in
-    the same batch).
+    row per available channel with its payload. Work of a manual run is never
+    suppressed.
     """
     rules = CAMPAIGNS[campaign_id]
     if rules.suppress and history is not None and not skip_suppression:
-        work = hist.suppression_check(work, history, campaign_id, settings.as_of, settings.suppression_window_days)
+        work = hist.suppression_check(work, history, campaign_id, settings.as_of, settings.suppression_window_days,
+                                      work_key="work_key")
+        work = work.withColumn("suppressed", F.col("suppressed") & ~F.col("manual_run"))
     else:
         work = work.withColumns({"suppressed": F.lit(False), "suppression_reason": F.lit(None).cast("string")})
-    if hold_column is not None and rules.suppress and not skip_suppression:
-        held = F.coalesce(F.col(hold_column), F.lit(False))
-        work = work.withColumns({
-            "suppression_reason": F.when(F.col("suppressed"), F.col("suppression_reason"))
-                                   .when(held, F.lit(SUPPRESSION_REASON_DEFAULT)),
-            "suppressed": F.col("suppressed") | held,
-        })
     live = work.filter(~F.col("suppressed"))
     channels = campaign_payloads(channel_fanout(live, F.col("work_key")), campaign_id, settings)
     sent = channels.select("ban", "ban_hash", F.lit(campaign_id).alias("campaign_id"), "channel_type", "address",
                            F.lit(None).cast("string").alias("reason_code"), "transaction_id", "payload",
-                           F.lit(False).alias("suppressed"))
+                           F.lit(False).alias("suppressed"), "manual_run", "work_key")
     both = F.array(F.struct(F.lit(EMAIL).alias("c"), F.lit("-email").alias("s")),
                    F.struct(F.lit(SMS).alias("c"), F.lit("-sms").alias("s")))
     held = (work.filter(F.col("suppressed")).withColumn("_ch", F.explode(both))
@@ -91,20 +94,27 @@ def render(work: DataFrame, campaign_id: str, settings: RunSettings, history: Da
                     F.col("_ch.c").alias("channel_type"), F.lit(None).cast("string").alias("address"),
                     F.col("suppression_reason").alias("reason_code"),
                     F.concat(F.col("work_key"), F.col("_ch.s")).alias("transaction_id"),
-                    F.lit(None).cast("string").alias("payload"), F.lit(True).alias("suppressed")))
+                    F.lit(None).cast("string").alias("payload"), F.lit(True).alias("suppressed"),
+                    "manual_run", "work_key"))
     return sent.unionByName(held)
 
 
+def to_send(rendered: DataFrame) -> DataFrame:
+    """The payloads that go to the gateway; those of manual runs are only written."""
+    return rendered.filter(F.col("payload").isNotNull() & ~F.col("manual_run"))
+
+
 def outcomes(rendered: DataFrame, handoff: DataFrame | None) -> DataFrame:
-    """Status per channel row: SUPPRESSED, CONTACTED after an accepted hand-off, or FAILED."""
+    """Status per channel row: SUPPRESSED, CONTACTED after an accepted hand-off, FAILED, or PENDING if never sent."""
     if handoff is None:
-        status = F.when(F.col("suppressed"), F.lit(hist.SUPPRESSED)).otherwise(F.lit(hist.CONTACTED))
+        status = F.when(F.col("suppressed"), F.lit(hist.SUPPRESSED)).otherwise(F.lit(PENDING))
         return rendered.withColumn("status", status).withColumn("handoff_outcome", F.lit(None).cast("string"))
     h = handoff_classify(handoff).select(
         F.col("transaction_id").alias("_tid"), F.col("outcome").alias("handoff_outcome"),
         error_code("status_code", "error").alias("_error"))
     r = rendered.join(h, F.col("transaction_id") == F.col("_tid"), "left").drop("_tid")
     status = (F.when(F.col("suppressed"), F.lit(hist.SUPPRESSED))
+              .when(F.col("manual_run"), F.lit(PENDING))
               .when(F.col("handoff_outcome") == HANDED_OFF, F.lit(hist.CONTACTED))
               .otherwise(F.lit(hist.FAILED)))
     reason = F.when(F.col("suppressed"), F.col("reason_code")).when(
@@ -113,8 +123,8 @@ def outcomes(rendered: DataFrame, handoff: DataFrame | None) -> DataFrame:
 
 
 def history_events(outcome_rows: DataFrame, contact_ts) -> DataFrame:
-    """History events of a run's outcomes, with derived ids so replays collide."""
-    return outcome_rows.select(
+    """History events of a run's outcomes, with derived ids so replays collide; pending rows have none."""
+    return outcome_rows.filter(F.col("status") != PENDING).select(
         hist.event_id(F.col("campaign_id"), F.col("transaction_id"), F.col("channel_type"), F.col("status"))
         .alias("event_id"),
         "ban_hash", "campaign_id", "channel_type", "status", "reason_code", "transaction_id",
@@ -156,40 +166,35 @@ def run_campaign(spark: SparkSession, candidates: DataFrame, campaign_id: str, s
     The prepared work is written once, so the audience is computed once
     however many steps read it. ``history`` is the history suppression reads;
     new events go to ``history_store`` (default: the run's folder) unless an
-    event id is already in either.
+    event id is already in either. Without a ``transport`` nothing is sent:
+    payloads are written and stay PENDING, and no contact is recorded.
     """
-    transport = transport or AcceptingTransport()
     work = materialize(prepare_work(candidates, campaign_id, settings), outputs.work)
     rendered = materialize(render(work, campaign_id, settings, history), f"{outputs.root}/rendered")
-    to_send = rendered.filter(F.col("payload").isNotNull())
-    handoff = materialize(delivery_handoff(to_send, transport, handoff_partitions), outputs.handoff)
+    handoff = transport and materialize(delivery_handoff(to_send(rendered), transport, handoff_partitions), outputs.handoff)
     result = materialize(outcomes(rendered, handoff).select(*OUTCOME_COLUMNS, "ban", "handoff_outcome"),
                          outputs.outcomes)
-    to_send.select("payload").write.mode("overwrite").text(outputs.payloads)
+    rendered.filter(F.col("payload").isNotNull()).select("payload").write.mode("overwrite").text(outputs.payloads)
     store = history_store or outputs.history
     events = history_events(result, F.lit(settings.as_of_iso).cast("timestamp"))
-    known = _known_events(spark, history, store, store_may_exist=history_store is not None)
-    hist.write_history(hist.history_append_frame(events, known), store)
+    known = [df for df in (history, existing(lambda: hist.read_history(spark, store)) if history_store else None) if df is not None]
+    hist.write_history(hist.history_append_frame(events, events_of_day(known, settings, campaign_id)), store)
     return result.select(*OUTCOME_COLUMNS)
 
 
-def _known_events(spark: SparkSession, history: DataFrame | None, store: str,
-                  store_may_exist: bool = True) -> DataFrame | None:
-    """Event ids already recorded, with their campaign and contact day.
+def events_of_day(histories: list[DataFrame], settings: RunSettings, campaign_id: str | None = None) -> DataFrame | None:
+    """Ids of the events recorded for the run's own day, the only ones its new events can repeat.
 
-    Reads the history the run used plus the store it appends to. Keyed by
-    campaign and day as well, so against a store partitioned that way the
-    check reads only the partitions the run's new events fall in.
+    The day and campaign are constants, so of a stored history only those
+    partitions are read.
     """
-    cols = ["campaign_id", "contact_day", "event_id"]
-    stored = None
-    if store_may_exist:
-        try:
-            stored = hist.read_history(spark, store).select(*cols)
-        except Exception:
-            stored = None
-    base = None if history is None else history.select(
-        "campaign_id", F.to_date("contact_ts").alias("contact_day"), "event_id")
-    if stored is None:
-        return base
-    return stored if base is None else base.unionByName(stored)
+    day = F.to_date(F.lit(settings.as_of_iso).cast("timestamp"))
+    found = None
+    for history in histories:
+        at = F.col("contact_day") if "contact_day" in history.columns else F.to_date("contact_ts")
+        rows = history.filter(at == day)
+        if campaign_id:
+            rows = rows.filter(F.col("campaign_id") == campaign_id)
+        rows = rows.select("event_id")
+        found = rows if found is None else found.unionByName(rows)
+    return found

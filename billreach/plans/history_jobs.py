@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billreach.functions.crypto import ban_hash
-from billreach.functions.frames import keep_greatest, materialize
+from billreach.functions.frames import existing, keep_greatest, materialize
 from billreach.operators import history as hist
 from billreach.operators.delivery import AcceptingTransport, Transport
 from billreach.operators.routing import active_campaign_gate as gate
@@ -146,10 +146,7 @@ def history_key_migrate(spark: SparkSession, tables_dir: str, settings: RunSetti
 def append_events(spark: SparkSession, events: DataFrame, store: str) -> DataFrame:
     """Append events to a history store, skipping ids it holds; returns the rejected rows."""
     accepted, rejected = hist.normalize_events(events)
-    try:
-        stored = hist.read_history(spark, store)
-    except Exception:
-        stored = None
+    stored = existing(lambda: hist.read_history(spark, store))
     hist.write_history(hist.history_append_frame(accepted, stored), store)
     return rejected
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from billreach.functions.frames import materialize
 from billreach.operators import messages as msg
 from billreach.operators.routing import campaign_configs
 from billreach.plans import audience
@@ -50,19 +52,19 @@ def message_seal(spark: SparkSession, tables_dir: str, settings: RunSettings = D
     return spark.read.parquet(path).select("idempotency_key", "token")
 
 
-def publish_envelopes(spark: SparkSession, envelopes: DataFrame, table: str, settings: RunSettings) -> DataFrame:
-    """Seal and append envelopes to the message table; returns the count per campaign published."""
-    publish_id = uuid.uuid4().hex
-    msg.publish(msg.message_rows(envelopes, settings.seal_key, publish_id), table)
-    stored = spark.read.parquet(table).filter(F.col("publish_id") == publish_id)
-    return stored.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("published"))
+def publish_envelopes(envelopes: DataFrame, table: str, settings: RunSettings) -> int:
+    """Seal and append envelopes to the message table; returns how many were published."""
+    published = Observation()
+    rows = msg.message_rows(envelopes, settings.seal_key, uuid.uuid4().hex).observe(published, F.count(F.lit(1)).alias("n"))
+    msg.publish(rows, table)
+    return published.get["n"]
 
 
 def work_message_publish(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Publish the pending-credits work messages; one count row per campaign."""
+    """Publish the pending-credits work messages; one count row for the campaign."""
     env = build_envelopes(spark, tables_dir, PENDING_CREDITS, settings)
-    counts = publish_envelopes(spark, env, scratch_path(spark, "messages"), settings)
-    return counts.select("campaign_id", "published")
+    count = publish_envelopes(env, scratch_path(spark, "messages"), settings)
+    return spark.createDataFrame([(PENDING_CREDITS, count)], "campaign_id string, published bigint")
 
 
 RUN_SCHEMA = ("campaign_id string, run_id string, start_ts timestamp, end_ts timestamp, status string, "
@@ -74,7 +76,8 @@ def gather(spark: SparkSession, tables_dir: str, campaign_ids: list[str], messag
            settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Gather each active campaign: build, seal and publish its work, and record the run.
 
-    Inactive or unknown campaigns publish nothing. Returns the envelopes
+    Inactive or unknown campaigns publish nothing; a day without candidates is
+    recorded with an input count of 0. Returns the envelopes
     published (read back from the written envelope snapshot).
     """
     active = {r.campaign_id for r in campaign_configs(spark).filter(
@@ -83,24 +86,16 @@ def gather(spark: SparkSession, tables_dir: str, campaign_ids: list[str], messag
     for campaign_id in campaign_ids:
         if campaign_id not in active:
             continue
-        start = F.current_timestamp()
+        start, count, status = dt.datetime.now(dt.timezone.utc), 0, "FAILED"
         snapshot = scratch_path(spark, f"envelopes-{campaign_id.lower()}")
         try:
-            env = build_envelopes(spark, tables_dir, campaign_id, settings)
-            env.select(*ENVELOPE_COLUMNS, "envelope_json").write.mode("overwrite").parquet(snapshot)
-            env = spark.read.parquet(snapshot)
-            counts = publish_envelopes(spark, env, message_table, settings)
-            run = counts.select(F.lit(campaign_id).alias("campaign_id"), F.lit(settings.run_id).alias("run_id"),
-                                start.alias("start_ts"), F.current_timestamp().alias("end_ts"),
-                                F.lit("STARTED").alias("status"), F.col("published").alias("input_count"),
-                                *[F.lit(0).cast("bigint").alias(c) for c in
-                                  ["eligible_count", "excluded_count", "suppressed_count", "error_count"]])
-            run.write.mode("append").parquet(runs_table)
-        except Exception:
-            failed = spark.createDataFrame([(campaign_id, settings.run_id, None, None, "FAILED", 0, 0, 0, 0, 1)],
-                                           RUN_SCHEMA)
-            failed.write.mode("append").parquet(runs_table)
-            raise
+            env = materialize(build_envelopes(spark, tables_dir, campaign_id, settings).select(*ENVELOPE_COLUMNS, "envelope_json"),
+                              snapshot)
+            count, status = publish_envelopes(env, message_table, settings), "COMPLETED"
+        finally:
+            run = (campaign_id, settings.run_id, start, dt.datetime.now(dt.timezone.utc), status, count, 0, 0, 0,
+                   int(status == "FAILED"))
+            spark.createDataFrame([run], RUN_SCHEMA).write.mode("append").parquet(runs_table)
         part = env.select(*ENVELOPE_COLUMNS)
         out = part if out is None else out.unionByName(part)
     if out is None:

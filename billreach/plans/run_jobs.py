@@ -12,13 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billreach.functions.frames import materialize
+from billreach.functions.frames import existing, materialize
 from billreach.operators import history as hist
 from billreach.operators.delivery import AcceptingTransport, Transport, delivery_handoff as send, handoff_classify
 from billreach.plans import audience
 from billreach.plans.campaigns import RunOutputs, prepare_work, render, run_campaign
 from billreach.plans.extract_jobs import _src
-from billreach.plans.history_jobs import run_reconciliation_frame
 from billreach.plans.message_jobs import gather
 from billreach.session import scratch_path
 from billreach.settings import DEFAULT_SETTINGS, PENDING_CREDITS, PROMOTION_EXPIRY, RunSettings
@@ -54,7 +53,7 @@ def suppression_replay(spark: SparkSession, tables_dir: str, first_day: dt.date
                        settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Replay daily pending-credit runs in day order over one shared history store.
 
-    Each day's run reads the source history plus every event earlier days
+    Each day's run reads the source history before that day's run plus every event earlier days
     appended, so a contact on one day suppresses the account on later days
     inside the window. Days run one after another because each depends on
     the history the previous one wrote.
@@ -68,11 +67,10 @@ def suppression_replay(spark: SparkSession, tables_dir: str, first_day: dt.date
         run_day = day + dt.timedelta(days=1)
         s = settings.replace(extract_day=day, run_id=f"run-{run_day:%Y%m%d}-0001",
                              as_of=dt.datetime.combine(run_day, dt.time(8), tzinfo=dt.timezone.utc))
-        try:
-            stored = hist.read_history(spark, store).drop("contact_day")
-            history = src.contact_history.unionByName(stored)
-        except Exception:
-            history = src.contact_history
+        history = src.contact_history.filter(F.col("contact_ts") < F.lit(s.as_of_iso).cast("timestamp"))
+        stored = existing(lambda: hist.read_history(spark, store))
+        if stored is not None:
+            history = history.unionByName(stored.drop("contact_day"))
         out = RunOutputs(f"{root}/{day:%Y%m%d}")
         cands = audience.pending_credits_audience(src, s, ordered=False)
         run_campaign(spark, cands, PENDING_CREDITS, s, history, out, AcceptingTransport(), history_store=store)
@@ -90,16 +88,26 @@ def daily_outreach_run(spark: SparkSession, tables_dir: str, settings: RunSettin
 
     Gathers both audiences into the work-message table, consumes the table
     in one batch with the same handler the stream uses (open, parse, route,
-    suppress, render, hand off, record), then reconciles the run's history.
+    suppress, render, hand off, record), then reconciles the gathered accounts
+    with what became of them. An account reached on any channel is eligible,
+    one without a channel excluded; a rejected message counts as an error.
     """
     src = _src(spark, tables_dir)
     root = scratch_path(spark, "daily-run")
     table = f"{root}/messages"
-    gather(spark, tables_dir, [PENDING_CREDITS, PROMOTION_EXPIRY], table, f"{root}/runs", settings)
+    gathered = gather(spark, tables_dir, [PENDING_CREDITS, PROMOTION_EXPIRY], table, f"{root}/runs", settings)
     outputs = ws.StreamOutputs(f"{root}/out")
     batch = spark.read.schema(ws.MESSAGE_SCHEMA).parquet(table)
     ws.process_batch(spark, batch, 0, outputs, settings, transport or AcceptingTransport(), src.contact_history)
-    history = hist.read_history(spark, outputs.history)
-    return run_reconciliation_frame(history).select(
-        "run_id", "campaign_id", "input_count", "eligible_count", "excluded_count", "suppressed_count",
-        "error_count", "status")
+    rank = F.when(F.col("status") == hist.CONTACTED, 3).when(F.col("status") == hist.SUPPRESSED, 2).otherwise(1)
+    results = spark.read.parquet(outputs.outcomes).groupBy(F.col("work_key").alias("idempotency_key")).agg(F.max(rank).alias("_rank"))
+    rejected = spark.read.parquet(outputs.rejected).select(F.col("message_id").alias("idempotency_key"), F.lit(1).alias("_bad")).distinct()
+    accounts = (gathered.select("run_id", "campaign_id", "idempotency_key").distinct()
+                .join(results, "idempotency_key", "left").join(rejected, "idempotency_key", "left")
+                .withColumn("_rank", F.coalesce("_rank", "_bad", F.lit(0))))
+    names = ("excluded_count", "error_count", "suppressed_count", "eligible_count")
+    counts = accounts.groupBy("run_id", "campaign_id").agg(
+        F.count(F.lit(1)).alias("input_count"), *[F.count_if(F.col("_rank") == i).alias(n) for i, n in enumerate(names)])
+    return counts.select(
+        "run_id", "campaign_id", "input_count", "eligible_count", "excluded_count", "suppressed_count", "error_count",
+        F.when(F.col("error_count") == 0, F.lit("COMPLETED")).otherwise(F.lit("FAILED")).alias("status"))

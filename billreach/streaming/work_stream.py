@@ -3,11 +3,12 @@
 ``run_work_stream`` consumes the work-message table as a file stream. Each
 micro-batch is handled by ``foreachBatch`` with the same batch transforms:
 open the sealed body, parse the envelope, route by campaign, collapse
-repeated idempotency keys, rank repeated accounts within the batch,
-check suppression against the history written so far, render, hand off,
-and append history and payloads. Outputs of a batch go to folders named by
-batch id and history appends skip stored event ids, so a batch replayed
-after a restart rewrites the same folders and adds no history.
+repeated idempotency keys, check suppression against the history written so
+far, render, hand off, and append history and payloads. Work items of one
+account take turns, so a later one is held only by a contact that succeeded.
+Outputs of a batch go to folders named by batch id. A batch replayed after a
+restart uses the work, payloads and gateway results that it had finished
+writing, so it decides and sends nothing twice.
 
 ``ingest_history_stream`` reads history events as a stream and keeps each
 event once: replays are dropped against the store's partitions for the
@@ -17,17 +18,19 @@ batch's campaigns and days, so nothing is dropped for lateness.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from billreach.functions.frames import earliest, keep_greatest, materialize, with_fields_of
+from billreach.functions.frames import earliest, existing, keep_greatest, materialize, materialize_once, with_fields_of
 from billreach.operators import history as hist
-from billreach.operators.delivery import AcceptingTransport, Transport, delivery_handoff
+from billreach.operators.delivery import Transport, delivery_handoff
 from billreach.operators.messages import message_open, work_message_parse
 from billreach.operators.routing import REGISTERED_CAMPAIGNS, campaign_route
 from billreach.plans import audience
-from billreach.plans.campaigns import CAMPAIGNS, history_events, outcomes, prepare_work, render
+from billreach.plans.campaigns import CAMPAIGNS, events_of_day, history_events, outcomes, prepare_work, render, to_send
 from billreach.schemas import SOURCE_FIELDS
 from billreach.settings import RunSettings
 from billreach.sources.candidates import CANDIDATE_FIELDS, ITEM_COLUMN, _item_array
@@ -35,6 +38,9 @@ from billreach.sources.candidates import CANDIDATE_FIELDS, ITEM_COLUMN, _item_ar
 MESSAGE_SCHEMA = ("message_id string, correlation_id string, content_type string, body string, "
                   "publish_id string, enqueued_ts timestamp, campaign_id string")
 
+#: Hand-offs tried for one message before it counts as dead.
+MAX_DELIVERIES = 5
+
 
 @dataclass(frozen=True)
 class StreamOutputs:
@@ -66,7 +72,7 @@ def context_candidates(work: DataFrame, campaign_id: str) -> DataFrame:
     fields = CANDIDATE_FIELDS[campaign_id]
     item_col = ITEM_COLUMN[campaign_id]
     ddl = ", ".join(f"`{n.upper()}` {(_item_array(campaign_id, True) if n == item_col else t)}" for n, t in fields)
-    base = work.select("run_id", "idempotency_key", "message_id", "enqueued_ts", "source_context")
+    base = work.select("run_id", "idempotency_key", "message_id", "enqueued_ts", "manual_run", "source_context")
     parsed = with_fields_of(base, F.from_json("source_context", ddl))
     cols = []
     for n, t in fields:
@@ -74,7 +80,7 @@ def context_candidates(work: DataFrame, campaign_id: str) -> DataFrame:
         if n == item_col:
             c = c.cast(_item_array(campaign_id, False))
         cols.append(c.alias(n))
-    return parsed.select("run_id", "idempotency_key", "message_id", "enqueued_ts", *cols)
+    return parsed.select("run_id", "idempotency_key", "message_id", "enqueued_ts", "manual_run", *cols)
 
 
 def open_and_route(batch: DataFrame, key_b64: str) -> tuple[DataFrame, DataFrame]:
@@ -101,69 +107,64 @@ def earliest_per_key(candidates: DataFrame) -> DataFrame:
     return audience.one_row_per_ban(candidates, keys=("idempotency_key",), first=(earliest(F.col("enqueued_ts")),))
 
 
-def rank_within_batch(work: DataFrame) -> DataFrame:
-    """Suppress later work of an account already released earlier in the same batch.
-
-    Within a campaign, the first work row of an account that has a channel
-    is released; every later row of that account in the batch is held as
-    suppressed by that contact. The first released row per account is an
-    aggregate (combined map-side), joined back on the account key.
-    """
-    has_channel = F.col("email").isNotNull() | F.col("phone").isNotNull()
-    order = F.struct(F.coalesce(F.unix_micros("enqueued_ts"), F.lit(2 ** 62)).alias("t"), F.col("work_key"))
-    first = (work.filter(has_channel).groupBy("ban_hash").agg(F.min(order).alias("_first"))
-             .withColumnRenamed("ban_hash", "_first_key"))
-    out = work.withColumn("_order", order).join(first, F.col("ban_hash") == F.col("_first_key"), "left")
-    held = F.coalesce(F.col("_order") > F.col("_first"), F.lit(False))
-    return out.withColumn("_batch_held", held).drop("_order", "_first", "_first_key")
+def take_turns(work: DataFrame) -> DataFrame:
+    """Number the work items of each account in order of arrival (``turn``, from 1)."""
+    order = Window.partitionBy("ban_hash").orderBy(F.col("enqueued_ts").asc_nulls_last(), "work_key")
+    return work.withColumn("turn", F.row_number().over(order))
 
 
-def _read_or_none(spark: SparkSession, path: str, reader) -> DataFrame | None:
-    try:
-        return reader(spark, path)
-    except Exception:
-        return None
+def settled(done: DataFrame) -> DataFrame:
+    """Transactions that need no further delivery: not failed at last, or failed too often."""
+    return done.groupBy("work_key", "transaction_id").agg(
+        (F.bool_or(F.col("status") != hist.FAILED) | (F.count(F.lit(1)) >= MAX_DELIVERIES)).alias("settled"))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outputs: StreamOutputs,
-                  settings: RunSettings, transport: Transport, history_base: DataFrame | None) -> None:
+                  settings: RunSettings, transport: Transport | None, history_base: DataFrame | None) -> None:
     """Handle one micro-batch of work messages end to end."""
-    batch = batch.persist()
     good, rejected = open_and_route(batch, settings.seal_key)
     rejected.write.mode("overwrite").parquet(f"{outputs.rejected}/batch={batch_id}")
-    stored = _read_or_none(spark, outputs.history, hist.read_history)
-    base = None if history_base is None else history_base.withColumn("contact_day", F.to_date("contact_ts"))
-    history = base if stored is None else (stored if base is None else base.unionByName(stored))
-    done = _read_or_none(spark, outputs.outcomes, lambda s, p: s.read.parquet(p))
-    parts = []
-    for campaign_id in REGISTERED_CAMPAIGNS:
+    done = existing(lambda: spark.read.parquet(outputs.outcomes))
+    done = None if done is None else settled(done.filter(F.col("batch_id") != batch_id))
+
+    def new_work(campaign_id: str) -> DataFrame:
         work = good.filter(F.col("route") == campaign_id)
         if done is not None:
-            done_keys = done.filter(F.col("batch_id") != batch_id).select(
-                F.col("work_key").alias("idempotency_key")).distinct()
-            work = work.join(done_keys, "idempotency_key", "left_anti")
-        cands = earliest_per_key(context_candidates(work, campaign_id))
-        prepared = prepare_work(cands, campaign_id, settings)
-        rules = CAMPAIGNS[campaign_id]
-        if rules.suppress:
-            prepared = rank_within_batch(prepared)
-        hold = "_batch_held" if rules.suppress else None
-        rendered = render(prepared, campaign_id, settings, history, hold_column=hold)
-        parts.append(rendered.withColumn("work_key", F.regexp_replace("transaction_id", "-(email|sms)$", "")))
-    rendered_all = parts[0]
-    for p in parts[1:]:
-        rendered_all = rendered_all.unionByName(p)
-    rendered_all = materialize(rendered_all, f"{outputs.root}/rendered/batch={batch_id}")
-    to_send = rendered_all.filter(F.col("payload").isNotNull())
-    handoff = materialize(delivery_handoff(to_send, transport), f"{outputs.handoff}/batch={batch_id}")
-    result = outcomes(rendered_all, handoff)
-    result = materialize(result.select("campaign_id", "ban", "ban_hash", "channel_type", "status", "reason_code",
-                                       "transaction_id", "work_key"), f"{outputs.outcomes}/batch_id={batch_id}")
-    to_send.select("payload").write.mode("overwrite").text(f"{outputs.payloads}/batch={batch_id}")
+            finished = done.groupBy(F.col("work_key").alias("idempotency_key")).agg(F.bool_and("settled").alias("_all"))
+            work = work.join(finished.filter("_all"), "idempotency_key", "left_anti")
+        prepared = prepare_work(earliest_per_key(context_candidates(work, campaign_id)), campaign_id, settings)
+        return take_turns(prepared) if CAMPAIGNS[campaign_id].suppress else prepared.withColumn("turn", F.lit(1))
+
+    work = {c: materialize_once(spark, lambda c=c: new_work(c), f"{outputs.root}/work/{c}/batch={batch_id}")
+            for c in REGISTERED_CAMPAIGNS}
+    turns = max(w.agg(F.coalesce(F.max("turn"), F.lit(1))).first()[0] for w in work.values())
+    for turn in range(1, turns + 1):
+        _process_turn(spark, {c: w.filter(F.col("turn") == turn) for c, w in work.items()}, f"batch_id={batch_id}/turn={turn}",
+                      done, outputs, settings, transport, history_base)
+
+
+def _process_turn(spark: SparkSession, work: dict[str, DataFrame], folder: str, done: DataFrame | None, outputs: StreamOutputs,
+                  settings: RunSettings, transport: Transport | None, history_base: DataFrame | None) -> None:
+    """Render, hand off and record work with at most one item per account."""
+    stored = existing(lambda: hist.read_history(spark, outputs.history))
+    base = None if history_base is None else history_base.withColumn("contact_day", F.to_date("contact_ts"))
+    history = base if stored is None else (stored if base is None else base.unionByName(stored))
+
+    def rendered_work() -> DataFrame:
+        parts = [render(rows, campaign_id, settings, history) for campaign_id, rows in work.items()]
+        rendered = reduce(DataFrame.unionByName, parts)
+        return rendered if done is None else rendered.join(done.filter("settled"), "transaction_id", "left_anti")
+
+    rendered = materialize_once(spark, rendered_work, f"{outputs.root}/rendered/{folder}")
+    handoff = transport and materialize_once(spark, lambda: delivery_handoff(to_send(rendered), transport),
+                                             f"{outputs.handoff}/{folder}")
+    result = materialize(outcomes(rendered, handoff).select(
+        "campaign_id", "ban", "ban_hash", "channel_type", "status", "reason_code", "transaction_id", "work_key"),
+        f"{outputs.outcomes}/{folder}")
+    rendered.filter(F.col("payload").isNotNull()).select("payload").write.mode("overwrite").text(f"{outputs.payloads}/{folder}")
     events = history_events(result, F.lit(settings.as_of_iso).cast("timestamp"))
-    new_events = hist.history_append_frame(events, history)
-    hist.write_history(new_events, outputs.history)
-    batch.unpersist()
+    known = events_of_day([] if history is None else [history], settings)
+    hist.write_history(hist.history_append_frame(events, known), outputs.history)
 
 
 def run_work_stream(spark: SparkSession, message_dir: str, checkpoint: str, outputs: StreamOutputs,
@@ -172,9 +173,10 @@ def run_work_stream(spark: SparkSession, message_dir: str, checkpoint: str, outp
     """Consume every available message file once (``availableNow``) and stop.
 
     Rerunning with the same checkpoint continues after the last committed
-    batch, so a stop and restart neither loses nor repeats work.
+    batch, so a stop and restart neither loses nor repeats work. Without a
+    ``transport`` payloads are written and stay PENDING. A message whose
+    hand-off failed may be delivered again, up to ``MAX_DELIVERIES`` times.
     """
-    transport = transport or AcceptingTransport()
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -189,9 +191,9 @@ def run_work_stream(spark: SparkSession, message_dir: str, checkpoint: str, outp
 
 
 def stream_results(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
-    """Final outcome rows over all batches, one per transaction id."""
+    """The last outcome of every transaction over all batches; a later delivery replaces a failed one."""
     out = spark.read.parquet(outputs.outcomes)
-    return out.dropDuplicates(["transaction_id"]).select("campaign_id", "ban", "channel_type", "status",
+    return keep_greatest(out, ["transaction_id"], [F.col("status") != hist.FAILED, F.col("batch_id")]).select("campaign_id", "ban", "channel_type", "status",
                                                          "transaction_id")
 
 
@@ -207,7 +209,7 @@ def ingest_history_stream(spark: SparkSession, source_dir: str, checkpoint: str,
     stream = reader.parquet(source_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = _read_or_none(spark, store, hist.read_history)
+        stored = existing(lambda: hist.read_history(spark, store))
         hist.write_history(hist.history_append_frame(batch, stored, stamp_created=False), store)
 
     (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -225,30 +227,22 @@ def dedupe_message_stream(spark: SparkSession, source_dir: str, schema: str, che
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream messages and keep the earliest copy per key across micro-batches.
 
-    Each batch keeps its earliest copy of keys not kept before and records
-    how many copies it dropped; the result joins the kept rows with the
-    summed drop counts. Files arrive in enqueue order, so the first kept
-    copy is the earliest.
+    Each batch stores its earliest copy per key with the number of copies it
+    had, whatever earlier batches hold. The result takes the earliest of
+    those, so copies may arrive in any order.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
-    kept_rows, drops = f"{kept}/rows", f"{kept}/drops"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = keep_greatest(batch, [key], [earliest(F.col(order))])
-        seen = _read_or_none(spark, kept_rows, lambda s, p: s.read.parquet(p).filter(F.col("_batch") != batch_id))
-        new = first if seen is None else first.join(seen.select(key), key, "left_anti")
-        new.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{kept_rows}/_batch={batch_id}")
-        stored = spark.read.parquet(f"{kept_rows}/_batch={batch_id}")
-        dropped = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).join(
-            stored.select(key, F.lit(1).alias("_kept")), key, "left").select(
-            key, (F.col("_n") - F.coalesce(F.col("_kept"), F.lit(0))).alias("dropped"))
-        dropped.write.mode("overwrite").parquet(f"{drops}/_batch={batch_id}")
+        keep_greatest(batch, [key], [earliest(F.col(order))], counts="_copies").write.mode("overwrite").parquet(
+            f"{kept}/_batch={batch_id}")
 
     (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
-    rows = spark.read.parquet(kept_rows).drop("_batch")
-    dup = spark.read.parquet(drops).groupBy(key).agg(F.sum("dropped").alias("duplicates"))
-    return rows.join(dup, key, "left").withColumn("duplicates", F.coalesce("duplicates", F.lit(0)).cast("bigint"))
+    rows = spark.read.option("basePath", kept).parquet(f"{kept}/_batch=*").drop("_batch")
+    copies = F.sum("_copies").alias("_all")
+    return (keep_greatest(rows, [key], [earliest(F.col(order))], extra=(copies,))
+            .withColumn("duplicates", F.col("_all") - 1).drop("_copies", "_all"))

@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from billreach.operators import filters, joins, rollups
-from billreach.operators.routing import CampaignConfig, active_campaign_gate, campaign_configs
+from billreach.operators.routing import active_campaign_gate, campaign_configs
 from billreach.plans import extract_jobs as ex
 
 D = dt.date(2026, 9, 15)
@@ -44,10 +44,7 @@ def test_deleted_newer_version_does_not_hide_completed_one(spark):
 
 
 def test_config_defaults_and_unknown_keys(spark):
-    c = CampaignConfig.from_dict({"campaign_id": "X", "active_flag": True, "surprise": 1})
-    assert c.suppression_window_days == 30 and c.run_frequency == "DAILY"
-    configs = campaign_configs(spark, {"D": [{"campaign_id": "X", "active_flag": True, "unknown": "y"},
-                                            {"campaign_id": "Y"}]})
+    configs = campaign_configs(spark, {"D": {"X": {"active": True, "unknown": "y"}, "Y": {}}})
     work = spark.createDataFrame([("e1", "X", "D"), ("e2", "Y", "D"), ("e3", "X", "OTHER")],
                                  "event_id string, campaign_id string, domain string")
     got = [(r.event_id, r.suppression_window_days) for r in active_campaign_gate(work, configs).collect()]

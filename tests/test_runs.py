@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from billreach.operators import history as hist
 from billreach.operators import messages as msg
+from billreach.operators.delivery import AcceptingTransport, RecordingTransport
 from billreach.plans.campaigns import RunOutputs, run_campaign
 from billreach.settings import PENDING_CREDITS, RunSettings
 from billreach.streaming import work_stream as ws
@@ -34,11 +36,13 @@ def test_replayed_run_adds_no_history(spark, tmp_path):
     base = spark.createDataFrame([], HISTORY_DDL)
     cands = candidates(spark, ["100000000001", "100000000002"])
     store = str(tmp_path / "history")
-    first = run_campaign(spark, cands, PENDING_CREDITS, S, base, RunOutputs(str(tmp_path / "a")), history_store=store)
+    first = run_campaign(spark, cands, PENDING_CREDITS, S, base, RunOutputs(str(tmp_path / "a")), history_store=store,
+                 transport=AcceptingTransport())
     assert sorted((r.channel_type, r.status) for r in first.collect()) == [("EMAIL", "CONTACTED")] * 2 + \
         [("SMS", "CONTACTED")] * 2
     before = sorted(r.event_id for r in hist.read_history(spark, store).collect())
-    run_campaign(spark, cands, PENDING_CREDITS, S, base, RunOutputs(str(tmp_path / "b")), history_store=store)
+    run_campaign(spark, cands, PENDING_CREDITS, S, base, RunOutputs(str(tmp_path / "b")), history_store=store,
+                 transport=AcceptingTransport())
     assert sorted(r.event_id for r in hist.read_history(spark, store).collect()) == before
     lines = spark.read.text(str(tmp_path / "a" / "payloads")).count()
     assert lines == 4
@@ -48,11 +52,13 @@ def test_next_day_run_is_suppressed_by_this_run(spark, tmp_path):
     cands = candidates(spark, ["100000000001"])
     store = str(tmp_path / "history")
     base = spark.createDataFrame([], HISTORY_DDL)
-    run_campaign(spark, cands, PENDING_CREDITS, S, base, RunOutputs(str(tmp_path / "a")), history_store=store)
+    run_campaign(spark, cands, PENDING_CREDITS, S, base, RunOutputs(str(tmp_path / "a")), history_store=store,
+                 transport=AcceptingTransport())
     later = S.replace(run_id="run-20260917-0001", as_of=S.as_of + dt.timedelta(days=1))
     stored = hist.read_history(spark, store).drop("contact_day")
     out = run_campaign(spark, cands, PENDING_CREDITS, later, stored, RunOutputs(str(tmp_path / "b")),
-                       history_store=store).collect()
+                       history_store=store,
+                 transport=AcceptingTransport()).collect()
     assert sorted((r.channel_type, r.status, r.reason_code) for r in out) == [
         ("EMAIL", "SUPPRESSED", "RECENT_CAMPAIGN_CONTACT"), ("SMS", "SUPPRESSED", "RECENT_CAMPAIGN_CONTACT")]
 
@@ -70,10 +76,10 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
     # A message whose body was altered after sealing (made up for the test).
     bad = spark.read.parquet(table).limit(1).withColumn("body", F.concat(F.lit("x"), F.col("body")))
     bad.withColumn("message_id", F.lit("tampered")).write.mode("append").partitionBy("campaign_id").parquet(table)
-    ws.run_work_stream(spark, table, ckpt, outputs, S)
+    ws.run_work_stream(spark, table, ckpt, outputs, S, AcceptingTransport())
     _publish(spark, candidates(spark, ["100000000003"]), table, S.run_id)
-    ws.run_work_stream(spark, table, ckpt, outputs, S)
-    ws.run_work_stream(spark, table, ckpt, outputs, S)
+    ws.run_work_stream(spark, table, ckpt, outputs, S, AcceptingTransport())
+    ws.run_work_stream(spark, table, ckpt, outputs, S, AcceptingTransport())
     got = ws.stream_results(spark, outputs).collect()
     assert sorted(r.ban for r in got if r.channel_type == "EMAIL") == ["100000000001", "100000000002",
                                                                         "100000000003"]
@@ -90,7 +96,7 @@ def test_same_batch_repeat_is_held_by_first_release(spark, tmp_path):
     cands = candidates(spark, ["100000000001"])
     _publish(spark, cands, table, "run-a")
     _publish(spark, cands, table, "run-b")
-    ws.run_work_stream(spark, table, str(tmp_path / "ckpt"), outputs, S)
+    ws.run_work_stream(spark, table, str(tmp_path / "ckpt"), outputs, S, AcceptingTransport())
     got = sorted((r.transaction_id.split(":")[0], r.channel_type, r.status) for r in
                  spark.read.parquet(outputs.outcomes).collect())
     statuses = {run: {s for r, _, s in got if r == run} for run in ("run-a", "run-b")}
@@ -134,3 +140,90 @@ def test_replay_never_contacts_an_account_twice_in_the_window(spark, sf001):
     assert rows and all(len(days) == 1 for days in contacted.values())
     held = [r for r in rows if r.status == "SUPPRESSED"]
     assert all(r.reason_code for r in held)
+
+
+def test_rerun_against_its_own_history_decides_alike(spark, tmp_path):
+    cands, store = candidates(spark, ["100000000001"]), str(tmp_path / "history")
+    base = spark.createDataFrame([], HISTORY_DDL)
+    runs = []
+    for name in ("a", "b"):
+        out = run_campaign(spark, cands, PENDING_CREDITS, S, base, RunOutputs(str(tmp_path / name)), AcceptingTransport(), store)
+        runs.append(sorted(map(tuple, out.collect())))
+        base = hist.read_history(spark, store)
+    assert runs[0] == runs[1] and base.count() == 2
+
+
+def test_replayed_batch_gives_the_same_results(spark, tmp_path):
+    table, outputs = str(tmp_path / "messages"), ws.StreamOutputs(str(tmp_path / "out"))
+    _publish(spark, candidates(spark, ["100000000001", "100000000002"]), table, S.run_id)
+    batch = spark.read.schema(ws.MESSAGE_SCHEMA).parquet(table)
+    results = []
+    for _ in range(2):
+        ws.process_batch(spark, batch, 0, outputs, S, AcceptingTransport(), None)
+        results.append((sorted((r.transaction_id, r.status) for r in spark.read.parquet(outputs.outcomes).collect()),
+                        spark.read.text(outputs.payloads).count(), hist.read_history(spark, outputs.history).count()))
+    assert results[0] == results[1] and results[0][1:] == (4, 4)
+
+
+def test_unreadable_history_stops_the_job(spark, tmp_path):
+    broken = tmp_path / "history" / "campaign_id=PENDING_CREDITS" / "contact_day=2026-09-16"
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_text("not a parquet file")  # deliberately corrupted for the test
+    with pytest.raises(Exception):
+        run_campaign(spark, candidates(spark, ["100000000001"]), PENDING_CREDITS, S, None, RunOutputs(str(tmp_path / "a")),
+                     AcceptingTransport(), str(tmp_path / "history"))
+
+
+def test_without_a_gateway_nothing_counts_as_contacted(spark, tmp_path):
+    out = RunOutputs(str(tmp_path / "a"))
+    rows = run_campaign(spark, candidates(spark, ["100000000001"]), PENDING_CREDITS, S, None, out).collect()
+    assert {r.status for r in rows} == {"PENDING"} and spark.read.text(out.payloads).count() == 2
+    assert hist.read_history(spark, out.history).count() == 0
+
+
+def test_failed_send_can_be_delivered_again_and_holds_nothing(spark, tmp_path):
+    table, outputs = str(tmp_path / "messages"), ws.StreamOutputs(str(tmp_path / "out"))
+    cands = candidates(spark, ["100000000001"])
+    _publish(spark, cands, table, "run-a")
+    batch = spark.read.schema(ws.MESSAGE_SCHEMA).parquet(table)
+    ws.process_batch(spark, batch, 0, outputs, S, RecordingTransport({"-email": 503, "-sms": 503}), None)
+    ws.process_batch(spark, batch, 1, outputs, S, AcceptingTransport(), None)
+    assert {r.status for r in ws.stream_results(spark, outputs).collect()} == {"CONTACTED"}
+    ws.process_batch(spark, batch, 2, outputs, S, AcceptingTransport(), None)
+    assert spark.read.parquet(outputs.outcomes).count() == 4
+
+
+def test_manual_work_and_supplied_keys(spark, tmp_path):
+    cands = candidates(spark, ["100000000001", "100000000002"]).withColumns({
+        "manual_run": F.col("ban") == "100000000001", "idempotency_key": F.concat(F.lit("custom-"), F.col("acct_id"))})
+    out = run_campaign(spark, cands, PENDING_CREDITS, S, None, RunOutputs(str(tmp_path / "a")), AcceptingTransport()).collect()
+    assert {(r.transaction_id, r.status) for r in out} == {
+        ("custom-1-email", "PENDING"), ("custom-1-sms", "PENDING"), ("custom-2-email", "CONTACTED"), ("custom-2-sms", "CONTACTED")}
+
+
+def test_gather_on_a_day_without_candidates(spark, sf001, tmp_path):
+    from billreach.plans.message_jobs import gather
+
+    quiet = S.replace(extract_day=dt.date(2020, 1, 1))
+    assert gather(spark, sf001, [PENDING_CREDITS], str(tmp_path / "messages"), str(tmp_path / "runs"), quiet).count() == 0
+    run = spark.read.parquet(str(tmp_path / "runs")).first()
+    assert (run.input_count, run.status) == (0, "COMPLETED") and run.start_ts < run.end_ts
+
+
+def test_earliest_copy_wins_whatever_arrives_first(spark, tmp_path):
+    schema = "idempotency_key string, ban string, enqueued_ts timestamp"
+    for name, hour in (("first", 9), ("second", 8)):
+        row = [("k", name, dt.datetime(2026, 9, 16, hour))]
+        spark.createDataFrame(row, schema).coalesce(1).write.parquet(str(tmp_path / "in" / name))
+        out = ws.dedupe_message_stream(spark, str(tmp_path / "in" / "*"), schema, str(tmp_path / "ckpt"), str(tmp_path / "kept"))
+    assert [(r.ban, r.duplicates) for r in out.collect()] == [("second", 1)]
+
+
+def test_contact_takes_each_channel_from_where_it_is(spark):
+    from billreach.plans.audience import best_contact
+
+    rows = [("1", None, "a@example.com", None, "Ann", None), ("1", None, None, "5551230000", None, None)]
+    df = spark.createDataFrame(rows, "ban string, cg_profile_slid string, cg_email string, cg_phone_nbr string, cg_first_nm string, "
+                                     "cg_fn_ind boolean")
+    (got,) = best_contact(df, ["ban"]).collect()
+    assert (got.cg_email, got.cg_phone_nbr) == ("a@example.com", "5551230000")
