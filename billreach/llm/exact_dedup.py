@@ -47,15 +47,15 @@ def ambiguous_ids(chunked: DataFrame, bits: int) -> DataFrame:
 def told_apart(chunked: DataFrame, ambiguous: DataFrame, bits: int) -> DataFrame:
     """For documents holding an ambiguous identifier: which text each occurrence stands for.
 
-    Returns one row per document with ``which``, the (position, number) pairs
-    of those chunks, where number counts the texts of one identifier.
+    Returns one row per id and text with ``which``, the (position, number)
+    pairs of those chunks, where number counts the texts of one identifier.
     """
-    found = (chunked.select("id", F.posexplode("chunks").alias("at", "chunk"))
+    found = (chunked.select("id", F.sha2("text", 256).alias("whole"), F.posexplode("chunks").alias("at", "chunk"))
              .withColumn("chunk_id", short_id(F.col("chunk"), bits)).join(ambiguous, "chunk_id", "left_semi"))
     numbered = (found.select("chunk_id", "chunk").distinct()
                 .withColumn("number", F.row_number().over(Window.partitionBy("chunk_id").orderBy("chunk"))))
     return (found.join(numbered, ["chunk_id", "chunk"]).distinct()
-            .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "number"))).alias("which")))
+            .groupBy("id", "whole").agg(F.sort_array(F.collect_list(F.struct("at", "number"))).alias("which")))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", id_bits: int = 64) -> DataFrame:
@@ -76,7 +76,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         recipes = recipes.withColumn("which", F.lit(None).cast("array<struct<at:int,number:int>>"))
     else:
         which = told_apart(chunked, ambiguous, id_bits).withColumnRenamed("id", "which_id")
-        recipes = recipes.join(which, F.col("id").eqNullSafe(F.col("which_id")), "left").drop("which_id")
+        same_row = F.col("id").eqNullSafe(F.col("which_id")) & (F.col("text_sha256") == F.col("whole"))
+        recipes = recipes.join(which, same_row, "left").drop("which_id", "whole")
     recipes = written(recipes, "recipes")
     groups = written(recipes.groupBy("recipe", "which").agg(F.min("id").alias("keep_id"), F.count("*").alias("n"))
                      .where("n > 1").withColumnsRenamed({"recipe": "same", "which": "same_which"}), "copies")
