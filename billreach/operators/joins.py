@@ -38,10 +38,10 @@ def trade_in_semi_join(rows: DataFrame, catalog: DataFrame, key: str = "promo_ke
     return rows.join(catalog.select(F.col("cpc_promo_id").alias(key)), key, "left_semi")
 
 
-def expired_pairs(promo_history: DataFrame) -> DataFrame:
-    """Line and promotion pairs that ever had an undeleted expired status."""
+def expired_pairs(promo_history: DataFrame, *others: str) -> DataFrame:
+    """Line and promotion pairs that ever had an undeleted expired status, with any ``others`` of its columns."""
     h = promo_history.filter((F.upper(F.trim("promo_sts_cd")) == "E") & not_soft_deleted("del_ind"))
-    return h.select("srv_accs_id", promo_key("promo_id").alias("promo_key"))
+    return h.select("srv_accs_id", promo_key("promo_id").alias("promo_key"), *others)
 
 
 def expired_anti_join(rows: DataFrame, promo_history: DataFrame) -> DataFrame:

@@ -99,9 +99,9 @@ def render(work: DataFrame, campaign_id: str, settings: RunSettings, history: Da
     return sent.unionByName(held)
 
 
-def to_send(rendered: DataFrame) -> DataFrame:
-    """The payloads that go to the gateway; those of manual runs are only written."""
-    return rendered.filter(F.col("payload").isNotNull() & ~F.col("manual_run"))
+def to_send(rendered: DataFrame, channels: tuple[str, ...] = (EMAIL, SMS)) -> DataFrame:
+    """The payloads that go to the gateway, which serves ``channels``; those of manual runs are only written."""
+    return rendered.filter(F.col("payload").isNotNull() & ~F.col("manual_run") & F.col("channel_type").isin(*channels))
 
 
 def outcomes(rendered: DataFrame, handoff: DataFrame | None) -> DataFrame:
@@ -114,7 +114,7 @@ def outcomes(rendered: DataFrame, handoff: DataFrame | None) -> DataFrame:
         error_code("status_code", "error").alias("_error"))
     r = rendered.join(h, F.col("transaction_id") == F.col("_tid"), "left").drop("_tid")
     status = (F.when(F.col("suppressed"), F.lit(hist.SUPPRESSED))
-              .when(F.col("manual_run"), F.lit(PENDING))
+              .when(F.col("handoff_outcome").isNull(), F.lit(PENDING))
               .when(F.col("handoff_outcome") == HANDED_OFF, F.lit(hist.CONTACTED))
               .otherwise(F.lit(hist.FAILED)))
     reason = F.when(F.col("suppressed"), F.col("reason_code")).when(
@@ -149,6 +149,10 @@ class RunOutputs:
     def payloads(self) -> str:
         return f"{self.root}/payloads"
 
+    @property
+    def manual_payloads(self) -> str:
+        return f"{self.root}/manual-payloads"
+
     @property
     def outcomes(self) -> str:
         return f"{self.root}/outcomes"
@@ -160,21 +164,27 @@ class RunOutputs:
 
 def run_campaign(spark: SparkSession, candidates: DataFrame, campaign_id: str, settings: RunSettings,
                  history: DataFrame | None, outputs: RunOutputs, transport: Transport | None = None,
-                 history_store: str | None = None, handoff_partitions: int | None = None) -> DataFrame:
+                 history_store: str | None = None, handoff_partitions: int | None = None,
+                 channels: tuple[str, ...] = (EMAIL, SMS)) -> DataFrame:
     """Process one campaign run end to end and return its outcome rows (read back).
 
     The prepared work is written once, so the audience is computed once
     however many steps read it. ``history`` is the history suppression reads;
     new events go to ``history_store`` (default: the run's folder) unless an
     event id is already in either. Without a ``transport`` nothing is sent:
-    payloads are written and stay PENDING, and no contact is recorded.
+    payloads are written and stay PENDING, and no contact is recorded. So it is
+    for channels that the transport does not serve and for candidates marked
+    ``manual_run``, whose payload lines have an output of their own.
     """
     work = materialize(prepare_work(candidates, campaign_id, settings), outputs.work)
     rendered = materialize(render(work, campaign_id, settings, history), f"{outputs.root}/rendered")
-    handoff = transport and materialize(delivery_handoff(to_send(rendered), transport, handoff_partitions), outputs.handoff)
-    result = materialize(outcomes(rendered, handoff).select(*OUTCOME_COLUMNS, "ban", "handoff_outcome"),
+    handoff = transport and materialize(delivery_handoff(to_send(rendered, channels), transport, handoff_partitions), outputs.handoff)
+    result = materialize(outcomes(rendered, handoff).select(*OUTCOME_COLUMNS, "ban", "handoff_outcome", "manual_run"),
                          outputs.outcomes)
-    rendered.filter(F.col("payload").isNotNull()).select("payload").write.mode("overwrite").text(outputs.payloads)
+    lines = rendered.filter(F.col("payload").isNotNull())
+    lines.filter(~F.col("manual_run")).select("payload").write.mode("overwrite").text(outputs.payloads)
+    if "manual_run" in candidates.columns:
+        lines.filter("manual_run").select("payload").write.mode("overwrite").text(outputs.manual_payloads)
     store = history_store or outputs.history
     events = history_events(result, F.lit(settings.as_of_iso).cast("timestamp"))
     known = [df for df in (history, existing(lambda: hist.read_history(spark, store)) if history_store else None) if df is not None]

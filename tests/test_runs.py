@@ -227,3 +227,37 @@ def test_contact_takes_each_channel_from_where_it_is(spark):
                                      "cg_fn_ind boolean")
     (got,) = best_contact(df, ["ban"]).collect()
     assert (got.cg_email, got.cg_phone_nbr) == ("a@example.com", "5551230000")
+
+
+def test_channels_without_a_gateway_stay_pending(spark, tmp_path):
+    out = RunOutputs(str(tmp_path / "a"))
+    cands = candidates(spark, ["100000000001", "100000000002"]).withColumn("manual_run", F.col("ban").endswith("2"))
+    rows = run_campaign(spark, cands, PENDING_CREDITS, S, None, out, AcceptingTransport(), channels=("EMAIL",)).collect()
+    assert sorted((r.channel_type, r.status) for r in rows) == [
+        ("EMAIL", "CONTACTED"), ("EMAIL", "PENDING"), ("SMS", "PENDING"), ("SMS", "PENDING")]
+    assert spark.read.text(out.payloads).count() == spark.read.text(out.manual_payloads).count() == 2
+    assert hist.read_history(spark, out.history).count() == 1
+
+
+def test_run_processed_twice_stores_each_event_once(spark, sf001):
+    from billreach.plans.audit_jobs import history_events_replay
+    from billreach.plans.history_jobs import history_events
+
+    columns = ["ban_hash", "channel_type", "status", "reason_code"]
+    replayed = history_events_replay(spark, sf001).collect()
+    once = history_events(spark, sf001).select(columns).collect()
+    assert {r.stored_copies for r in replayed} == {1}
+    assert sorted(repr([r[c] for c in columns]) for r in replayed) == sorted(repr(list(r)) for r in once)
+
+
+def test_breach_names_the_latest_contact_of_another_run(spark):
+    from billreach.plans.audit_jobs import suppression_breaches
+
+    day = dt.datetime(2026, 6, 1, 8, tzinfo=dt.timezone.utc)
+    events = [("a", "r1:x", 0), ("b", "r2:x", 10), ("c", "r2:y", 10), ("d", "r2:z", 12), ("e", None, 42), ("f", "r3:x", 73)]
+    history = spark.createDataFrame(
+        [(e, "h", "PENDING_CREDITS", "EMAIL", "CONTACTED", t, day + dt.timedelta(days=n)) for e, t, n in [*events, events[1]]],
+        "event_id string, ban_hash string, campaign_id string, channel_type string, status string, transaction_id string, "
+        "contact_ts timestamp")
+    found = suppression_breaches(history, "PENDING_CREDITS", 30).collect()
+    assert sorted((r.event_id, r.previous_event_id) for r in found) == [("b", "a"), ("c", "a"), ("d", "a"), ("e", "d")]
