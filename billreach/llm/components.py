@@ -33,22 +33,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .union(nearest.select(F.col("node").alias("high"), F.col("root").alias("low"))).distinct())
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+def _unfinished(edges: DataFrame) -> bool:
+    """Whether any node still has two smaller neighbours, or smaller and larger ones."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                          F.struct(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.max("end.down").alias("down"))
+    return nodes.agg(F.coalesce(F.max((F.col("up") > 0) & (F.col("up") + F.col("down") > 1)), F.lit(False))).first()[0]
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label every node that has an edge with the smallest node it can reach.
 
-    Alternates the large-star and small-star steps until the edges no longer
-    change; a graph of n nodes needs about log(n) rounds. Returns ``node`` and
+    Alternates the large-star and small-star steps until every node is linked
+    with the smallest of its component and no other; a graph of n nodes needs
+    about log(n) rounds, one of pairs alone none. Returns ``node`` and
     ``component``. Edges may repeat, point either way or join a node to itself.
     """
     current = written(edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
                       .where("high > low").distinct(), "edges")
-    before, now = None, _state(current)
-    while now != before and now[0]:
+    while _unfinished(current):
         current = written(_small_star(written(_large_star(current), "large-star")), "small-star")
-        before, now = now, _state(current)
     return current.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
         current.select("low", "low").distinct())
