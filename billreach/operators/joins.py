@@ -45,8 +45,16 @@ def expired_pairs(promo_history: DataFrame, *others: str) -> DataFrame:
 
 
 def expired_anti_join(rows: DataFrame, promo_history: DataFrame) -> DataFrame:
-    """Drop rows whose line and promotion ever expired."""
-    return rows.join(expired_pairs(promo_history), ["srv_accs_id", "promo_key"], "left_anti")
+    """Drop rows whose line and promotion ever expired.
+
+    The history is first reduced to the rows' own keys. Spark can broadcast the
+    keys for that, or filter the history by them before a shuffle, neither of
+    which an anti-join allows.
+    """
+    keys = ["srv_accs_id", "promo_key"]
+    expired = expired_pairs(promo_history).join(rows.select(*[F.col(k).alias(f"_{k}") for k in keys]),
+                                                [F.col(k) == F.col(f"_{k}") for k in keys], "left_semi")
+    return rows.join(expired, keys, "left_anti")
 
 
 def pending_account_join(clean_pending: DataFrame, subscription: DataFrame, billing_account: DataFrame,
