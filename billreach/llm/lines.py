@@ -73,11 +73,13 @@ def _name(tokens: str) -> Column:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Lines with a Jaccard similarity of ``threshold`` or more to an earlier line.
+    """Lines with a Jaccard similarity of ``threshold`` or more to another line.
 
-    Lines are earlier by document id, then by number. Returns one row per line
-    to remove: ``id_col``, ``line`` (from 0), ``first_id`` and ``first_line``,
-    the first of all lines it is linked with, directly or through others.
+    Returns one row per such line: ``id_col``, ``line`` (from 0), ``first_id``
+    and ``first_line``, the first of all lines it is linked with, directly or
+    through others, ``n_links`` (other lines linked directly, equal ones
+    included) and ``kept`` (whether it is that first line). Lines are earlier
+    by document id, then by number. All other lines match nothing and stay.
     Words are lower-cased runs of letters and digits; a line of fewer than n
     words is one token. Lines without words, null texts and rows with a null id
     take no part; rows that share an id count as one document.
@@ -90,36 +92,42 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     heads = marked.where("size > 1").select("name", "size", "prefix").distinct().select("name", "size", F.posexplode("prefix").alias("at", "token"))
     one, two = (heads.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "size", "at")]) for side in "ab")
-    reach = 1 + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) - 1
+    reach = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
     pairs = written(one.join(two, "token").where("name_a < name_b")
                     .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
                     .where(reach >= threshold / (1 + threshold) * (F.col("size_a") + F.col("size_b")) - 1e-9)
                     .select("name_a", "name_b").distinct(), "line-pairs")
 
     needed = pairs.select("name_a").union(pairs.select("name_b")).distinct().toDF("name")
-    places = marked.join(needed, "name").groupBy("name").agg(F.min(F.struct("id", "line")).alias("place")).select("name", "place.*")
+    places = marked.join(needed, "name").groupBy("name").agg(
+        F.min(F.struct("id", "line")).alias("place"), F.count("*").alias("n")).select("name", "place.*", "n")
     sets = written(_worded(lines.join(written(places, "line-places"), ["id", "line"])).dropDuplicates(["name"])
-                   .select("name", _tokens(rarity, n).alias("tokens")), "line-sets")
+                   .select("name", "n", _tokens(rarity, n).alias("tokens")), "line-sets")
     checked = pairs
     for side in "ab":
-        checked = checked.join(sets.select(F.col("name").alias(f"name_{side}"), F.col("tokens").alias(f"tokens_{side}")), f"name_{side}")
+        checked = checked.join(sets.select(*[F.col(c).alias(f"{c}_{side}") for c in ("name", "n", "tokens")]), f"name_{side}")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    links = (checked.withColumn("common", common)
-             .where(F.col("common") >= threshold * (F.size("tokens_a") + F.size("tokens_b") - F.col("common"))))
-    classes = connected_components(links, "name_a", "name_b").withColumnRenamed("node", "name")
+    links = written(checked.withColumn("common", common)
+                    .where(F.col("common") >= threshold * (F.size("tokens_a") + F.size("tokens_b") - F.col("common")))
+                    .select("name_a", "name_b", "n_a", "n_b"), "line-links")
+    partners = (links.select(F.col("name_a").alias("name"), F.col("n_b").alias("partners")).union(links.select("name_b", "n_a"))
+                .groupBy("name").agg(F.sum("partners").alias("partners")))
+    classes = connected_components(links, "name_a", "name_b").withColumnRenamed("node", "name").join(partners, "name")
 
     sizes = marked.groupBy("name").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
     grouped = written(sizes.join(classes, "name", "left").where("n > 1 or component is not null")
-                      .select("name", "first", F.coalesce("component", "name").alias("component")), "line-groups")
+                      .select("name", "first", F.coalesce("component", "name").alias("component"),
+                              (F.col("n") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")), "line-groups")
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
-    verdicts = written(grouped.drop("first").join(firsts, "component").select("name", "first"), "line-verdicts")
-    return (marked.select("id", "line", "name").join(verdicts, "name").where(F.struct("id", "line") != F.col("first"))
-            .select(F.col("id").alias(id_col), "line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line")))
+    verdicts = written(grouped.drop("first").join(firsts, "component").select("name", "first", "n_links"), "line-verdicts")
+    return marked.select("id", "line", "name").join(verdicts, "name").select(
+        F.col("id").alias(id_col), "line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"),
+        "n_links", (F.struct("id", "line") == F.col("first")).alias("kept"))
 
 
-def without_lines(docs: DataFrame, removed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without the lines that ``repeated_lines`` lists."""
-    gone = removed.groupBy(F.col(id_col).alias("gone_id")).agg(F.collect_set("line").alias("gone"))
+def without_lines(docs: DataFrame, matched: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without the later ones of the lines that ``repeated_lines`` matched."""
+    gone = matched.where("not kept").groupBy(F.col(id_col).alias("gone_id")).agg(F.collect_set("line").alias("gone"))
     kept = F.filter(F.split(text_col, "\n"), lambda line, at: ~F.array_contains("gone", at))
     return (docs.join(gone, F.col(id_col) == F.col("gone_id"), "left")
             .withColumn(text_col, F.when(F.col("gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))

@@ -71,5 +71,5 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines to remove because an earlier one says nearly the same."""
+    """Lines that say nearly the same as others, and which of them to keep."""
     return repeated_lines(table(spark, tables_dir, "documents"))
