@@ -35,10 +35,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _unfinished(edges: DataFrame) -> bool:
     """Whether any node still has two smaller neighbours, or smaller and larger ones."""
-    ends = edges.select(F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
-                                          F.struct(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end"))
-    nodes = ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.max("end.down").alias("down"))
-    return nodes.agg(F.coalesce(F.max((F.col("up") > 0) & (F.col("up") + F.col("down") > 1)), F.lit(False))).first()[0]
+    if not edges.groupBy("high").count().where("count > 1").isEmpty():
+        return True
+    return not edges.join(edges.select(F.col("low").alias("high")), "high", "left_semi").isEmpty()
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
