@@ -30,9 +30,9 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _worded(lines: DataFrame) -> DataFrame:
-    """Lines with their ``words``, for those that have any."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    return lines.withColumn("words", words).drop("text").where(F.size("words") > 0)
+    """Lines with the hashes of their ``words`` in place of the text."""
+    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
+    return lines.withColumn("words", F.transform(words, lambda word: F.xxhash64(word))).drop("text")
 
 
 def _starts(n: int) -> Column:
@@ -85,9 +85,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     take no part; rows that share an id count as one document.
     """
     lines = _lines(docs, id_col, text_col)
-    rarity = _rarity(_worded(lines), n)
+    worded = _worded(lines.where(F.col("text").rlike(r"[\p{L}\p{N}]")))
+    rarity = _rarity(worded, n)
     prefix = F.size("tokens") - F.ceil(F.size("tokens") * threshold).cast("int") + 1
-    marked = written(_worded(lines).select("id", "line", _tokens(rarity, n).alias("tokens")).select(
+    marked = written(worded.select("id", "line", _tokens(rarity, n).alias("tokens")).select(
         "id", "line", _name("tokens").alias("name"), F.size("tokens").alias("size"), F.slice("tokens", 1, prefix).alias("prefix")), "lines")
 
     heads = marked.where("size > 1").select("name", "size", "prefix").distinct().select("name", "size", F.posexplode("prefix").alias("at", "token"))
