@@ -1,10 +1,11 @@
 """Scan texts for secrets, with a random forest that removes false findings.
 
-Long runs of credential characters are candidates. The forest looks at each
-one's length, its transitions between letters, digits and signs, how far words
-of the corpus cover it, the document's path and the words beside it. It is
-trained on labelled findings: long tokens of the corpus itself and made-up
-digests, ids and dates are false, made-up credentials are true.
+Candidates are long runs of credential characters, and whatever value follows
+a secret word and an equals sign or colon. The forest looks at each one's
+length, its transitions between letters, digits and signs, how far words of the
+corpus cover it, the document's path and the words beside it. It is trained on
+labelled findings: long tokens of the corpus itself and made-up digests, ids,
+dates, placeholders and code are false, made-up credentials are true.
 """
 
 from __future__ import annotations
@@ -26,9 +27,13 @@ from billreach.llm.forest import RandomForest
 
 #: A candidate is a run of at least 12 such characters with a digit in it.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*[0-9])[A-Za-z0-9+/_=.-]{12,}"
+#: A name with a secret word in it, up to the sign that gives it a value.
+NAMED = (r"(?i:passw|passphrase|pwd|secret|token|key|credential|auth|bearer|private|(?<![a-z])pass)[A-Za-z0-9_.-]{0,40}[\"'`\])]{0,3}"
+         r"[ \t]{0,20}(?::[ \t]{0,20}(?i:str|string|bytes)[ \t]{0,20}(?==))?(?:=>|:=|={1,3}|:)")
 REDACTED = "[SECRET]"
 #: Words beside a candidate that speak for a secret, and for a harmless value.
-SECRET_WORDS = ("token", "secret", "password", "passwd", "pwd", "key", "apikey", "credential", "auth", "bearer", "private")
+PASSWORD_WORDS = ("password", "passwd", "pwd", "pass", "passphrase", "secret")
+SECRET_WORDS = (*PASSWORD_WORDS, "token", "key", "apikey", "credential", "credentials", "auth", "bearer", "private")
 HARMLESS_WORDS = ("sha", "sha1", "sha256", "md5", "commit", "digest", "checksum", "hash", "uuid", "guid", "id", "version",
                   "revision", "etag", "build", "phone", "card", "date", "ip", "url", "path", "example")
 #: Parts of a path that mark examples and generated files.
@@ -37,23 +42,40 @@ HARMLESS_PATHS = re.compile(r"(?i)test|example|sample|fixture|mock|lock|vendor|d
 FIT_ROWS = 2_000
 
 _FOUND = re.compile(CANDIDATE)
+_NAMED = re.compile(NAMED)
+#: The value after a name: all between two quotes, or all up to a blank, the next name, a closing quote or a tag.
+#: The longest private keys have about 6,500 characters.
+_VALUE = re.compile(r"""[ \t]{0,20}(?:(["'`])(?P<quoted>(?:\\.|(?!\1)[^\\\n]){4,8192})\1|["'`]?(?P<plain>"""
+                    r"""(?:(?![&;,|]\w[\w.-]*[=:]|["'`](?:[\s,;:)\]}>]|$)|</?\w)\S){4,8192}(?<![.,;:)\]}>"'`])))""")
 _WORD = re.compile(r"[^\W\d_]+")
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _KIND = {**dict.fromkeys("abcdefghijklmnopqrstuvwxyz", 0), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", 1),
          **dict.fromkeys("0123456789", 2)}
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate in order; a run can lie inside a named value."""
+    spans = {m.span() for m in _FOUND.finditer(text)}
+    for name in _NAMED.finditer(text):
+        value = _VALUE.match(text, name.end())
+        if value:
+            spans.add(value.span("quoted" if value["quoted"] else "plain"))
+    return sorted(spans, key=lambda s: (s[0], -s[1]))
+
+
 def describe(value: str, before: str, after: str, path: str, words: frozenset[str]) -> list[float]:
     """The forest's features of one candidate between its neighbouring text."""
     kinds = [_KIND.get(c, 3) for c in value]
     n = len(value)
     counts = Counter(value)
-    near = [w.lower() for w in _WORD.findall(before[-24:])][-3:]
+    near = [w.lower() for w in _WORD.findall(_HUMP.sub(" ", before[-32:]))][-3:]
     covered = sum(len(w) for w in _WORD.findall(value) if len(w) > 2 and w.lower() in words)
     return [n, sum(a != b for a, b in zip(kinds, kinds[1:])) / n, kinds.count(2) / n, kinds.count(1) / n, kinds.count(3) / n,
             -sum(c / n * math.log2(c / n) for c in counts.values()), covered / n,
             sum(w in SECRET_WORDS for w in near), sum(w in HARMLESS_WORDS for w in near),
             float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(after[:1] in ("'", '"')),
-            float(bool(HARMLESS_PATHS.search(path)))]
+            float(bool(HARMLESS_PATHS.search(path))), sum(w in PASSWORD_WORDS for w in near),
+            sum(c in "(){}[]<>$*" for c in value) / n, value.count(" ") / n, len(counts) / n]
 
 
 def _made_up(draw: random.Random, true: bool) -> tuple[str, str]:
@@ -72,7 +94,31 @@ def _made_up(draw: random.Random, true: bool) -> tuple[str, str]:
     return value, draw.choice(HARMLESS_WORDS)
 
 
-def labelled_findings(texts: list[str], size: int = 4000, seed: int = 11) -> list[tuple[str, str, str, str, bool]]:
+def _made_up_password(draw: random.Random, words: list[str]) -> str:
+    """A made-up password as people choose them, or a key without digits."""
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    some = [draw.choice(words) if draw.random() < 0.5 else "".join(draw.choices(letters[:26], k=draw.randint(3, 8))) for _ in range(5)]
+    sign = lambda: draw.choice("!#$%&*@?^+~")
+    return draw.choice((
+        *(some[n][:9] + str(draw.randint(0, 10 ** draw.randint(1, 4))) + draw.choice(("", some[3][:4])) for n in (0, 1)),
+        some[0].capitalize()[:9] + sign() + some[1].capitalize()[:8] + sign() + str(draw.randint(0, 999)) + draw.choice(("", some[2][:5])),
+        draw.choice("-_. -").join(some[:draw.randint(3, 5)]),
+        "".join(draw.choices(letters, k=draw.randint(10, 40))),
+        "".join(draw.choices(letters + "0123456789!#$%&*@?^+~", k=draw.randint(8, 24)))))
+
+
+def _not_a_value(draw: random.Random, words: list[str], name: str) -> str:
+    """What else stands after a secret word: a plain word, a placeholder, a sentence or code."""
+    word = draw.choice(words)
+    return draw.choice((
+        word, word, word.capitalize(), *(" ".join([word.capitalize(), *draw.choices(words, k=n), name, *draw.choices(words, k=n)][:draw.randint(3, 12)]) for n in (1, 2, 5)),
+        draw.choice(("None", "null", "true", "false", "string", "required", "undefined", "optional")),
+        draw.choice(("${%s}", "$%s", "<%s>", "{{ %s }}", "<your-%s>", "YOUR_%s", "os.environ[\"%s\"]", "process.env.%s")) % name.upper(),
+        draw.choice(("get_%s()", "self.%s", "config.%s", "load_%s(path)", "args.%s", "request.%s")) % name,
+        draw.choice("x*.") * draw.randint(4, 16), str(draw.randint(1000, 99999))))
+
+
+def labelled_findings(texts: list[str], size: int = 6000, seed: int = 11) -> list[tuple[str, str, str, str, bool]]:
     """Findings (value, before, after, path, is a secret) for training.
 
     Values are made up; the text around them, and the false findings among
@@ -80,6 +126,7 @@ def labelled_findings(texts: list[str], size: int = 4000, seed: int = 11) -> lis
     """
     draw = random.Random(seed)
     words = [w for t in texts for w in t.split()[:200]] or ["word"]
+    plain = [w for w in words if len(w) > 3 and w.isalpha()] or ["word"]
     findings = []
     for i in range(size):
         before, after = (" ".join(draw.choices(words, k=3)) for _ in range(2))
@@ -89,9 +136,13 @@ def labelled_findings(texts: list[str], size: int = 4000, seed: int = 11) -> lis
         style = draw.random()
         if not true and style < 0.3:
             value = "-".join(draw.choices(words, k=3))[:40] + str(draw.randint(0, 99))
-        if true or style < 0.6:
+        named = i % 4 > 1
+        if named:
+            name = draw.choice(PASSWORD_WORDS if true else SECRET_WORDS)
+            value = _made_up_password(draw, plain) if true else _not_a_value(draw, plain, name)
+        if true or named or style < 0.6:
             name = draw.choice((name, name.upper(), name.capitalize()))
-            before += f" {name}" + draw.choice((' = "', "='", ": ", "=", ': "', " "))
+            before += f" {name}" + draw.choice((' = "', "='", ": ", "=", ': "', '": "' if named else " "))
             after = ('"' if before[-1] == '"' else "'" if before[-1] == "'" else "") + " " + after
         else:
             before, after = before + " ", " " + after
@@ -114,11 +165,21 @@ class SecretModel:
         """Per text the candidates as (start, length, probability of a secret)."""
         found, rows = [], []
         for text, path in zip(texts, paths):
-            spans = [m.span() for m in _FOUND.finditer(text or "")]
+            spans = candidates(text or "")
             found.append(spans)
             rows += [describe(text[a:b], text[max(0, a - 40):a], text[b:b + 2], path or "", self.words) for a, b in spans]
         chances = iter(self.forest.predict(np.array(rows)) if rows else ())
-        return [[(a, b - a, float(next(chances))) for a, b in spans] for spans in found]
+        return [self._outermost([(a, b - a, float(next(chances))) for a, b in spans]) for spans in found]
+
+    def _outermost(self, found: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+        """Leave out what lies inside a secret that began before it."""
+        kept, end = [], 0
+        for start, length, chance in found:
+            if start + length > end:
+                kept.append((max(start, end), start + length - max(start, end), chance))
+                if chance >= self.threshold:
+                    end = start + length
+        return kept
 
 
 def train(docs: DataFrame, text_col: str = "text", fit_rows: int = FIT_ROWS) -> SecretModel:
@@ -152,7 +213,7 @@ def _redact(model: SecretModel):
 
 
 def _may_hold(text: Column) -> Column:
-    return F.coalesce(text.rlike(CANDIDATE), F.lit(False))
+    return F.coalesce(text.rlike(f"{CANDIDATE}|{NAMED}"), F.lit(False))
 
 
 def _path(docs: DataFrame, path_col: str | None) -> Column:
