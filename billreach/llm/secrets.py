@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 
 from billreach.llm.forest import RandomForest
 
-#: A candidate is a run of at least 12 such characters with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*[0-9])[A-Za-z0-9+/_=.-]{12,}"
+#: How keys of well-known issuers begin.
+ISSUED = r"(?:AKIA|ASIA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|[rs]k_live_|xox[abeprs]-)"
+#: A candidate is a run of at least 12 such characters with a digit or an issuer's beginning. A name and its '=' stay outside.
+CANDIDATE = (rf"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9]|{ISSUED})[A-Za-z0-9+/_.-]{{12,}}(?<!\.)"
+             r"(?:={1,2}(?![A-Za-z0-9+/_.=-]))?")
 #: A name with a secret word in it, up to the sign that gives it a value.
 NAMED = (r"(?i:passw|passphrase|pwd|secret|token|key|credential|auth|bearer|private|(?<![a-z])pass)[A-Za-z0-9_.-]{0,40}[\"'`\])]{0,3}"
          r"[ \t]{0,20}(?::[ \t]{0,20}(?i:str|string|bytes)[ \t]{0,20}(?==))?(?:=>|:=|={1,3}|:)")
@@ -43,11 +46,13 @@ FIT_ROWS = 2_000
 
 _FOUND = re.compile(CANDIDATE)
 _NAMED = re.compile(NAMED)
+_ISSUED = re.compile(ISSUED)
 #: The value after a name: all between two quotes, or all up to a blank, the next name, a closing quote or a tag.
 #: The longest private keys have about 6,500 characters.
 _VALUE = re.compile(r"""[ \t]{0,20}(?:(["'`])(?P<quoted>(?:\\.|(?!\1)[^\\\n]){4,8192})\1|["'`]?(?P<plain>"""
                     r"""(?:(?![&;,|]\w[\w.-]*[=:]|["'`](?:[\s,;:)\]}>]|$)|</?\w)\S){4,8192}(?<![.,;:)\]}>"'`])))""")
 _WORD = re.compile(r"[^\W\d_]+")
+_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 _HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _KIND = {**dict.fromkeys("abcdefghijklmnopqrstuvwxyz", 0), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", 1),
          **dict.fromkeys("0123456789", 2)}
@@ -75,17 +80,24 @@ def describe(value: str, before: str, after: str, path: str, words: frozenset[st
             sum(w in SECRET_WORDS for w in near), sum(w in HARMLESS_WORDS for w in near),
             float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(after[:1] in ("'", '"')),
             float(bool(HARMLESS_PATHS.search(path))), sum(w in PASSWORD_WORDS for w in near),
-            sum(c in "(){}[]<>$*" for c in value) / n, value.count(" ") / n, len(counts) / n]
+            sum(c in "(){}[]<>$*" for c in value) / n, value.count(" ") / n, len(counts) / n,
+            float(bool(_ISSUED.match(value))), float(after[:1] in ("=", ":"))]
+
+
+def _made_up_key(draw: random.Random) -> str:
+    """A made-up key that gives itself away without a name: an issuer's beginning, or letters of both cases and digits."""
+    start, alphabet, size = draw.choice((("AKIA", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 16), ("ghp_", _ALPHABET, 36), ("glpat-", _ALPHABET, 20),
+                                         ("sk_live_", _ALPHABET, 24), ("xoxb-", _ALPHABET + "-", 40), ("AIza", _ALPHABET + "_-", 35),
+                                         ("eyJ", _ALPHABET + "_-.", 120), ("", _ALPHABET, draw.randint(24, 48)), ("", _ALPHABET + "+/", 40)))
+    return start + "".join(draw.choices(alphabet, k=size))
 
 
 def _made_up(draw: random.Random, true: bool) -> tuple[str, str]:
     """A made-up value in a common format, and the word that names it."""
     raw = draw.randbytes(draw.choice((15, 20, 24, 32)))
     if true:
-        alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
         value = draw.choice((raw.hex(), raw.hex().upper(), base64.b64encode(raw).decode(), base64.urlsafe_b64encode(raw).decode(),
-                             "".join(draw.choices(alphabet, k=draw.randint(16, 48))),
-                             draw.choice(("ghp_", "sk_live_", "xoxb-", "AKIA")) + "".join(draw.choices(alphabet, k=24))))
+                             "".join(draw.choices(_ALPHABET, k=draw.randint(16, 48))), _made_up_key(draw)))
         return value, draw.choice(SECRET_WORDS)
     digits = "".join(draw.choices("0123456789", k=16))
     value = draw.choice((hashlib.sha1(raw).hexdigest(), hashlib.sha256(raw).hexdigest(), hashlib.md5(raw).hexdigest(),
@@ -107,18 +119,26 @@ def _made_up_password(draw: random.Random, words: list[str]) -> str:
         "".join(draw.choices(letters + "0123456789!#$%&*@?^+~", k=draw.randint(8, 24)))))
 
 
+def _harmless_run(draw: random.Random, words: list[str]) -> str:
+    """A long run of corpus words with a number: a slug, an identifier or an address."""
+    some, number = draw.choices(words, k=3), str(draw.randint(0, 2030))
+    return draw.choice(("-".join(some) + number, "_".join(some) + number, "".join(w.capitalize() for w in some) + number,
+                        f"//{some[0]}.com/{number}/{some[1]}-{some[2]}", f"{some[0]}/{some[1]}{number}.{some[2][:3]}"))
+
+
 def _not_a_value(draw: random.Random, words: list[str], name: str) -> str:
     """What else stands after a secret word: a plain word, a placeholder, a sentence or code."""
     word = draw.choice(words)
     return draw.choice((
         word, word, word.capitalize(), *(" ".join([word.capitalize(), *draw.choices(words, k=n), name, *draw.choices(words, k=n)][:draw.randint(3, 12)]) for n in (1, 2, 5)),
         draw.choice(("None", "null", "true", "false", "string", "required", "undefined", "optional")),
-        draw.choice(("${%s}", "$%s", "<%s>", "{{ %s }}", "<your-%s>", "YOUR_%s", "os.environ[\"%s\"]", "process.env.%s")) % name.upper(),
+        draw.choice(("${%s}", "$%s", "<%s>", "{{ %s }}", "<your-%s>", "YOUR_%s")) % name.upper(),
+        draw.choice(("os.environ[\"%s", "os.getenv(\"%s", "process.env.%s", "settings[\"%s")) % name.upper(),
         draw.choice(("get_%s()", "self.%s", "config.%s", "load_%s(path)", "args.%s", "request.%s")) % name,
         draw.choice("x*.") * draw.randint(4, 16), str(draw.randint(1000, 99999))))
 
 
-def labelled_findings(texts: list[str], size: int = 6000, seed: int = 11) -> list[tuple[str, str, str, str, bool]]:
+def labelled_findings(texts: list[str], size: int = 8000, seed: int = 11) -> list[tuple[str, str, str, str, bool]]:
     """Findings (value, before, after, path, is a secret) for training.
 
     Values are made up; the text around them, and the false findings among
@@ -131,21 +151,23 @@ def labelled_findings(texts: list[str], size: int = 6000, seed: int = 11) -> lis
     for i in range(size):
         before, after = (" ".join(draw.choices(words, k=3)) for _ in range(2))
         path = draw.choice(("src/app.py", "config/prod.yml", "notes.txt", "", "tests/test_app.py", "docs/guide.md"))
-        true = i % 2 == 0
+        true, kind, style = i % 2 == 0, i // 2 % 4, draw.random()
         value, name = _made_up(draw, true)
-        style = draw.random()
-        if not true and style < 0.3:
-            value = "-".join(draw.choices(words, k=3))[:40] + str(draw.randint(0, 99))
-        named = i % 4 > 1
-        if named:
-            name = draw.choice(PASSWORD_WORDS if true else SECRET_WORDS)
-            value = _made_up_password(draw, plain) if true else _not_a_value(draw, plain, name)
-        if true or named or style < 0.6:
-            name = draw.choice((name, name.upper(), name.capitalize()))
-            before += f" {name}" + draw.choice((' = "', "='", ": ", "=", ': "', '": "' if named else " "))
-            after = ('"' if before[-1] == '"' else "'" if before[-1] == "'" else "") + " " + after
+        if kind == 0:  # in running text, without a name
+            value = _made_up_key(draw) if true else value if style < 0.5 else _harmless_run(draw, plain)
+            before, after = before + draw.choice((" ", " ", ' "', " (")), draw.choice((" ", " ", ", ", ". ")) + after
+        elif kind == 1 and not true and style < 0.4:  # a name that has a value itself
+            value = "_".join(w.upper() for w in draw.choices([*SECRET_WORDS, *plain[:50]], k=3)) + f"_{draw.randint(0, 99)}"
+            before, after = before + " ", "=" + after
         else:
-            before, after = before + " ", " " + after
+            if kind > 1:
+                name = draw.choice(PASSWORD_WORDS if true else SECRET_WORDS)
+                value = _made_up_password(draw, plain) if true else _not_a_value(draw, plain, name)
+            name = draw.choice(("", "", "my_", "db-", "x_api_")) + name + draw.choice(("", "", "", "_1"))
+            name = draw.choice((name, name.upper(), name.capitalize()))
+            before += draw.choice((" ", " ", "\n", " export ", "/items?", "&")) + name + draw.choice(
+                (' = "', "='", ": ", "=", "=", ': "', '": "' if kind > 1 else " "))
+            after = ('"' if before[-1] == '"' else "'" if before[-1] == "'" else "") + draw.choice((" ", "\n", "&page=2 ")) + after
         findings.append((value, before, after, path, true))
     return findings
 
