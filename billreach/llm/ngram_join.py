@@ -128,8 +128,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns one row per input row: ``id_col``, ``class_id`` (the smallest id
     reachable through links), ``n_links`` (other rows linked directly, copies
     included) and ``kept`` (whether it is the one that stands for its class).
-    Words are lower-cased runs of letters and digits. A text of fewer than n
-    words is one n-gram. A text without words, or null, links with nothing.
+    Words are lower-cased runs of letters and digits, or single letters in
+    scripts without blanks between words. A text of fewer than n words is one n-gram. A text without words, or null, links with nothing.
     Rows that share an id share its class; of rows with a null id, each class
     takes the smallest id that is not null. Extra columns are ignored.
     """
