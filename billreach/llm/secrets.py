@@ -17,6 +17,7 @@ import random
 import re
 import uuid
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billreach.llm.forest import RandomForest
+from billreach.llm.span_hash import span_hashes, word_spans
 
 #: How keys of well-known issuers begin.
 ISSUED = r"(?:AKIA|ASIA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|[rs]k_live_|xox[abeprs]-)"
@@ -41,8 +43,11 @@ HARMLESS_WORDS = ("sha", "sha1", "sha256", "md5", "commit", "digest", "checksum"
                   "revision", "etag", "build", "phone", "card", "date", "ip", "url", "path", "example")
 #: Parts of a path that mark examples and generated files.
 HARMLESS_PATHS = re.compile(r"(?i)test|example|sample|fixture|mock|lock|vendor|docs?/")
-#: Documents whose words and long tokens the training set draws on, at most.
+#: Documents that lend the training set the text around made-up values, at most.
 FIT_ROWS = 2_000
+#: Hashed counters for the words of the corpus, and the share of them that may count as known.
+BUCKETS = 1 << 21
+KNOWN = 0.1
 
 _FOUND = re.compile(CANDIDATE)
 _NAMED = re.compile(NAMED)
@@ -68,15 +73,55 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return sorted(spans, key=lambda s: (s[0], -s[1]))
 
 
-def describe(value: str, before: str, after: str, path: str, words: frozenset[str]) -> list[float]:
+def _words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The counter and the length of each word of a text."""
+    data, starts, ends = word_spans(text)
+    return (span_hashes(data, starts, ends) % np.uint64(BUCKETS)).astype(np.int64), ends - starts
+
+
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Word counts of a partition."""
+    counts, waiting, size = np.zeros(BUCKETS, np.int64), [], 0
+    for batch in batches:
+        for text in batch.text:
+            waiting.append(_words(text)[0])
+            size += len(waiting[-1])
+            if size >= BUCKETS:
+                counts += np.bincount(np.concatenate(waiting), minlength=BUCKETS)
+                waiting, size = [], 0
+    if size:
+        counts += np.bincount(np.concatenate(waiting), minlength=BUCKETS)
+    held = np.flatnonzero(counts)
+    yield pd.DataFrame({"bucket": held.astype(np.int32), "n": counts[held]})
+
+
+def known_words(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """Per counter whether its words are common, over all whole texts.
+
+    While few counters are in use, every word of the corpus is known. Later
+    the fullest ones are, so chance hits stay rare however large the corpus is.
+    """
+    found = (docs.select(F.col(text_col).alias("text")).mapInPandas(_counted, "bucket int, n long")
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return counts > np.quantile(counts, 1 - KNOWN)
+
+
+def covered(value: str, known: np.ndarray) -> int:
+    """How many characters of a value belong to known words of three letters or more."""
+    buckets, lengths = _words(" ".join(w for w in _WORD.findall(value) if len(w) > 2))
+    return int(lengths[known[buckets]].sum())
+
+
+def describe(value: str, before: str, after: str, path: str, known: np.ndarray) -> list[float]:
     """The forest's features of one candidate between its neighbouring text."""
     kinds = [_KIND.get(c, 3) for c in value]
     n = len(value)
     counts = Counter(value)
     near = [w.lower() for w in _WORD.findall(_HUMP.sub(" ", before[-32:]))][-3:]
-    covered = sum(len(w) for w in _WORD.findall(value) if len(w) > 2 and w.lower() in words)
     return [n, sum(a != b for a, b in zip(kinds, kinds[1:])) / n, kinds.count(2) / n, kinds.count(1) / n, kinds.count(3) / n,
-            -sum(c / n * math.log2(c / n) for c in counts.values()), covered / n,
+            -sum(c / n * math.log2(c / n) for c in counts.values()), covered(value, known) / n,
             sum(w in SECRET_WORDS for w in near), sum(w in HARMLESS_WORDS for w in near),
             float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(after[:1] in ("'", '"')),
             float(bool(HARMLESS_PATHS.search(path))), sum(w in PASSWORD_WORDS for w in near),
@@ -173,14 +218,12 @@ def labelled_findings(texts: list[str], size: int = 8000, seed: int = 11) -> lis
 
 
 class SecretModel:
-    """The trained forest and the corpus words it looks candidates up in."""
+    """The trained forest and the known words of the corpus it looks candidates up in."""
 
-    def __init__(self, texts: list[str], threshold: float = 0.5):
-        counts = Counter(w.lower() for t in texts for w in _WORD.findall(t))
-        self.words = frozenset(w for w, _ in counts.most_common(20_000))
-        self.threshold = threshold
+    def __init__(self, texts: list[str], known: np.ndarray, threshold: float = 0.5):
+        self.known, self.threshold = known, threshold
         findings = labelled_findings(texts)
-        self.forest = RandomForest().fit(np.array([describe(*f[:4], self.words) for f in findings]),
+        self.forest = RandomForest().fit(np.array([describe(*f[:4], self.known) for f in findings]),
                                          np.array([f[4] for f in findings]))
 
     def scan(self, texts: pd.Series, paths: pd.Series) -> list[list[tuple[int, int, float]]]:
@@ -189,7 +232,7 @@ class SecretModel:
         for text, path in zip(texts, paths):
             spans = candidates(text or "")
             found.append(spans)
-            rows += [describe(text[a:b], text[max(0, a - 40):a], text[b:b + 2], path or "", self.words) for a, b in spans]
+            rows += [describe(text[a:b], text[max(0, a - 40):a], text[b:b + 2], path or "", self.known) for a, b in spans]
         chances = iter(self.forest.predict(np.array(rows)) if rows else ())
         return [self._outermost([(a, b - a, float(next(chances))) for a, b in spans]) for spans in found]
 
@@ -205,10 +248,10 @@ class SecretModel:
 
 
 def train(docs: DataFrame, text_col: str = "text", fit_rows: int = FIT_ROWS) -> SecretModel:
-    """Train on the beginnings of at most ``fit_rows`` documents, drawn over the whole table."""
+    """Count the words of all documents, and train between words from the beginnings of at most ``fit_rows`` of them."""
     texts = docs.select(F.substring(F.col(text_col), 1, 4000).alias("text")).where("text is not null")
     share = min(1.0, 1.2 * fit_rows / max(docs.count(), 1))
-    return SecretModel([r.text for r in texts.sample(share, seed=3).limit(fit_rows).collect()])
+    return SecretModel([r.text for r in texts.sample(share, seed=3).limit(fit_rows).collect()], known_words(docs, text_col))
 
 
 def _findings(model: SecretModel):
