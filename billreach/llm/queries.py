@@ -19,8 +19,13 @@ from billreach.llm.pieces import round_trip
 from billreach.llm.quality import importance_sample
 from billreach.llm.secrets import secret_findings
 from billreach.llm.tables import table
+from billreach.llm.target_sampling import target_sample
+from billreach.llm.url_filter import judged_addresses
 from billreach.llm.vector_join import similar_vectors
 
+#: Verdicts for addresses whose host and path begin like this.
+ADDRESS_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 #: DuckDB SQL for the same result as ``exact_documents``.
 EXACT_DOCUMENTS_SQL = (Path(__file__).parent / "sql" / "exact_documents.sql").read_text()
 
@@ -73,3 +78,14 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that say nearly the same as others, and which of them to keep."""
     return repeated_lines(table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn in favour of those that resemble the benchmark texts."""
+    return target_sample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to take, judged by their addresses alone."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url")
+    return judged_addresses(pages, ADDRESS_RULES).drop("url")
