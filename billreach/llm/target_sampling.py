@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -27,33 +26,36 @@ BUCKETS = 10_000
 LONGEST = 3
 #: This byte never occurs in UTF-8.
 SEPARATOR = b"\xff"
-WORD = re.compile(rb"[0-9a-z\x80-\xfe]+")
+WORD, GAP = re.compile(rb"[0-9a-z\x80-\xfe]+"), re.compile(rb"[^0-9a-z\x80-\xfe]")
+IN_WORD = np.array([WORD.match(bytes([byte])) is not None for byte in range(256)])
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-#: Words handled at a time, which bounds the memory of batches of long texts.
-BLOCK = 200_000
+#: Bytes handled at a time, which bounds the memory of batches of long texts.
+BLOCK = 1 << 20
 
 
-def features(texts: Sequence[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Features of a batch, a block of words at a time: each one's text (by place in the batch), length in words and bucket."""
+def features(texts: Sequence[bytes | None]) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Features of a batch, a block of text at a time: their texts (by place in the batch), length in words and buckets."""
     texts = [text or b"" for text in texts]
     begins = np.cumsum([0] + [len(text) + 1 for text in texts])
-    found = WORD.finditer(SEPARATOR.join(texts).translate(LOWER))
-    words, starts = [], []
-    while block := list(islice(found, BLOCK)):
+    joined = SEPARATOR.join(texts).translate(LOWER)
+    at, words, owners = 0, [], np.zeros(0, np.int64)
+    while at < len(joined):
+        gap = GAP.search(joined, at + BLOCK)
+        end = gap.start() if gap else len(joined)
+        inside = IN_WORD[np.frombuffer(joined, np.uint8, end - at, at)]
+        starts = at + np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
         seen = len(words)
-        words += [match.group() for match in block]
-        starts += [match.start() for match in block]
-        owners = np.searchsorted(begins, starts, side="right") - 1
+        words += WORD.findall(joined, at, end)
+        owners = np.r_[owners, np.searchsorted(begins, starts, side="right") - 1]
         spaced = [b" " + word for word in words]
-        sums = [crc32(word) for word in words]
+        sums = list(map(crc32, words))
         for size in range(1, LONGEST + 1):
             if size > 1:
                 sums = list(map(crc32, spaced[size - 1:], sums))
-            last = np.arange(size - 1, len(words))
-            new = (last >= seen) & (owners[last] == owners[last - size + 1])
-            buckets = np.fromiter(sums, np.int64, len(last))[new] % BUCKETS
-            yield owners[last[new]], np.full(len(buckets), size), buckets
-        words, starts = words[1 - LONGEST:], starts[1 - LONGEST:]
+            first = max(seen, size - 1)
+            whole = owners[first:] == owners[first - size + 1:len(owners) - size + 1]
+            yield owners[first:][whole], size, np.fromiter(sums, np.int64, len(sums))[first - size + 1:][whole] % BUCKETS
+        at, words, owners = end, words[1 - LONGEST:], owners[1 - LONGEST:]
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,9 +87,10 @@ def _measured(gains: np.ndarray):
     @F.pandas_udf("n_words long, n_features long, weight long")
     def measure(texts: pd.Series) -> pd.DataFrame:
         totals = np.zeros((3, len(texts)))
-        for owners, sizes, buckets in features(texts):
-            totals[0] += np.bincount(owners[sizes == 1], minlength=len(texts))
-            totals[1] += np.bincount(owners, minlength=len(texts))
+        for owners, size, buckets in features(texts):
+            found = np.bincount(owners, minlength=len(texts))
+            totals[0] += found * (size == 1)
+            totals[1] += found
             totals[2] += np.bincount(owners, gains[buckets], len(texts))
         return pd.DataFrame(totals.T.astype(np.int64), columns=["n_words", "n_features", "weight"])
 

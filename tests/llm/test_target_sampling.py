@@ -40,7 +40,7 @@ def expected(rows: list[tuple], percent: int, min_words: int) -> Counter:
     return Counter(ranks + [(*row[:4], None) for row in found if not row[4]])
 
 
-@pytest.mark.parametrize("block", [200_000, 7])
+@pytest.mark.parametrize("block", [1 << 20, 7])
 def test_target_sample(spark, docs, rows, monkeypatch, block):
     """Also with blocks so small that most features cross their borders."""
     for text in TARGETS:
