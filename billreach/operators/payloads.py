@@ -21,8 +21,8 @@ SMS = "SMS"
 
 PENDING_ATTRIBUTES = ["customerFirstName", "customerPlatform", "onlineRegistered", "banLast4", "credits"]
 PROMO_ATTRIBUTES = ["customerFirstName", "customerPlatform", "onlineRegistered", "banLast4", "currBillDate",
-                    "nextBillDate", "currentBillTotal", "estimatedNextBillTotal", "totalExpiringAmount",
-                    "totalExpiringPromos", "promoList"]
+                    "nextBillDate", "currentBillTotal", "estimatedNextBillTotal", "totalExpiringPromos",
+                    "totalExpiringAmount", "promoList"]
 
 
 def idempotency_key(run_id: Column | str, campaign_id: str, ban: Column, account_id: Column) -> Column:
@@ -119,8 +119,8 @@ def promo_attributes(settings: RunSettings) -> Column:
         "nextBillDate": _attrib("nextBillDate", F.col("next_bill_date")),
         "currentBillTotal": _attrib("currentBillTotal", balance),
         "estimatedNextBillTotal": _attrib("estimatedNextBillTotal", F.col("estimated_next_bill").cast("double")),
-        "totalExpiringAmount": _attrib("totalExpiringAmount", F.col("total_expiring_amount").cast("double")),
         "totalExpiringPromos": _attrib("totalExpiringPromos", F.col("total_expiring_promos")),
+        "totalExpiringAmount": _attrib("totalExpiringAmount", F.col("total_expiring_amount").cast("double")),
         "promoList": _attrib("promoList", promo_list(), is_list=True),
     }
     return F.array(*[values[n] for n in PROMO_ATTRIBUTES])

@@ -122,6 +122,7 @@ def best_contact(df: DataFrame, keys: list[str], first=()) -> DataFrame:
     The row with the most channels is kept (then the greatest login, email,
     phone and first name). A channel that it lacks comes from the other rows.
     ``first`` puts other preferences (greater wins) ahead of that rule.
+    ``row_channels`` is the number of channels that the kept row had itself.
     """
     order = [*first, _has_email().cast("int") + _has_phone().cast("int"), F.col("cg_profile_slid"), F.col("cg_email"),
              F.col("cg_phone_nbr"), F.col("cg_first_nm")]
@@ -132,6 +133,7 @@ def best_contact(df: DataFrame, keys: list[str], first=()) -> DataFrame:
     return out.withColumns({
         **{c: F.when(from_login, F.col(f"_login.{c}")).otherwise(F.col(c)) for c in ("cg_profile_slid", "cg_email")},
         "cg_phone_nbr": F.when(_has_phone(), F.col("cg_phone_nbr")).otherwise(F.coalesce("_phone", "cg_phone_nbr")),
+        "row_channels": _has_email().cast("int") + _has_phone().cast("int"),
     }).drop("_login", "_phone")
 
 
@@ -140,13 +142,14 @@ def promotion_expiry_candidates(src: Sources, settings: RunSettings) -> DataFram
 
     Where a padded contact BAN makes the audience repeat an account, its
     contact groups become one on the contacts side, before the join, so the large payload rows are not shuffled again.
+    ``row_channels`` is the largest number of channels that one of the groups has.
     """
     payload = rollups.promo_account_rollup(promo_detail(src, settings))
     contacts = rollups.contact_consolidate(filters.wireless_contacts(src.customer_contact))
     contacts = contacts.withColumn("_cg_key", F.trim("ban")).drop("ban")
     best = best_contact(contacts, ["_cg_key"])
     out = payload.join(best, F.trim("ban") == F.col("_cg_key"), "left")
-    return out.select(*PROMO_COLUMNS)
+    return out.select(*PROMO_COLUMNS, F.coalesce("row_channels", F.lit(0)).alias("row_channels"))
 
 
 def one_row_per_ban(candidates: DataFrame, keys: tuple[str, ...] = ("ban",), first=()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from billreach.functions.crypto import ban_hash
 from billreach.functions.frames import existing, keep_greatest, materialize
 from billreach.operators import history as hist
-from billreach.operators.delivery import AcceptingTransport, Transport
+from billreach.operators.delivery import AcceptingTransport, Transport, final_status
 from billreach.operators.routing import active_campaign_gate as gate
 from billreach.operators.routing import campaign_configs, campaign_route as route
 from billreach.plans import audience
@@ -181,24 +181,25 @@ def history_events(spark: SparkSession, tables_dir: str, settings: RunSettings =
 
 def audience_records(outcome_rows: DataFrame, candidates: DataFrame, campaign_id: str,
                      settings: RunSettings) -> DataFrame:
-    """One audience record per BAN from a run's channel outcomes."""
+    """One audience record per BAN from a run's channel outcomes.
+
+    The channel count is the largest that one row of the audience has, where
+    the candidates say so (``row_channels``), else the number of channels served.
+    """
     per = outcome_rows.groupBy("ban").agg(
         F.count(F.lit(1)).alias("_channels"),
         F.bool_or(F.col("status") == hist.CONTACTED).alias("_ok"),
         F.bool_or(F.col("status") == hist.SUPPRESSED).alias("_held"))
-    cand = candidates.groupBy("ban").agg(F.max("acct_id").alias("acct_id"), F.max("curr_fan_id").alias("fan"))
+    of_row = F.max("row_channels") if "row_channels" in candidates.columns else F.lit(None)
+    cand = candidates.groupBy("ban").agg(F.max("acct_id").alias("acct_id"), F.max("curr_fan_id").alias("fan"), of_row.alias("_of_row"))
     a = cand.join(per, "ban", "left")
     n = F.coalesce(F.col("_channels"), F.lit(0))
     ok = F.coalesce(F.col("_ok"), F.lit(False))
     held = F.coalesce(F.col("_held"), F.lit(False))
-    elig = (F.when(held, F.lit("EXCLUDED")).when(n == 0, F.lit("ELIGIBLE")).when(ok, F.lit("HANDED_OFF"))
-            .otherwise(F.lit("HANDOFF_FAILED")))
-    handoff = (F.when(held, F.lit("SUPPRESSED")).when(n == 0, F.lit("PENDING")).when(ok, F.lit("HANDED_OFF"))
-               .otherwise(F.lit("FAILED")))
     return a.select(F.lit(settings.run_id).alias("run_id"), F.lit(campaign_id).alias("campaign_id"),
                     F.col("acct_id").cast("string").alias("customer_id"), "ban", "fan",
-                    F.when(held, F.lit(0)).otherwise(n).cast("int").alias("channel_count"),
-                    elig.alias("eligibility_status"), handoff.alias("handoff_status"),
+                    F.when(held, F.lit(0)).otherwise(F.coalesce("_of_row", n)).cast("int").alias("channel_count"),
+                    *final_status(held, n, ok),
                     F.lit(settings.as_of_iso).cast("timestamp").alias("updated_ts"))
 
 

@@ -87,9 +87,8 @@ def daily_outreach_run(spark: SparkSession, tables_dir: str, settings: RunSettin
     """One scheduled run of both campaigns, gathered, consumed and reconciled.
 
     Gathers both audiences into the work-message table, consumes the table
-    in one batch with the same handler the stream uses (open, parse, route,
-    suppress, render, hand off, record), then reconciles the gathered accounts
-    with what became of them. An account reached on any channel is eligible,
+    with the work stream (open, parse, route, render, suppress, hand off,
+    record), then reconciles the gathered accounts with what became of them. An account reached on any channel is eligible,
     one without a channel excluded; a rejected message counts as an error.
     """
     src = _src(spark, tables_dir)
@@ -97,10 +96,10 @@ def daily_outreach_run(spark: SparkSession, tables_dir: str, settings: RunSettin
     table = f"{root}/messages"
     gathered = gather(spark, tables_dir, [PENDING_CREDITS, PROMOTION_EXPIRY], table, f"{root}/runs", settings)
     outputs = ws.StreamOutputs(f"{root}/out")
-    batch = spark.read.schema(ws.MESSAGE_SCHEMA).parquet(table)
-    ws.process_batch(spark, batch, 0, outputs, settings, transport or AcceptingTransport(), src.contact_history)
+    ws.run_work_stream(spark, table, f"{root}/checkpoint", outputs, settings, transport or AcceptingTransport(), src.contact_history)
     rank = F.when(F.col("status") == hist.CONTACTED, 3).when(F.col("status") == hist.SUPPRESSED, 2).otherwise(1)
-    results = spark.read.parquet(outputs.outcomes).groupBy(F.col("work_key").alias("idempotency_key")).agg(F.max(rank).alias("_rank"))
+    served = spark.read.parquet(outputs.outcomes).filter(F.col("transaction_id").isNotNull())
+    results = served.groupBy(F.col("work_key").alias("idempotency_key")).agg(F.max(rank).alias("_rank"))
     rejected = spark.read.parquet(outputs.rejected).select(F.col("message_id").alias("idempotency_key"), F.lit(1).alias("_bad")).distinct()
     accounts = (gathered.select("run_id", "campaign_id", "idempotency_key").distinct()
                 .join(results, "idempotency_key", "left").join(rejected, "idempotency_key", "left")

@@ -1,14 +1,14 @@
 """Structured Streaming runners of the campaign transforms.
 
-``run_work_stream`` consumes the work-message table as a file stream. Each
-micro-batch is handled by ``foreachBatch`` with the same batch transforms:
-open the sealed body, parse the envelope, route by campaign, collapse
-repeated idempotency keys, check suppression against the history written so
-far, render, hand off, and append history and payloads. Work items of one
-account take turns, so a later one is held only by a contact that succeeded.
-Outputs of a batch go to folders named by batch id. A batch replayed after a
-restart uses the work, payloads and gateway results that it had finished
-writing, so it decides and sends nothing twice.
+``run_work_stream`` takes work messages to the gateway in two streams. The
+first opens, parses and routes each micro-batch of the message table, collapses
+repeated idempotency keys and renders a payload per channel into a table of
+ready work. The second keeps a state per campaign and account
+(:mod:`billreach.streaming.account_state`), which holds work of accounts
+contacted lately and hands the rest over. A message whose hand-off failed goes
+back to the ready work with its delivery count; one that is hopeless, or failed
+too often, goes to the dead letters. Outputs of a batch go to folders named by
+batch id, so a batch repeated after a restart replaces what it had written.
 
 ``ingest_history_stream`` reads history events as a stream and keeps each
 event once: replays are dropped against the store's partitions for the
@@ -17,23 +17,26 @@ batch's campaigns and days, so nothing is dropped for lateness.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from billreach.functions.frames import earliest, existing, keep_greatest, materialize, materialize_once, with_fields_of
 from billreach.operators import history as hist
-from billreach.operators.delivery import Transport, delivery_handoff
+from billreach.operators.delivery import FAILED, HANDED_OFF, Transport, error_code, final_status, handoff_classify
 from billreach.operators.messages import message_open, work_message_parse
+from billreach.operators.payloads import EMAIL, SMS, campaign_payloads
 from billreach.operators.routing import REGISTERED_CAMPAIGNS, campaign_route
 from billreach.plans import audience
-from billreach.plans.campaigns import CAMPAIGNS, events_of_day, history_events, outcomes, prepare_work, render, to_send
+from billreach.plans.campaigns import CAMPAIGNS, PENDING, events_of_day, history_events, prepare_work
 from billreach.schemas import SOURCE_FIELDS
 from billreach.settings import RunSettings
 from billreach.sources.candidates import CANDIDATE_FIELDS, ITEM_COLUMN, _item_array
+from billreach.streaming.account_state import READY_SCHEMA, RESULT_SCHEMA, AccountDelivery, Send
 
 MESSAGE_SCHEMA = ("message_id string, correlation_id string, content_type string, body string, "
                   "publish_id string, enqueued_ts timestamp, campaign_id string")
@@ -54,6 +57,18 @@ class StreamOutputs:
     def rejected(self) -> str:
         return f"{self.root}/rejected"
 
+    @property
+    def ready(self) -> str:
+        return f"{self.root}/ready"
+
+    @property
+    def audience(self) -> str:
+        return f"{self.root}/audience"
+
+    @property
+    def dead_letters(self) -> str:
+        return f"{self.root}/dead-letters"
+
     @property
     def payloads(self) -> str:
         return f"{self.root}/payloads"
@@ -107,75 +122,130 @@ def earliest_per_key(candidates: DataFrame) -> DataFrame:
     return audience.one_row_per_ban(candidates, keys=("idempotency_key",), first=(earliest(F.col("enqueued_ts")),))
 
 
-def take_turns(work: DataFrame) -> DataFrame:
-    """Number the work items of each account in order of arrival (``turn``, from 1)."""
-    order = Window.partitionBy("ban_hash").orderBy(F.col("enqueued_ts").asc_nulls_last(), "work_key")
-    return work.withColumn("turn", F.row_number().over(order))
+def ready_work(work: DataFrame, campaign_id: str, settings: RunSettings) -> DataFrame:
+    """One row per work item with the rendered payload of each channel that its account has."""
+    rows = prepare_work(earliest_per_key(context_candidates(work, campaign_id)), campaign_id, settings)
+    found = []
+    for channel, address in ((EMAIL, "email"), (SMS, "phone")):
+        rows = campaign_payloads(rows.withColumns({
+            "channel_type": F.lit(channel), "address": F.col(address),
+            "transaction_id": F.concat("work_key", F.lit(f"-{channel.lower()}"))}), campaign_id, settings)
+        found.append(f"_{channel}")
+        rows = rows.withColumn(found[-1], F.when(F.col("address").isNotNull(), F.struct("channel_type", "transaction_id", "payload")))
+    return rows.select(
+        F.lit(campaign_id).alias("campaign_id"), "run_id", "ban", "ban_hash", F.col("acct_id").cast("string").alias("account_id"),
+        F.col("curr_fan_id").alias("fan"), "work_key", "manual_run", "enqueued_ts", F.lit(1).alias("delivery"),
+        F.array_compact(F.array(*found)).alias("channels"))
+
+
+def prepare_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outputs: StreamOutputs, settings: RunSettings) -> None:
+    """Turn one micro-batch of messages into ready work and rejected messages."""
+    good, rejected = open_and_route(batch, settings.seal_key)
+    rejected.write.mode("overwrite").parquet(f"{outputs.rejected}/batch={batch_id}")
+    materialize_once(spark, lambda: reduce(DataFrame.unionByName, (
+        ready_work(good.filter(F.col("route") == campaign_id), campaign_id, settings) for campaign_id in REGISTERED_CAMPAIGNS)),
+        f"{outputs.ready}/prepared-{batch_id}")
 
 
-def settled(done: DataFrame) -> DataFrame:
-    """Transactions that need no further delivery: not failed at last, or failed too often."""
-    return done.groupBy("work_key", "transaction_id").agg(
-        (F.bool_or(F.col("status") != hist.FAILED) | (F.count(F.lit(1)) >= MAX_DELIVERIES)).alias("settled"))
+def known_contacts(spark: SparkSession, outputs: StreamOutputs, settings: RunSettings, history_base: DataFrame | None) -> DataFrame:
+    """Each account's latest contacts within the suppression window, with which the state begins."""
+    stored = existing(lambda: hist.read_history(spark, outputs.history))
+    histories = [h.select(*hist.HISTORY_COLUMNS) for h in (history_base, stored) if h is not None]
+    contact = "transform(_contacts, c -> struct(c.work as work, unix_micros(c.last.contact_ts) as contact_us, c.last.reason_code as reason))"
+    schema = "campaign_id string, ban_hash string, contacts array<struct<work: string, contact_us: bigint, reason: string>>"
+    found = spark.createDataFrame([], schema)
+    for campaign_id in (c for c, rules in CAMPAIGNS.items() if rules.suppress and histories):
+        recent = hist.recent_contacts(reduce(DataFrame.unionByName, histories), campaign_id, settings.as_of, settings.suppression_window_days)
+        found = found.unionByName(recent.select(F.lit(campaign_id).alias("campaign_id"), "ban_hash", F.expr(contact).alias("contacts")))
+    return found
+
+
+def delivery_outcomes(answered: DataFrame) -> DataFrame:
+    """Status and reason of each delivered channel, and whether it goes ``back`` to be delivered again."""
+    sent = F.col("status_code").isNotNull() | F.col("error").isNotNull()
+    status = (F.when(F.col("suppressed"), F.lit(hist.SUPPRESSED)).when(~sent, F.lit(PENDING))
+              .when(F.col("outcome") == HANDED_OFF, F.lit(hist.CONTACTED)).otherwise(F.lit(hist.FAILED)))
+    failed = F.col("status") == hist.FAILED
+    return handoff_classify(answered).withColumn("status", status).withColumns({
+        "reason_code": F.when(failed, error_code("status_code", "error")).otherwise(F.col("reason_code")),
+        "back": failed & (F.col("outcome") == FAILED) & (F.col("delivery") < MAX_DELIVERIES)})
+
+
+def record_batch(spark: SparkSession, answered: DataFrame, batch_id: int, outputs: StreamOutputs, settings: RunSettings,
+                 history_base: DataFrame | None) -> bool:
+    """Write what a micro-batch of deliveries led to; true if some of them go back.
+
+    The deliveries are written before anything else reads them, so they run once.
+    """
+    folder = f"batch_id={batch_id}"
+    rows = delivery_outcomes(materialize(answered, f"{outputs.handoff}/{folder}"))
+    result = materialize(rows.select(
+        "campaign_id", "run_id", "ban", "ban_hash", "account_id", "fan", "channel_type", "status", "reason_code", "transaction_id",
+        "work_key", "delivery"), f"{outputs.outcomes}/{folder}")
+    (rows.filter(F.col("payload").isNotNull() & (F.col("delivery") == 1)).select("payload")
+     .write.mode("overwrite").text(f"{outputs.payloads}/{folder}"))
+    (rows.filter((F.col("status") == hist.FAILED) & ~F.col("back"))
+     .select("campaign_id", "run_id", "ban", "account_id", "work_key", "channel_type", "transaction_id", "payload", "delivery", "reason_code")
+     .write.mode("overwrite").parquet(f"{outputs.dead_letters}/{folder}"))
+    again = rows.filter("back").withColumn("delivery", F.col("delivery") + 1).groupBy(
+        "campaign_id", "run_id", "ban", "ban_hash", "account_id", "fan", "work_key", "manual_run", "enqueued_ts", "delivery").agg(
+        F.collect_list(F.struct("channel_type", "transaction_id", "payload")).alias("channels"))
+    returned = not materialize(again, f"{outputs.ready}/returned-{batch_id}").isEmpty()
+    events = history_events(result.filter(F.col("channel_type").isNotNull()), F.lit(settings.as_of_iso).cast("timestamp"))
+    known = [h for h in (history_base, existing(lambda: hist.read_history(spark, outputs.history))) if h is not None]
+    hist.write_history(hist.history_append_frame(events, events_of_day(known, settings)), outputs.history)
+    return returned
+
+
+@contextmanager
+def _settings_for_state(spark: SparkSession) -> Iterator[None]:
+    """State with expiry needs this store; without empty batches a stream over what is available comes to an end."""
+    wanted = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+              "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def deliver_ready_work(spark: SparkSession, checkpoint: str, outputs: StreamOutputs, settings: RunSettings, send: Send | None,
+                       history_base: DataFrame | None) -> bool:
+    """Deliver all ready work once; true if some of it went back."""
+    as_of_us = int(settings.as_of.timestamp() * 1_000_000)
+    days = settings.suppression_window_days
+    processor = AccountDelivery(send, [c for c, rules in CAMPAIGNS.items() if rules.suppress], as_of_us - days * 86_400_000_000, as_of_us, days)
+    contacts = known_contacts(spark, outputs, settings, history_base)
+    keys = ["campaign_id", "ban_hash"]
+    results = spark.readStream.schema(READY_SCHEMA).parquet(f"{outputs.ready}/*[0-9]").groupBy(*keys).transformWithState(
+        processor, RESULT_SCHEMA, "Append", "ProcessingTime", contacts.groupBy(*keys))
+    returned = []
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        returned.append(record_batch(spark, batch, batch_id, outputs, settings, history_base))
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outputs: StreamOutputs,
-                  settings: RunSettings, transport: Transport | None, history_base: DataFrame | None) -> None:
-    """Handle one micro-batch of work messages end to end."""
-    good, rejected = open_and_route(batch, settings.seal_key)
-    rejected.write.mode("overwrite").parquet(f"{outputs.rejected}/batch={batch_id}")
-    done = existing(lambda: spark.read.parquet(outputs.outcomes))
-    done = None if done is None else settled(done.filter(F.col("batch_id") != batch_id))
-
-    def new_work(campaign_id: str) -> DataFrame:
-        work = good.filter(F.col("route") == campaign_id)
-        if done is not None:
-            finished = done.groupBy(F.col("work_key").alias("idempotency_key")).agg(F.bool_and("settled").alias("_all"))
-            work = work.join(finished.filter("_all"), "idempotency_key", "left_anti")
-        prepared = prepare_work(earliest_per_key(context_candidates(work, campaign_id)), campaign_id, settings)
-        return take_turns(prepared) if CAMPAIGNS[campaign_id].suppress else prepared.withColumn("turn", F.lit(1))
-
-    work = {c: materialize_once(spark, lambda c=c: new_work(c), f"{outputs.root}/work/{c}/batch={batch_id}")
-            for c in REGISTERED_CAMPAIGNS}
-    turns = max(w.agg(F.coalesce(F.max("turn"), F.lit(1))).first()[0] for w in work.values())
-    for turn in range(1, turns + 1):
-        _process_turn(spark, {c: w.filter(F.col("turn") == turn) for c, w in work.items()}, f"batch_id={batch_id}/turn={turn}",
-                      done, outputs, settings, transport, history_base)
-
-
-def _process_turn(spark: SparkSession, work: dict[str, DataFrame], folder: str, done: DataFrame | None, outputs: StreamOutputs,
-                  settings: RunSettings, transport: Transport | None, history_base: DataFrame | None) -> None:
-    """Render, hand off and record work with at most one item per account."""
-    stored = existing(lambda: hist.read_history(spark, outputs.history))
-    base = None if history_base is None else history_base.withColumn("contact_day", F.to_date("contact_ts"))
-    history = base if stored is None else (stored if base is None else base.unionByName(stored))
-
-    def rendered_work() -> DataFrame:
-        parts = [render(rows, campaign_id, settings, history) for campaign_id, rows in work.items()]
-        rendered = reduce(DataFrame.unionByName, parts)
-        return rendered if done is None else rendered.join(done.filter("settled"), "transaction_id", "left_anti")
-
-    rendered = materialize_once(spark, rendered_work, f"{outputs.root}/rendered/{folder}")
-    handoff = transport and materialize_once(spark, lambda: delivery_handoff(to_send(rendered), transport),
-                                             f"{outputs.handoff}/{folder}")
-    result = materialize(outcomes(rendered, handoff).select(
-        "campaign_id", "ban", "ban_hash", "channel_type", "status", "reason_code", "transaction_id", "work_key"),
-        f"{outputs.outcomes}/{folder}")
-    rendered.filter(F.col("payload").isNotNull()).select("payload").write.mode("overwrite").text(f"{outputs.payloads}/{folder}")
-    events = history_events(result, F.lit(settings.as_of_iso).cast("timestamp"))
-    known = events_of_day([] if history is None else [history], settings)
-    hist.write_history(hist.history_append_frame(events, known), outputs.history)
+    with _settings_for_state(spark):
+        query = (results.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+                 .outputMode("append").trigger(availableNow=True).start())
+        query.awaitTermination()
+    return any(returned)
 
 
 def run_work_stream(spark: SparkSession, message_dir: str, checkpoint: str, outputs: StreamOutputs,
-                    settings: RunSettings, transport: Transport | None = None,
+                    settings: RunSettings, transport: Transport | Send | None = None,
                     history_base: DataFrame | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Consume every available message file once (``availableNow``) and stop.
+    """Consume every available message file once (``availableNow``), deliver the work and stop.
 
     Rerunning with the same checkpoint continues after the last committed
     batch, so a stop and restart neither loses nor repeats work. Without a
-    ``transport`` payloads are written and stay PENDING. A message whose
-    hand-off failed may be delivered again, up to ``MAX_DELIVERIES`` times.
+    ``transport`` payloads are written and stay PENDING. It is an object with
+    ``send``, or a function of a ``Delivery``, which also knows the account and
+    how often its message was delivered. A message whose hand-off failed is
+    delivered again, ``MAX_DELIVERIES`` times at most. ``history_base`` counts
+    when a checkpoint is first used; from then on the state knows the contacts.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
@@ -183,18 +253,37 @@ def run_work_stream(spark: SparkSession, message_dir: str, checkpoint: str, outp
     stream = reader.parquet(message_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, outputs, settings, transport, history_base)
+        prepare_batch(spark, batch, batch_id, outputs, settings)
 
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint}/messages")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    send = transport if transport is None or callable(transport) else lambda d: transport.send(d.payload, d.transaction_id)
+    while deliver_ready_work(spark, f"{checkpoint}/deliveries", outputs, settings, send, history_base):
+        pass
 
 
 def stream_results(spark: SparkSession, outputs: StreamOutputs) -> DataFrame:
     """The last outcome of every transaction over all batches; a later delivery replaces a failed one."""
-    out = spark.read.parquet(outputs.outcomes)
-    return keep_greatest(out, ["transaction_id"], [F.col("status") != hist.FAILED, F.col("batch_id")]).select("campaign_id", "ban", "channel_type", "status",
-                                                         "transaction_id")
+    out = spark.read.parquet(outputs.outcomes).filter(F.col("transaction_id").isNotNull())
+    return keep_greatest(out, ["transaction_id"], [F.col("delivery")]).select(
+        "campaign_id", "ban", "channel_type", "status", "transaction_id")
+
+
+def account_records(outcomes: DataFrame) -> DataFrame:
+    """One audience record per run, campaign and account: final status, why it was held or failed, and deliveries."""
+    def if_status(status: str, value: Column) -> Column:
+        return F.when(F.col("status") == status, value)
+
+    per = outcomes.groupBy("run_id", "campaign_id", "ban").agg(
+        F.max("account_id").alias("customer_id"), F.max("fan").alias("fan"), F.max("delivery").alias("deliveries"),
+        F.max(if_status(hist.SUPPRESSED, F.col("reason_code"))).alias("suppression_reason"),
+        F.bool_or(F.col("status") == hist.SUPPRESSED).alias("held"), F.bool_or(F.col("status") == hist.CONTACTED).alias("accepted"),
+        F.countDistinct(F.when(F.col("status") != PENDING, F.col("channel_type"))).alias("sent"),
+        F.max(if_status(hist.FAILED, F.struct("delivery", F.col("channel_type") == EMAIL, "reason_code")))["reason_code"].alias("last_error"))
+    return per.select(
+        "run_id", "campaign_id", "customer_id", "ban", "fan", "deliveries", *final_status(F.col("held"), F.col("sent"), F.col("accepted")),
+        "suppression_reason", F.when(~F.col("held") & ~F.col("accepted"), F.col("last_error")).alias("handoff_error_code"))
 
 
 HISTORY_DDL = ", ".join(f"{n} {t}" for n, t in SOURCE_FIELDS["contact_history"])

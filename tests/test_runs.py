@@ -101,6 +101,7 @@ def test_same_batch_repeat_is_held_by_first_release(spark, tmp_path):
                  spark.read.parquet(outputs.outcomes).collect())
     statuses = {run: {s for r, _, s in got if r == run} for run in ("run-a", "run-b")}
     assert set(map(frozenset, statuses.values())) == {frozenset({"CONTACTED"}), frozenset({"SUPPRESSED"})}
+    assert spark.read.parquet(outputs.outcomes).select("batch_id").distinct().count() == 1
 
 
 def test_gather_skips_inactive_and_records_runs(spark, sf001, tmp_path):
@@ -154,14 +155,17 @@ def test_rerun_against_its_own_history_decides_alike(spark, tmp_path):
 
 
 def test_replayed_batch_gives_the_same_results(spark, tmp_path):
-    table, outputs = str(tmp_path / "messages"), ws.StreamOutputs(str(tmp_path / "out"))
+    """Both streams lose the record of their only commit and repeat the batch."""
+    table, outputs, ckpt = str(tmp_path / "messages"), ws.StreamOutputs(str(tmp_path / "out")), tmp_path / "ckpt"
     _publish(spark, candidates(spark, ["100000000001", "100000000002"]), table, S.run_id)
-    batch = spark.read.schema(ws.MESSAGE_SCHEMA).parquet(table)
     results = []
     for _ in range(2):
-        ws.process_batch(spark, batch, 0, outputs, S, AcceptingTransport(), None)
+        ws.run_work_stream(spark, table, str(ckpt), outputs, S, AcceptingTransport())
         results.append((sorted((r.transaction_id, r.status) for r in spark.read.parquet(outputs.outcomes).collect()),
                         spark.read.text(outputs.payloads).count(), hist.read_history(spark, outputs.history).count()))
+        for stream in ("messages", "deliveries"):
+            for commit in (ckpt / stream / "commits").iterdir():
+                commit.unlink()
     assert results[0] == results[1] and results[0][1:] == (4, 4)
 
 
@@ -181,16 +185,75 @@ def test_without_a_gateway_nothing_counts_as_contacted(spark, tmp_path):
     assert hist.read_history(spark, out.history).count() == 0
 
 
-def test_failed_send_can_be_delivered_again_and_holds_nothing(spark, tmp_path):
-    table, outputs = str(tmp_path / "messages"), ws.StreamOutputs(str(tmp_path / "out"))
-    cands = candidates(spark, ["100000000001"])
-    _publish(spark, cands, table, "run-a")
+def test_failed_send_is_delivered_again_and_holds_nothing(spark, tmp_path):
+    table, outputs, ckpt = str(tmp_path / "messages"), ws.StreamOutputs(str(tmp_path / "out")), str(tmp_path / "ckpt")
+    _publish(spark, candidates(spark, ["100000000001"]), table, "run-a")
+
+    def at_second_try(delivery):
+        return (503 if delivery.number == 1 else 202), "{}"
+
+    for _ in range(2):
+        ws.run_work_stream(spark, table, ckpt, outputs, S, at_second_try)
+        assert {r.status for r in ws.stream_results(spark, outputs).collect()} == {"CONTACTED"}
+        assert spark.read.parquet(outputs.outcomes).count() == 4 and spark.read.parquet(outputs.dead_letters).count() == 0
+        assert spark.read.text(outputs.payloads).count() == 2
+    assert hist.read_history(spark, outputs.history).filter("status = 'CONTACTED'").count() == 2
+
+
+def test_hopeless_messages_become_dead_letters_also_after_a_restart(spark, tmp_path):
+    table, outputs, ckpt = str(tmp_path / "messages"), ws.StreamOutputs(str(tmp_path / "out")), str(tmp_path / "ckpt")
+    _publish(spark, candidates(spark, ["100000000001", "100000000002", "100000000003"]), table, S.run_id)
+
+    def answer(delivery):
+        return {"1": 503, "2": 400}.get(delivery.account_id, 202), "{}"
+
+    def stops(delivery):
+        raise ConnectionError("the gateway is down")
+
     batch = spark.read.schema(ws.MESSAGE_SCHEMA).parquet(table)
-    ws.process_batch(spark, batch, 0, outputs, S, RecordingTransport({"-email": 503, "-sms": 503}), None)
-    ws.process_batch(spark, batch, 1, outputs, S, AcceptingTransport(), None)
-    assert {r.status for r in ws.stream_results(spark, outputs).collect()} == {"CONTACTED"}
-    ws.process_batch(spark, batch, 2, outputs, S, AcceptingTransport(), None)
-    assert spark.read.parquet(outputs.outcomes).count() == 4
+    ws.prepare_batch(spark, batch, 0, outputs, S)
+    assert ws.deliver_ready_work(spark, f"{ckpt}/deliveries", outputs, S, stops, None)
+    empty = str(tmp_path / "no-messages")
+    batch.limit(0).write.parquet(empty)
+    ws.run_work_stream(spark, empty, ckpt, outputs, S, answer)
+    dead = spark.read.parquet(outputs.dead_letters).collect()
+    assert sorted((r.account_id, r.channel_type, r.delivery, r.reason_code) for r in dead) == [
+        ("1", "EMAIL", 5, "HTTP_503"), ("1", "SMS", 5, "HTTP_503"), ("2", "EMAIL", 2, "HTTP_400"), ("2", "SMS", 2, "HTTP_400")]
+    records = {r.customer_id: tuple(r)[5:] for r in ws.account_records(spark.read.parquet(outputs.outcomes)).collect()}
+    assert records == {"1": (5, "HANDOFF_FAILED", "FAILED", None, "HTTP_503"), "2": (2, "HANDOFF_FAILED", "FAILED", None, "HTTP_400"),
+                       "3": (2, "HANDED_OFF", "HANDED_OFF", None, None)}
+    contacted = hist.read_history(spark, outputs.history).filter("status = 'CONTACTED'")
+    assert sorted(r.channel_type for r in contacted.collect()) == ["EMAIL", "SMS"]
+
+
+def test_messages_sharing_a_key_count_as_one_with_all_their_channels(spark, tmp_path):
+    table, outputs, ckpt = str(tmp_path / "messages"), ws.StreamOutputs(str(tmp_path / "out")), str(tmp_path / "ckpt")
+    both = candidates(spark, ["100000000001"])
+    empty = F.lit(None).cast("string")
+    _publish(spark, both.withColumn("cg_email", empty), table, S.run_id)
+    _publish(spark, both.withColumn("cg_phone_nbr", empty), table, S.run_id)
+    ws.run_work_stream(spark, table, ckpt, outputs, S, AcceptingTransport())
+    _publish(spark, both, table, S.run_id)
+    ws.run_work_stream(spark, table, ckpt, outputs, S, AcceptingTransport())
+    got = spark.read.parquet(outputs.outcomes).collect()
+    assert sorted((r.channel_type, r.status, r.delivery) for r in got) == [("EMAIL", "CONTACTED", 1), ("SMS", "CONTACTED", 1)]
+
+
+def test_stored_contacts_hold_work_only_within_the_window(spark, tmp_path):
+    from billreach.functions.crypto import ban_hash
+
+    table, outputs = str(tmp_path / "messages"), ws.StreamOutputs(str(tmp_path / "out"))
+    cands = candidates(spark, ["100000000001", "100000000002", "100000000003"])
+    _publish(spark, cands, table, S.run_id)
+    days = F.when(F.col("acct_id") == 1, 29).when(F.col("acct_id") == 2, 31)
+    at = F.lit(S.as_of_iso).cast("timestamp") - F.make_dt_interval(days)
+    history = cands.filter("acct_id < 3").select(
+        F.col("ban").alias("event_id"), ban_hash("ban", S.hash_key).alias("ban_hash"), F.lit(PENDING_CREDITS).alias("campaign_id"),
+        F.lit("EMAIL").alias("channel_type"), F.lit("CONTACTED").alias("status"), F.lit("CALLED").alias("reason_code"),
+        F.lit(None).cast("string").alias("transaction_id"), at.alias("contact_ts"), at.alias("created_ts"))
+    ws.run_work_stream(spark, table, str(tmp_path / "ckpt"), outputs, S, AcceptingTransport(), history)
+    got = {(r.ban[-1], r.status, r.reason_code) for r in spark.read.parquet(outputs.outcomes).collect()}
+    assert got == {("1", "SUPPRESSED", "CALLED"), ("2", "CONTACTED", None), ("3", "CONTACTED", None)}
 
 
 def test_manual_work_and_supplied_keys(spark, tmp_path):
