@@ -12,6 +12,7 @@ pieces of its length.
 from __future__ import annotations
 
 import json
+import re
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -131,13 +132,17 @@ class Plan:
         return place
 
 
+LONG_BLANKS = re.compile(r"\s{10000}")
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[str], list[int]]:
     """Text to ids for a tokenizer definition.
 
     Where the merges of a byte-level vocabulary stand in the order of their
     ids, they are its ranks, and the faster rank encoder gives the same ids. A
-    text that holds a special token goes to the tokenizer itself.
+    text that holds a special token goes to the tokenizer itself, and so does one
+    with a very long run of blanks, on which the other's pattern overflows.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -150,7 +155,7 @@ def _encoder(definition: str) -> Callable[[str], list[int]]:
         return exact
     ranks = {bytes(_BYTES[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
     by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return lambda text: exact(text) if any(s in text for s in special) else by_rank(text)
+    return lambda text: exact(text) if any(s in text for s in special) or LONG_BLANKS.search(text) else by_rank(text)
 
 
 def token_bytes(definition: str, text: str | None) -> bytes:
