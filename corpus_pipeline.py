@@ -6,6 +6,8 @@ DataFrame, which is written as Parquet and read again for the next stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +20,22 @@ from billreach.llm.secrets import without_secrets
 from billreach.llm.tables import table, written
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Add ``row``, which orders rows by doc_id and tells apart those that share one or have none."""
+def _without(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Drop the documents that ``judge`` does not keep.
+
+    It gets each row under a name that orders rows by doc_id and tells apart
+    those that share one or have none. The columns of the documents stay packed
+    meanwhile, so none of their names can clash.
+    """
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_metadata.file_name").alias("file"),
-                     F.col("_metadata.row_index").alias("at"))
+                     F.col("_metadata.row_index").alias("at")).alias("row")
+    whole = F.struct("*").alias("document")
     try:
-        return docs.select("*", place.alias("row"))
+        rows = docs.select(place, whole, "text")
     except AnalysisException:  # the rows do not come from files yet
-        return written(docs, "documents").select("*", place.alias("row"))
-
-
-def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Drop the documents whose verdict is not to keep them."""
-    return docs.join(verdicts.where("not kept").select("row"), "row", "left_anti").drop("row")
+        rows = written(docs, "documents").select(place, whole, "text")
+    dropped = judge(rows.select("row", "text"), "row").where("not kept").select("row")
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,14 +45,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first of each group of documents that are equal but for blanks."""
-    rows = _numbered(docs)
-    return _without(rows, exact_duplicates(rows, "row"))
+    return _without(docs, exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first of each class of documents with similar n-gram sets."""
-    rows = _numbered(docs)
-    return _without(rows, similar_documents(rows, "row"))
+    return _without(docs, similar_documents)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
