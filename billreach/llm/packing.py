@@ -135,6 +135,14 @@ class Plan:
 LONG_BLANKS = re.compile(r"\s{10000}")
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str):
+    """The tokenizer itself, which a worker loads only if a text needs it."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[str], list[int]]:
     """Text to ids for a tokenizer definition.
@@ -145,12 +153,11 @@ def _encoder(definition: str) -> Callable[[str], list[int]]:
     with a very long run of blanks, on which the other's pattern overflows.
     """
     import tiktoken
-    from tokenizers import Tokenizer
 
-    tokenizer, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
+    model = json.loads(definition)["model"]
     special = [t["content"] for t in json.loads(definition)["added_tokens"]]
     merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
-    exact = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    exact = lambda text: _tokenizer(definition).encode(text, add_special_tokens=False).ids
     if [model["vocab"][m] for m in merged] != list(range(256, 256 + len(merged))):
         return exact
     ranks = {bytes(_BYTES[c] for c in token): i for token, i in model["vocab"].items() if token not in special}

@@ -35,6 +35,8 @@ CANDIDATE = (rf"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9]|{ISSUED})[A-Za-z0-9+
 #: A name with a secret word in it, up to the sign that gives it a value.
 NAMED = (r"(?i:passw|passphrase|pwd|secret|token|key|credential|auth|bearer|private|(?<![a-z])pass)[A-Za-z0-9_.-]{0,40}[\"'`\])]{0,3}"
          r"[ \t]{0,20}(?::[ \t]{0,20}(?i:str|string|bytes)[ \t]{0,20}(?==))?(?:=>|:=|={1,3}|:)")
+#: A login in an address, up to the password.
+LOGIN = r"://[^\s/:@\"'<>]{0,100}:(?=[^\s/@\"'<>]{3,200}@)"
 REDACTED = "[SECRET]"
 #: Words beside a candidate that speak for a secret, and for a harmless value.
 PASSWORD_WORDS = ("password", "passwd", "pwd", "pass", "passphrase", "secret")
@@ -45,17 +47,20 @@ HARMLESS_WORDS = ("sha", "sha1", "sha256", "md5", "commit", "digest", "checksum"
 HARMLESS_PATHS = re.compile(r"(?i)test|example|sample|fixture|mock|lock|vendor|docs?/")
 #: Documents that lend the training set the text around made-up values, at most.
 FIT_ROWS = 2_000
-#: Hashed counters for the words of the corpus, and the share of them that may count as known.
-BUCKETS = 1 << 21
-KNOWN = 0.1
+#: Hashed counters for the words of the corpus, and how often one of them must occur to count as known.
+BUCKETS = 1 << 19
+KNOWN = 2e-6
+#: Words hashed before they are counted, which bounds a worker's memory.
+PORTION = 1 << 16
 
 _FOUND = re.compile(CANDIDATE)
 _NAMED = re.compile(NAMED)
 _ISSUED = re.compile(ISSUED)
+_LOGIN = re.compile(LOGIN + r"([^\s/@\"'<>]*)")
 #: The value after a name: all between two quotes, or all up to a blank, the next name, a closing quote or a tag.
-#: The longest private keys have about 6,500 characters.
-_VALUE = re.compile(r"""[ \t]{0,20}(?:(["'`])(?P<quoted>(?:\\.|(?!\1)[^\\\n]){4,8192})\1|["'`]?(?P<plain>"""
-                    r"""(?:(?![&;,|]\w[\w.-]*[=:]|["'`](?:[\s,;:)\]}>]|$)|</?\w)\S){4,8192}(?<![.,;:)\]}>"'`])))""")
+_QUOTED = re.compile(r"""[ \t]{0,20}(["'`])((?:\\.|(?!\1)[^\\\n]){4,}+)\1""")
+_OPENED = re.compile(r"""[ \t]{0,20}["'`]?""")
+_END = re.compile(r"""\s|[&;,|]\w[\w.-]*[=:]|["'`](?:[\s,;:)\]}>]|$)|</?\w|\Z""")
 _WORD = re.compile(r"[^\W\d_]+")
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 _HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
@@ -64,12 +69,24 @@ _KIND = {**dict.fromkeys("abcdefghijklmnopqrstuvwxyz", 0), **dict.fromkeys("ABCD
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Start and end of each candidate in order; a run can lie inside a named value."""
-    spans = {m.span() for m in _FOUND.finditer(text)}
-    for name in _NAMED.finditer(text):
-        value = _VALUE.match(text, name.end())
-        if value:
-            spans.add(value.span("quoted" if value["quoted"] else "plain"))
+    """Start and end of each candidate in order; a run can lie inside a named value, which may have any length.
+
+    A name inside the value of another has what stands before the next name.
+    """
+    spans = {m.span() for m in _FOUND.finditer(text)} | {m.span(1) for m in _LOGIN.finditer(text)}
+    names, end = [*_NAMED.finditer(text)], -1
+    for name, following in zip(names, [*(m.start() for m in names[1:]), len(text)]):
+        quoted = _QUOTED.match(text, name.end())
+        if quoted:
+            spans.add(quoted.span(2))
+            continue
+        start = _OPENED.match(text, name.end()).end()
+        outer = start > end
+        if outer:
+            end = _END.search(text, start).start()
+        value = text[start:end if outer else min(end, following)].rstrip(".,;:)]}>\"'`")
+        if len(value) >= 4:
+            spans.add((start, start + len(value)))
     return sorted(spans, key=lambda s: (s[0], -s[1]))
 
 
@@ -86,26 +103,25 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text in batch.text:
             waiting.append(_words(text)[0])
             size += len(waiting[-1])
-            if size >= BUCKETS:
-                counts += np.bincount(np.concatenate(waiting), minlength=BUCKETS)
+            if size >= PORTION:
+                np.add.at(counts, np.concatenate(waiting), 1)
                 waiting, size = [], 0
     if size:
-        counts += np.bincount(np.concatenate(waiting), minlength=BUCKETS)
+        np.add.at(counts, np.concatenate(waiting), 1)
     held = np.flatnonzero(counts)
     yield pd.DataFrame({"bucket": held.astype(np.int32), "n": counts[held]})
 
 
 def known_words(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Per counter whether its words are common, over all whole texts.
+    """Per counter whether its words are common: two in a million of all words, or more.
 
-    While few counters are in use, every word of the corpus is known. Later
-    the fullest ones are, so chance hits stay rare however large the corpus is.
+    A share of all words is the same in a small and a large corpus that use a word alike.
     """
     found = (docs.select(F.col(text_col).alias("text")).mapInPandas(_counted, "bucket int, n long")
              .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros(BUCKETS, np.int64)
     counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
-    return counts > np.quantile(counts, 1 - KNOWN)
+    return counts >= np.maximum(1, KNOWN * counts.sum())
 
 
 def covered(value: str, known: np.ndarray) -> int:
@@ -126,7 +142,7 @@ def describe(value: str, before: str, after: str, path: str, known: np.ndarray)
             float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(after[:1] in ("'", '"')),
             float(bool(HARMLESS_PATHS.search(path))), sum(w in PASSWORD_WORDS for w in near),
             sum(c in "(){}[]<>$*" for c in value) / n, value.count(" ") / n, len(counts) / n,
-            float(bool(_ISSUED.match(value))), float(after[:1] in ("=", ":"))]
+            float(bool(_ISSUED.match(value))), float(after[:1] in ("=", ":")), float(after[:1] == "@" and before[-1:] == ":")]
 
 
 def _made_up_key(draw: random.Random) -> str:
@@ -204,6 +220,12 @@ def labelled_findings(texts: list[str], size: int = 8000, seed: int = 11) -> lis
         elif kind == 1 and not true and style < 0.4:  # a name that has a value itself
             value = "_".join(w.upper() for w in draw.choices([*SECRET_WORDS, *plain[:50]], k=3)) + f"_{draw.randint(0, 99)}"
             before, after = before + " ", "=" + after
+        elif kind == 3 and style < 0.2:  # a login in an address
+            word = draw.choice(SECRET_WORDS[:9])
+            value = _made_up_password(draw, plain).replace(" ", "") if true else draw.choice(
+                (word, word.upper(), f"${{{word.upper()}}}", f"${word.upper()}", f"{{{word}}}", "x" * draw.randint(3, 8), "*" * draw.randint(3, 8)))
+            before += f" {draw.choice(('postgres', 'https', 'mysql', 'redis', 'amqp'))}://{draw.choice((*plain[:50], 'admin', 'user'))}:"
+            after = f"@{draw.choice(plain)}.{draw.choice(('com', 'internal', 'io:5432/db'))} {after}"
         else:
             if kind > 1:
                 name = draw.choice(PASSWORD_WORDS if true else SECRET_WORDS)
@@ -278,7 +300,7 @@ def _redact(model: SecretModel):
 
 
 def _may_hold(text: Column) -> Column:
-    return F.coalesce(text.rlike(f"{CANDIDATE}|{NAMED}"), F.lit(False))
+    return F.coalesce(text.rlike(f"{CANDIDATE}|{NAMED}|{LOGIN}"), F.lit(False))
 
 
 def _path(docs: DataFrame, path_col: str | None) -> Column:
