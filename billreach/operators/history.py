@@ -118,6 +118,18 @@ def history_append_frame(events: DataFrame, stored: DataFrame | None, stamp_crea
     return e.select(*HISTORY_COLUMNS)
 
 
+def repeatable(stored: DataFrame | None, events: DataFrame) -> DataFrame | None:
+    """The stored events that ``events`` can repeat: those of their campaigns, between their first and last day.
+
+    Both are found first and become constants, so only those partitions of the store are read.
+    """
+    if stored is None:
+        return None
+    days = F.to_date("contact_ts")
+    first, last, campaigns = events.agg(F.min(days), F.max(days), F.collect_set("campaign_id")).first()
+    return stored.filter(F.col("contact_day").between(F.lit(first), F.lit(last)) & F.col("campaign_id").isin(campaigns))
+
+
 def write_history(new_events: DataFrame, path: str) -> None:
     """Append events to the history table, partitioned by campaign and contact day.
 

@@ -147,7 +147,7 @@ def append_events(spark: SparkSession, events: DataFrame, store: str) -> DataFra
     """Append events to a history store, skipping ids it holds; returns the rejected rows."""
     accepted, rejected = hist.normalize_events(events)
     stored = existing(lambda: hist.read_history(spark, store))
-    hist.write_history(hist.history_append_frame(accepted, stored), store)
+    hist.write_history(hist.history_append_frame(accepted, hist.repeatable(stored, accepted)), store)
     return rejected
 
 

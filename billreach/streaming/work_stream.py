@@ -299,7 +299,7 @@ def ingest_history_stream(spark: SparkSession, source_dir: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = existing(lambda: hist.read_history(spark, store))
-        hist.write_history(hist.history_append_frame(batch, stored, stamp_created=False), store)
+        hist.write_history(hist.history_append_frame(batch, hist.repeatable(stored, batch), stamp_created=False), store)
 
     (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())

@@ -194,6 +194,9 @@ def test_promo_sms_nests_attributes(spark):
     assert "attribData" not in sms
     rec = sms["recipientData"][0]
     attrs = {a["name"]: a["value"] for a in rec["attribData"]}
+    assert list(attrs) == [a["name"] for a in out["EMAIL"]["event"]["attribData"]] == [
+        "customerFirstName", "customerPlatform", "onlineRegistered", "banLast4", "currBillDate", "nextBillDate", "currentBillTotal",
+        "estimatedNextBillTotal", "totalExpiringPromos", "totalExpiringAmount", "promoList"]
     assert attrs["currBillDate"] == "12-2026" and attrs["nextBillDate"] == "01-2027"
     assert attrs["totalExpiringAmount"] == -55.0 and attrs["estimatedNextBillTotal"] == 155.0
     assert attrs["totalExpiringPromos"] == 4 and len(attrs["promoList"]) == 3

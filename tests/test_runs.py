@@ -290,6 +290,29 @@ def test_contact_takes_each_channel_from_where_it_is(spark):
                                      "cg_fn_ind boolean")
     (got,) = best_contact(df, ["ban"]).collect()
     assert (got.cg_email, got.cg_phone_nbr) == ("a@example.com", "5551230000")
+    assert got.row_channels == 1
+
+
+def test_channel_count_is_that_of_the_fullest_row(spark):
+    from billreach.plans.history_jobs import audience_records
+
+    served = spark.createDataFrame([("1", c, "CONTACTED") for c in ("EMAIL", "SMS")], "ban string, channel_type string, status string")
+    cands = spark.createDataFrame([("1", 1, "42", 1), ("2", 2, "42", 0)], "ban string, acct_id long, curr_fan_id string, row_channels int")
+    got = {r.ban: (r.channel_count, r.handoff_status) for r in audience_records(served, cands, "PROMOTION_EXPIRY", S).collect()}
+    assert got == {"1": (1, "HANDED_OFF"), "2": (0, "PENDING")}
+
+
+def test_append_reads_only_the_days_of_its_events(spark, tmp_path):
+    rows = [(f"{campaign}{day}", "k", campaign, "EMAIL", "CONTACTED", None, None, dt.datetime(2026, 9, day, 12), dt.datetime(2026, 9, day, 12))
+            for day, campaign in ((1, "A"), (2, "A"), (2, "B"), (9, "A"))]
+    events, store = spark.createDataFrame(rows, HISTORY_DDL), str(tmp_path / "history")
+    hist.write_history(hist.history_append_frame(events, None), store)
+    second = events.filter("event_id = 'A2'")
+    known = hist.repeatable(hist.read_history(spark, store), second)
+    assert [r.event_id for r in known.collect()] == ["A2"]
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "2026-09-02" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert hist.history_append_frame(second, known).count() == 0
 
 
 def test_channels_without_a_gateway_stay_pending(spark, tmp_path):
