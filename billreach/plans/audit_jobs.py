@@ -202,3 +202,29 @@ def history_events_replay(spark: SparkSession, tables_dir: str,
     copies = F.count(F.lit(1)).over(Window.partitionBy("transaction_id"))
     return events.select("transaction_id", "ban_hash", "campaign_id", "channel_type", "status", "reason_code",
                          copies.alias("stored_copies"))
+
+
+def promotion_end_forecast(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """In which month each account's running trade-in credits end, and by how much its bill then rises.
+
+    The newest version of a promotion on a line counts, so one that was deleted
+    hides those before it. A credit follows each month from the next one on;
+    the month is null if the next credit has no date, or a placeholder.
+    """
+    src = _src(spark, tables_dir)
+    left = F.col("bl_cyc_cnt_nbr") - F.col("adj_cnt_nbr")
+    running = (F.col("bl_cyc_cnt_nbr") > 0) & (left > 0) & (F.col("crdt_start_seq_nbr") == 1) & filters.not_soft_deleted("del_ind")
+    month = F.add_months(F.trunc("nxt_crdt_dt", "MM"), left - 1)
+    catalog = joins.trade_in_ids(src.promo_credit_rule).select(F.col("cpc_promo_id").alias("promo_key"))
+    versions = filters.promo_id_cleanse(src.promo_transaction).join(catalog, "promo_key", "left_semi").select(
+        "srv_accs_id", "acct_id", "promo_key", "promo_seq_nbr", "promo_amt", "updt_dt_tm", "load_dt_tm", "trans_tstz",
+        F.coalesce(running, F.lit(False)).alias("running"), F.when(F.year(month) < 9999, month).alias("last_credit_month"))
+    newest = Window.partitionBy("srv_accs_id", "promo_key", "promo_seq_nbr").orderBy(
+        *(F.col(c).desc_nulls_first() for c in ("updt_dt_tm", "load_dt_tm", "trans_tstz")),
+        *(F.col(c).desc_nulls_last() for c in ("running", "last_credit_month", "promo_amt", "acct_id")))
+    kept = versions.withColumn("place", F.row_number().over(newest)).filter("place = 1 and running")
+    lines = src.subscription.filter(F.col("bill_sys_geo_id") == settings.region).select("srv_accs_id", "acct_id", "curr_fan_id")
+    accounts = src.billing_account.filter(F.col("bill_sys_geo_id") == settings.region).select("acct_id", F.col("acct_nbr").alias("ban"))
+    rows = joins.segment_semi_join(kept.join(lines, ["srv_accs_id", "acct_id"]), filters.segment_fans(src.org_hierarchy))
+    return rows.join(accounts, "acct_id").groupBy("ban", "last_credit_month").agg(
+        F.count("*").alias("promo_count"), (-_total("promo_amt")).cast("decimal(38,2)").alias("bill_increase"))
