@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billreach.functions.crypto import ban_hash
-from billreach.functions.frames import existing, keep_greatest, materialize
+from billreach.functions.frames import existing
 from billreach.operators import history as hist
 from billreach.operators.delivery import AcceptingTransport, Transport, final_status
+from billreach.operators.kept_tables import read_kept, upsert
 from billreach.operators.routing import active_campaign_gate as gate
 from billreach.operators.routing import campaign_configs, campaign_route as route
 from billreach.plans import audience
@@ -203,13 +204,18 @@ def audience_records(outcome_rows: DataFrame, candidates: DataFrame, campaign_id
                     F.lit(settings.as_of_iso).cast("timestamp").alias("updated_ts"))
 
 
-def upsert_records(stored: DataFrame | None, incoming: DataFrame,
-                   keys: tuple[str, ...] = ("run_id", "campaign_id", "ban")) -> DataFrame:
-    """Latest record per key: greatest ``updated_ts``, the incoming one on equal times."""
-    inc = incoming.withColumn("_incoming", F.lit(1))
-    both = inc if stored is None else stored.withColumn("_incoming", F.lit(0)).unionByName(inc)
-    latest = keep_greatest(both, list(keys), [F.col("updated_ts"), F.col("_incoming")])
-    return latest.select(*incoming.columns)
+#: What names an audience record.
+RECORD_KEYS = ("run_id", "campaign_id", "ban")
+
+
+def upsert_records(incoming: DataFrame, table: str) -> DataFrame:
+    """Put audience records into the table of all runs, and return the table.
+
+    The record with the greatest ``updated_ts`` stays, the incoming one on
+    equal times. Records of other runs and campaigns are neither read nor written.
+    """
+    upsert(incoming, table, RECORD_KEYS, "updated_ts", folders=RECORD_KEYS[:2])
+    return read_kept(incoming, table)
 
 
 def promotion_expiry_campaign(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT_SETTINGS,
@@ -222,6 +228,6 @@ def promotion_expiry_campaign(spark: SparkSession, tables_dir: str, settings: Ru
                  transport or AcceptingTransport())
     records = audience_records(spark.read.parquet(outputs.outcomes), spark.read.parquet(outputs.work),
                                PROMOTION_EXPIRY, settings)
-    table = materialize(upsert_records(None, records), f"{outputs.root}/audience")
+    table = upsert_records(records, f"{outputs.root}/audience")
     return table.select("run_id", "campaign_id", "customer_id", "ban", "fan", "channel_count",
                         "eligibility_status", "handoff_status")
