@@ -4,8 +4,9 @@ On unit vectors a cosine of t is a distance of sqrt(2 - 2t), epsilon. Vectors
 are sorted by their grid cells of that width on the leading principal axes and
 cut into blocks in that order. Intervals of the sequence are joined
 recursively: two intervals whose bounding boxes lie further apart than epsilon
-hold no pair, so none of their parts is looked at. The blocks that remain are
-compared two to a task, which returns link counts and a spanning forest.
+hold no pair, so none of their parts is looked at. What remains is compared in
+tiles: a few neighbouring blocks meet a few others, so a block travels once a
+tile and not once a partner. Tasks return link counts and spanning forests.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from billreach.llm.tables import written
 
 #: Vectors of one block, blocks joined to one interval a level up, and principal axes in use.
 BLOCK, FAN, AXES = 1024, 16, 8
+#: Neighbouring blocks on each side of a tile, and the bytes that a tile's vectors may take.
+TILE, TILE_BYTES = 8, 1 << 26
 #: Vectors that the principal axes are taken from; any axes give the same links.
 AXIS_ROWS = 5_000
 
@@ -51,24 +54,27 @@ def _projected(axes: np.ndarray):
     return project
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut a sorted partition into blocks with their bounding boxes."""
-    held = pd.DataFrame()
-    number = 0
+def _blocks(size: int):
+    """Cut a sorted partition into blocks of ``size`` vectors with their bounding boxes."""
 
-    def block(rows: pd.DataFrame) -> pd.DataFrame:
+    def block(rows: pd.DataFrame, number: int) -> pd.DataFrame:
         at = np.stack(rows.place)
         return pd.DataFrame({"part": [rows.part.iloc[0]], "number": [number], "nodes": [rows.node.to_numpy()],
                              "weights": [rows.weight.to_numpy()], "units": [b"".join(rows.unit)],
                              "low": [at.min(axis=0)], "high": [at.max(axis=0)]})
 
-    for batch in batches:
-        held = pd.concat([held, batch], ignore_index=True)
-        while len(held) >= BLOCK:
-            yield block(held[:BLOCK])
-            held, number = held[BLOCK:], number + 1
-    if len(held):
-        yield block(held)
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.DataFrame()
+        number = 0
+        for batch in batches:
+            held = pd.concat([held, batch], ignore_index=True)
+            while len(held) >= size:
+                yield block(held[:size], number)
+                held, number = held[size:], number + 1
+        if len(held):
+            yield block(held, number)
+
+    return cut
 
 
 def near_intervals(boxes: DataFrame, count: int, epsilon: float) -> DataFrame:
@@ -98,26 +104,40 @@ def near_intervals(boxes: DataFrame, count: int, epsilon: float) -> DataFrame:
     return pairs
 
 
+def _linked(one, two, threshold: float) -> pd.DataFrame | None:
+    """Links between two blocks, or within one that is given twice."""
+    same = one.seq == two.seq
+    a, b = (np.frombuffer(block.units).reshape(len(block.nodes), -1) for block in (one, two))
+    linked = a @ b.T >= threshold
+    if same:
+        np.fill_diagonal(linked, False)
+    first, second = np.nonzero(linked)
+    if not len(first):
+        return None
+    nodes = np.r_[one.nodes, two.nodes]
+    links = np.r_[linked @ two.weights, (one.weights @ linked) * (not same)]
+    roots = forest(len(nodes), first, second + (0 if same else len(a)))
+    held = links > 0
+    return pd.DataFrame({"node": nodes[held], "links": links[held], "root": nodes[roots[held]]})
+
+
 def _compare(threshold: float):
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                one, two = (np.frombuffer(u).reshape(len(n), -1) for u, n in ((row.units_a, row.nodes_a), (row.units_b, row.nodes_b)))
-                linked = one @ two.T >= threshold
-                if row.a == row.b:
-                    np.fill_diagonal(linked, False)
-                first, second = np.nonzero(linked)
-                if not len(first):
-                    continue
-                nodes = np.r_[row.nodes_a, row.nodes_b]
-                links = np.r_[linked @ row.weights_b, (row.weights_a @ linked) * (row.a != row.b)]
-                roots = forest(len(nodes), first, second + (0 if row.a == row.b else len(one)))
-                held = links > 0
-                yield pd.DataFrame({"node": nodes[held], "links": links[held], "root": nodes[roots[held]]})
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        blocks = {block.seq: block for block in tile.itertuples()}
+        found = [_linked(one, blocks[other], threshold) for one in blocks.values() for other in one.partners]
+        return pd.concat([pd.DataFrame({"node": [], "links": [], "root": []}, dtype=np.int64), *(f for f in found if f is not None)])
 
     return compare
 
 
+def tiles(pairs: DataFrame, side: int) -> DataFrame:
+    """The blocks that each tile of ``side`` times ``side`` pairs needs, each with its ``partners`` there."""
+    at = [F.floor(F.col(c) / side).alias(f"tile_{c}") for c in "ab"]
+    needs = pairs.select(*at, F.inline(F.array(F.struct(F.col("a").alias("seq"), F.col("b").alias("partner")),
+                                               F.struct(F.col("b").alias("seq"), F.lit(None).cast("long").alias("partner")))))
+    return needs.groupBy("tile_a", "tile_b", "seq").agg(F.collect_list("partner").alias("partners"))
+
+
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                     threshold: float = 0.9) -> DataFrame:
     """Join vectors with themselves on a cosine of at least ``threshold``.
@@ -167,13 +187,13 @@ def _links_of_length(distinct: DataFrame, threshold: float) -> DataFrame:
     ordered = (distinct.withColumn("place", _projected(axes)("unit"))
                .repartitionByRange(max(1, total // (8 * BLOCK)), *cells, F.col("place")[0], "node")
                .sortWithinPartitions(*cells, F.col("place")[0], "node").withColumn("part", F.spark_partition_id()))
-    blocks = written(ordered.mapInPandas(_blocks, "part int, number int, nodes array<long>, weights array<long>, units binary, "
+    blocks = written(ordered.mapInPandas(_blocks(BLOCK), "part int, number int, nodes array<long>, weights array<long>, units binary, "
                                                   "low array<double>, high array<double>"), "blocks")
     counts = {r.part: r.n for r in blocks.groupBy("part").agg(F.count("*").alias("n")).collect()}
     before = dict(zip(sorted(counts), np.r_[0, np.cumsum([counts[p] for p in sorted(counts)])].tolist()))
     starts = distinct.sparkSession.createDataFrame(list(before.items()), "part int, before long")
     blocks = written(blocks.join(F.broadcast(starts), "part").withColumn("seq", F.col("before") + F.col("number")), "sequence")
     pairs = near_intervals(blocks.select("seq", "low", "high"), sum(counts.values()), epsilon)
-    for side in "ab":
-        pairs = pairs.join(blocks.select(F.col("seq").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("nodes", "weights", "units")]), side)
-    return pairs.mapInPandas(_compare(threshold), "node long, links long, root long")
+    needs = tiles(pairs, max(1, min(TILE, TILE_BYTES // (2 * BLOCK * size * 8))))
+    return (needs.join(blocks.select("seq", "nodes", "weights", "units"), "seq").groupBy("tile_a", "tile_b")
+            .applyInPandas(_compare(threshold), "node long, links long, root long"))
