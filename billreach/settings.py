@@ -39,16 +39,17 @@ class RunSettings:
 
     ``as_of`` is the single UTC clock of the run: suppression windows,
     posting months and history times all read it, so reruns are repeatable.
-    ``hash_key`` is the key of the account pseudonym in contact history.
+    ``hash_key`` is the key of the account pseudonym in contact history, and
+    ``seal_key`` that of message bodies, 32 bytes as URL-safe base64. Neither
+    has a default, so no run uses a key that anybody knows by oversight.
     """
 
     extract_day: dt.date = dt.date(2026, 9, 15)
     region: int = 2
     as_of: dt.datetime = dt.datetime(2026, 9, 16, 8, 0, 0, tzinfo=dt.timezone.utc)
     run_id: str = "run-20260916-0001"
-    hash_key: str = "test-secret"
-    # 32-byte sealing key as URL-safe base64 (a development key; pass a real one per run).
-    seal_key: str = "MDEyMzQ1Njc4OWFiY2RlZjAxMjM0NTY3ODlhYmNkZWY="
+    hash_key: str = field(kw_only=True, repr=False)
+    seal_key: str = field(kw_only=True, repr=False)
     suppression_window_days: int = 30
     domain: str = DOMAIN
     templates: Templates = field(default_factory=Templates)
@@ -69,4 +70,5 @@ class RunSettings:
         return replace(self, **kwargs)
 
 
-DEFAULT_SETTINGS = RunSettings()
+#: Settings for development and tests, with keys that are no secret.
+DEFAULT_SETTINGS = RunSettings(hash_key="test-secret", seal_key="MDEyMzQ1Njc4OWFiY2RlZjAxMjM0NTY3ODlhYmNkZWY=")

@@ -12,10 +12,10 @@ from billreach.operators import history as hist
 from billreach.operators import messages as msg
 from billreach.operators.delivery import AcceptingTransport, RecordingTransport
 from billreach.plans.campaigns import RunOutputs, run_campaign
-from billreach.settings import PENDING_CREDITS, RunSettings
+from billreach.settings import DEFAULT_SETTINGS, PENDING_CREDITS
 from billreach.streaming import work_stream as ws
 
-S = RunSettings()
+S = DEFAULT_SETTINGS
 CREDIT = "struct<promo_id:string,phone_number:string,srv_accs_id:bigint,credit_amount:decimal(18,2)," \
          "effective_date:date,added_date:date>"
 PENDING_DDL = ("ban string, acct_id bigint, curr_fan_id string, platform_handler string, current_credit_count bigint, "
