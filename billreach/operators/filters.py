@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billreach.functions.normalize import not_soft_deleted, promo_key, usable_promo_id
@@ -58,6 +58,13 @@ def soft_delete_filter(rows: DataFrame, column: str = "del_ind") -> DataFrame:
     return rows.filter(not_soft_deleted(column))
 
 
+def final_application() -> Column:
+    """True where an undeleted transaction version records that all of a promotion's credits were applied."""
+    applied, total = F.col("adj_cnt_nbr"), F.col("bl_cyc_cnt_nbr")
+    return ((total > 0) & (applied == total) & (F.upper(F.trim("promo_sts_cd")) == "F")
+            & (F.col("crdt_start_seq_nbr") == 1) & not_soft_deleted("del_ind"))
+
+
 def completed_promo_filter(promo_transaction: DataFrame, trade_in_ids: DataFrame,
                            extract_day: dt.date, last_day: dt.date | None = None) -> DataFrame:
     """Transaction versions loaded on the extract day that record a final application.
@@ -72,13 +79,7 @@ def completed_promo_filter(promo_transaction: DataFrame, trade_in_ids: DataFrame
     end = dt.datetime.combine(last_day or extract_day, dt.time()) + dt.timedelta(days=1)
     t = promo_transaction.filter(
         (F.col("load_dt_tm") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("load_dt_tm") < F.lit(end).cast("timestamp_ntz"))
-        & F.col("adj_cnt_nbr").isNotNull() & F.col("bl_cyc_cnt_nbr").isNotNull()
-        & (F.col("bl_cyc_cnt_nbr") > 0)
-        & (F.col("adj_cnt_nbr") == F.col("bl_cyc_cnt_nbr"))
-        & (F.upper(F.trim("promo_sts_cd")) == "F")
-        & (F.col("crdt_start_seq_nbr") == 1)
-        & not_soft_deleted("del_ind"))
+        & (F.col("load_dt_tm") < F.lit(end).cast("timestamp_ntz")) & final_application())
     t = promo_id_cleanse(t).withColumn("extract_day", F.to_date("load_dt_tm"))
     return t.join(trade_in_ids.select(F.col("cpc_promo_id").alias("promo_key")), "promo_key", "left_semi")
 

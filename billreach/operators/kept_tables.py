@@ -60,13 +60,15 @@ def upsert(incoming: DataFrame, table: str, keys: tuple[str, ...], version: str,
     if stored is not None:
         parts = int(next(c for c in stored.columns if c.startswith(_PART)).removeprefix(_PART))
     part = f"{_PART}{parts}"
-    incoming = materialize(incoming.withColumn(part, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")),
-                           scratch_path(incoming.sparkSession, "upsert-incoming"))
     places = [*folders, part]
-    if stored is not None:
-        touched = [r[0] for r in incoming.select(_folder(places)).distinct().collect()]
-        stored = stored.where(_folder(places).isin(touched))
-    merged = materialize(latest_versions(stored, incoming, keys, version), scratch_path(incoming.sparkSession, "upsert-merged"))
+    merged = incoming.withColumn(part, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
+    if stored is None:
+        merged = latest_versions(None, merged, keys, version)
+    else:
+        merged = materialize(merged, scratch_path(incoming.sparkSession, "upsert-incoming"))
+        touched = [r[0] for r in merged.select(_folder(places)).distinct().collect()]
+        merged = materialize(latest_versions(stored.where(_folder(places).isin(touched)), merged, keys, version),
+                             scratch_path(incoming.sparkSession, "upsert-merged"))
     (merged.hint("rebalance", *places).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*places).parquet(table))
 

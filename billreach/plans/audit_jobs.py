@@ -18,11 +18,12 @@ from billreach.functions.normalize import numeric_id, promo_key
 from billreach.operators import filters, joins
 from billreach.operators import history as hist
 from billreach.operators.delivery import AcceptingTransport
+from billreach.operators.rules import contact_resolve
 from billreach.plans import audience
 from billreach.plans.campaigns import RunOutputs, run_campaign
 from billreach.plans.extract_jobs import _src
 from billreach.session import scratch_path
-from billreach.settings import DEFAULT_SETTINGS, PENDING_CREDITS, RunSettings
+from billreach.settings import DEFAULT_SETTINGS, PENDING_CREDITS, PROMOTION_EXPIRY, RunSettings
 
 #: Bounds that take in every extract day.
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(9999, 12, 30)
@@ -228,3 +229,64 @@ def promotion_end_forecast(spark: SparkSession, tables_dir: str, settings: RunSe
     rows = joins.segment_semi_join(kept.join(lines, ["srv_accs_id", "acct_id"]), filters.segment_fans(src.org_hierarchy))
     return rows.join(accounts, "acct_id").groupBy("ban", "last_credit_month").agg(
         F.count("*").alias("promo_count"), (-_total("promo_amt")).cast("decimal(38,2)").alias("bill_increase"))
+
+
+def announced_promotion_review(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every promotion that daily promotion-expiry runs announce: how often, with which amounts, and whether it still holds.
+
+    It is withdrawn if its newest version no longer records a final
+    application. Of versions that tie for newest, one that does is enough.
+    """
+    src = _src(spark, tables_dir)
+    latest = audience.latest_completed_versions(src, settings.with_day(FIRST_DAY), LAST_DAY)
+    told = joins.promo_account_join(latest, src.subscription, src.billing_account, src.bill_cycle, src.bill_statement, settings.region)
+    told = joins.segment_semi_join(told, filters.segment_fans(src.org_hierarchy))
+    keys, on_day = ["srv_accs_id", "promo_key", "promo_seq_nbr"], F.struct("extract_day", "promo_amt")
+    told = told.groupBy(*keys).agg(
+        F.max("acct_nbr").alias("ban"), F.countDistinct("extract_day").alias("announced_days"),
+        F.min(on_day).alias("first"), F.max(on_day).alias("last"))
+    # A missing time counts as the newest, as it does when a day's version is chosen.
+    times = [c for name in ("updt_dt_tm", "load_dt_tm", "trans_tstz") for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    newest = (src.promo_transaction.groupBy("srv_accs_id", promo_key("promo_id").alias("promo_key"), "promo_seq_nbr")
+              .agg(F.max(F.struct(*times, "promo_amt", "acct_id", F.coalesce(filters.final_application(), F.lit(False)).alias("holds"))).alias("newest")))
+    n = newest.select(*[F.col(k).alias(f"_{k}") for k in keys], "newest.holds")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return told.join(n, same).select(
+        *keys, "ban", F.col("first.extract_day").alias("first_day"), F.col("last.extract_day").alias("last_day"), "announced_days",
+        F.col("first.promo_amt").alias("first_amount"), F.col("last.promo_amt").alias("last_amount"), (~F.col("holds")).alias("withdrawn"))
+
+
+#: What became of an account that a run should have messaged: the first of these that one of its events says.
+RECORDED = [hist.CONTACTED, hist.FAILED, hist.SUPPRESSED, hist.EXCLUDED]
+
+
+def outreach_gap_report(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2026, 9, 1),
+                        last_day: dt.date = dt.date(2026, 9, 15), settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Who should have been messaged on each day against what contact history records of the run on the next date.
+
+    ``outcome`` is one of ``RECORDED``, or NO_CHANNEL for accounts without
+    an email and a phone, or MISSED. ``events`` counts the account's events of that run, each once.
+    """
+    src = _src(spark, tables_dir)
+    s = settings.with_day(first_day)
+    due = None
+    for campaign, rows in ((PENDING_CREDITS, audience.pending_credits_audience(src, s, ordered=False, last_day=last_day)),
+                           (PROMOTION_EXPIRY, audience.promotion_expiry_audience(src, s, ordered=False, last_day=last_day))):
+        reachable = F.bool_or(F.col("email").isNotNull() | F.col("phone").isNotNull())
+        one = (contact_resolve(rows).groupBy("extract_day", F.lit(campaign).alias("campaign_id"), "ban")
+               .agg(reachable.alias("reachable")))
+        due = one if due is None else due.unionByName(one)
+    due = due.withColumns({"ban_hash": ban_hash("ban", settings.hash_key), "run_day": F.date_add("extract_day", 1)})
+
+    start, end = (F.lit(dt.datetime.combine(d + dt.timedelta(days=n), dt.time(), dt.timezone.utc).isoformat()).cast("timestamp")
+                  for d, n in ((first_day, 1), (last_day, 2)))
+    events = src.contact_history.filter((F.col("contact_ts") >= start) & (F.col("contact_ts") < end)
+                                        & F.col("campaign_id").isin(PENDING_CREDITS, PROMOTION_EXPIRY))
+    events = hist.migrate_history_keys(events, settings.hash_key, [PROMOTION_EXPIRY])
+    rank = F.array_position(F.array(*map(F.lit, RECORDED)), F.col("status"))
+    found = events.groupBy("campaign_id", "ban_hash", F.to_date("contact_ts").alias("run_day")).agg(
+        F.countDistinct("event_id").alias("events"), F.min(F.when(rank > 0, rank)).alias("recorded"))
+    silent = F.when(F.col("reachable"), F.lit("MISSED")).otherwise(F.lit("NO_CHANNEL"))
+    return due.join(found, ["campaign_id", "ban_hash", "run_day"], "left").select(
+        "extract_day", "campaign_id", "ban", F.coalesce(F.get(F.array(*map(F.lit, RECORDED)), F.col("recorded").cast("int") - 1), silent).alias("outcome"),
+        F.coalesce("events", F.lit(0)).alias("events"))

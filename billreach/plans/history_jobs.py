@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billreach.functions.crypto import ban_hash
-from billreach.functions.frames import existing
+from billreach.functions.frames import existing, materialize
 from billreach.operators import history as hist
 from billreach.operators.delivery import AcceptingTransport, Transport, final_status
-from billreach.operators.kept_tables import read_kept, upsert
+from billreach.operators.kept_tables import latest_versions, read_kept, upsert
 from billreach.operators.routing import active_campaign_gate as gate
 from billreach.operators.routing import campaign_configs, campaign_route as route
 from billreach.plans import audience
@@ -220,7 +220,7 @@ def upsert_records(incoming: DataFrame, table: str) -> DataFrame:
 
 def promotion_expiry_campaign(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT_SETTINGS,
                               transport: Transport | None = None) -> DataFrame:
-    """One promotion-expiry run: payloads, hand-off, history and upserted audience records."""
+    """One promotion-expiry run: payloads, hand-off, history and the run's own audience records."""
     src = _src(spark, tables_dir)
     candidates = audience.promotion_expiry_candidates(src, settings)
     outputs = RunOutputs(scratch_path(spark, "promotion-expiry-run"))
@@ -228,6 +228,6 @@ def promotion_expiry_campaign(spark: SparkSession, tables_dir: str, settings: Ru
                  transport or AcceptingTransport())
     records = audience_records(spark.read.parquet(outputs.outcomes), spark.read.parquet(outputs.work),
                                PROMOTION_EXPIRY, settings)
-    table = upsert_records(records, f"{outputs.root}/audience")
+    table = materialize(latest_versions(None, records, RECORD_KEYS, "updated_ts"), f"{outputs.root}/audience")
     return table.select("run_id", "campaign_id", "customer_id", "ban", "fan", "channel_count",
                         "eligibility_status", "handoff_status")
