@@ -2,9 +2,10 @@
 
 A line's tokens are its five-word shingles, put in one order for all lines,
 rarest first. Two sets can only be similar enough if their first few tokens in
-that order meet, so only these prefixes are joined. Length and position rule
-out most of what meets; the rest is verified on the whole sets. Lines with the
-same set are one row of the join, however often they occur.
+that order meet, so only these prefixes are joined. Length and the number of
+tokens that two prefixes share rule out most of what meets; the rest is
+verified on the whole sets. Lines with the same set are one row of the join,
+however often they occur.
 """
 
 from __future__ import annotations
@@ -30,18 +31,18 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _worded(lines: DataFrame) -> DataFrame:
-    """Lines with the hashes of their ``words`` in place of the text."""
-    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
-    return lines.withColumn("words", F.transform(words, lambda word: F.xxhash64(word))).drop("text")
+    """Lines with their ``words`` in place of the text."""
+    return lines.withColumn("words", F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")).drop("text")
 
 
-def _starts(n: int) -> Column:
-    """Where the shingles of a line begin; a line of fewer than n words has one."""
-    return F.sequence(F.lit(0), F.greatest(F.size("words") - n, F.lit(0)))
+def _shingle(first: Column, at: Column, n: int) -> Column:
+    """Hash of the n words that begin with the word ``first`` at ``at``."""
+    return F.xxhash64(first, *[F.get("words", at + i) for i in range(1, n)])
 
 
-def _shingle(at: Column, n: int) -> Column:
-    return F.xxhash64(*[F.get("words", at + i) for i in range(n)])
+def _shingles(n: int) -> Column:
+    """How many shingles a line has; a line of fewer than n words has one."""
+    return F.greatest(F.size("words") - (n - 1), F.lit(1))
 
 
 def _rarity(lines: DataFrame, n: int) -> Column:
@@ -49,21 +50,26 @@ def _rarity(lines: DataFrame, n: int) -> Column:
 
     Counts are levels on a logarithmic scale, moved to the bits over a token's own.
     """
-    counter = F.pmod(_shingle(F.col("at"), n), F.lit(COUNTERS)).alias("counter")
-    counted = lines.select("words", F.explode(_starts(n)).alias("at")).groupBy(counter).agg(F.count("*").alias("n"))
+    at = F.col("at")
+    counter = F.pmod(_shingle(F.get("words", at), at, n), F.lit(COUNTERS)).alias("counter")
+    counted = (lines.select("words", F.explode(F.sequence(F.lit(0), _shingles(n) - 1)).alias("at"))
+               .groupBy(counter).agg(F.count("*").alias("n")))
     levels = {r.counter: int(8 * math.log2(r.n + 1)) for r in counted.collect()}
     return F.split(F.lit(",".join(str(levels.get(i, 0) << TOKEN_BITS) for i in range(COUNTERS))), ",").cast("array<long>")
 
 
 def _tokens(rarity: Column, n: int) -> Column:
     """The distinct tokens of a line, rarest first: each is its rarity followed by its hash."""
-    def token(at: Column) -> Column:
-        return _shingle(at, n)
-
     def ranked(t: Column) -> Column:
         return F.get(rarity, F.pmod(t, F.lit(COUNTERS)).cast("int")).bitwiseOR(t.bitwiseAND(F.lit((1 << TOKEN_BITS) - 1)))
 
-    return F.sort_array(F.array_distinct(F.transform(F.transform(_starts(n), token), ranked)))
+    hashes = F.slice(F.transform("words", lambda word, at: _shingle(word, at, n)), F.lit(1), _shingles(n))
+    return F.sort_array(F.array_distinct(F.transform(hashes, ranked)))
+
+
+def _prefix(size: Column, threshold: float) -> Column:
+    """How many of a set's first tokens are sure to meet those of any set that is similar enough."""
+    return size - F.ceil(size * threshold - 1e-9).cast("int") + 1
 
 
 def _name(tokens: str) -> Column:
@@ -87,26 +93,29 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = _lines(docs, id_col, text_col)
     worded = _worded(lines.where(F.col("text").rlike(r"[\p{L}\p{N}]")))
     rarity = _rarity(worded, n)
-    prefix = F.size("tokens") - F.ceil(F.size("tokens") * threshold).cast("int") + 1
     marked = written(worded.select("id", "line", _tokens(rarity, n).alias("tokens")).select(
-        "id", "line", _name("tokens").alias("name"), F.size("tokens").alias("size"), F.slice("tokens", 1, prefix).alias("prefix")), "lines")
-
-    heads = marked.where("size > 1").select("name", "size", "prefix").distinct().select("name", "size", F.posexplode("prefix").alias("at", "token"))
-    one, two = (heads.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "size", "at")]) for side in "ab")
-    reach = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-    pairs = written(one.join(two, "token").where("name_a < name_b")
-                    .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
-                    .where(reach >= threshold / (1 + threshold) * (F.col("size_a") + F.col("size_b")) - 1e-9)
-                    .select("name_a", "name_b").distinct(), "line-pairs")
-
-    needed = pairs.select("name_a").union(pairs.select("name_b")).distinct().toDF("name")
-    places = marked.join(needed, "name").groupBy("name").agg(
-        F.min(F.struct("id", "line")).alias("place"), F.count("*").alias("n")).select("name", "place.*", "n")
+        "id", "line", _name("tokens").alias("name"), F.size("tokens").alias("size"),
+        F.slice("tokens", F.lit(1), _prefix(F.size("tokens"), threshold)).alias("prefix")), "lines")
+
+    key = F.xxhash64("name").alias("key")
+    heads = marked.where("size > 1").select(key, "size", "prefix").distinct().select("key", "size", F.explode("prefix").alias("token"))
+    one, two = (heads.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size")]) for side in "ab")
+    # Of two prefixes, the one that ends earlier in the order shares nothing with the other set but what the prefixes share.
+    rest = F.greatest(*[F.col(c) - _prefix(F.col(c), threshold) for c in ("size_a", "size_b")])
+    pairs = written(one.join(two, "token").where("key_a < key_b")
+                    .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9)
+                    .groupBy("key_a", "key_b", "size_a", "size_b").agg(F.count("*").alias("shared"))
+                    .where(F.col("shared") + rest >= threshold / (1 + threshold) * (F.col("size_a") + F.col("size_b")) - 1e-9)
+                    .select("key_a", "key_b"), "line-pairs")
+
+    needed = pairs.select("key_a").union(pairs.select("key_b")).distinct().toDF("key")
+    places = marked.select("id", "line", "name", key).join(needed, "key").groupBy("key", "name").agg(
+        F.min(F.struct("id", "line")).alias("place"), F.count("*").alias("n")).select("key", "name", "place.*", "n")
     sets = written(_worded(lines.join(written(places, "line-places"), ["id", "line"])).dropDuplicates(["name"])
-                   .select("name", "n", _tokens(rarity, n).alias("tokens")), "line-sets")
+                   .select("key", "name", "n", _tokens(rarity, n).alias("tokens")), "line-sets")
     checked = pairs
     for side in "ab":
-        checked = checked.join(sets.select(*[F.col(c).alias(f"{c}_{side}") for c in ("name", "n", "tokens")]), f"name_{side}")
+        checked = checked.join(sets.select(*[F.col(c).alias(f"{c}_{side}") for c in ("key", "name", "n", "tokens")]), f"key_{side}")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     links = written(checked.withColumn("common", common)
                     .where(F.col("common") >= threshold * (F.size("tokens_a") + F.size("tokens_b") - F.col("common")))
