@@ -58,6 +58,8 @@ def read_candidates_json(spark: SparkSession, path: str, campaign_id: str) -> Da
 
     Unknown keys are ignored and absent keys become null; a missing path is
     an error, not an empty result.
+    One task reads a whole array, so large extracts should come as a folder
+    of several files.
     """
     df = spark.read.schema(file_schema(campaign_id)).option("multiLine", True).json(path)
     return _lower_columns(df, campaign_id)
