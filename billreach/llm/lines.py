@@ -22,6 +22,8 @@ from billreach.llm.tables import text_of, written
 COUNTERS = 1 << 14
 #: Bits of a token's hash; those above hold its rarity.
 TOKEN_BITS = 53
+#: Bits of the map that tells which lines may be wanted again.
+SLOTS = 1 << 25
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -72,6 +74,17 @@ def _prefix(size: Column, threshold: float) -> Column:
     return size - F.ceil(size * threshold - 1e-9).cast("int") + 1
 
 
+def _likely(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines at ``places`` and few others, found without a shuffle of the texts.
+
+    Places are marked in a bitmap of fixed size by their hash, which is small enough for every task.
+    """
+    slot = F.pmod(F.xxhash64("id", "line"), F.lit(SLOTS))
+    word, bit = F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(F.lit(63)).cast("int")
+    marks = places.select(word, F.expr("1L").alias("one"), bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(one, bit))").alias("marks"))
+    return lines.select("*", word).join(F.broadcast(marks), "word").where(F.getbit("marks", bit) == 1).drop("word", "marks")
+
+
 def _name(tokens: str) -> Column:
     """A 128-bit name of a token set."""
     halves = [F.lpad(F.hex(F.xxhash64(c)), 16, "0") for c in (F.col(tokens), F.reverse(tokens))]
@@ -111,7 +124,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     needed = pairs.select("key_a").union(pairs.select("key_b")).distinct().toDF("key")
     places = marked.select("id", "line", "name", key).join(needed, "key").groupBy("key", "name").agg(
         F.min(F.struct("id", "line")).alias("place"), F.count("*").alias("n")).select("key", "name", "place.*", "n")
-    sets = written(_worded(lines.join(written(places, "line-places"), ["id", "line"])).dropDuplicates(["name"])
+    places = written(places, "line-places")
+    sets = written(_worded(_likely(lines, places).join(places, ["id", "line"])).dropDuplicates(["name"])
                    .select("key", "name", "n", _tokens(rarity, n).alias("tokens")), "line-sets")
     checked = pairs
     for side in "ab":
