@@ -20,6 +20,9 @@ CANDIDATE_FIELDS = {PENDING_CREDITS: PENDING_CANDIDATE_FIELDS, PROMOTION_EXPIRY:
 ITEM_FIELDS = {PENDING_CREDITS: CREDIT_ITEM_FIELDS, PROMOTION_EXPIRY: PROMO_ITEM_FIELDS}
 ITEM_COLUMN = {PENDING_CREDITS: "credit_details", PROMOTION_EXPIRY: "promo_details"}
 
+# Text fields that files may write as JSON numbers.
+PHONE_FIELDS = {"cg_phone_nbr", "phone_number"}
+
 # Optional credit item fields the rules read when a file supplies them.
 OPTIONAL_CREDIT_FIELDS = [("credit_type", "string"), ("credit_name", "string"), ("posting_date", "string")]
 
@@ -33,23 +36,28 @@ def _item_array(campaign_id: str, upper: bool) -> str:
     return f"array<{struct_ddl(_item_fields(campaign_id), upper=upper)}>"
 
 
+def _phones_as_variants(fields: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    return [(name, "variant" if name in PHONE_FIELDS else dtype) for name, dtype in fields]
+
+
 def file_schema(campaign_id: str) -> str:
-    """DDL of a candidate file record: upper-case names, items with optional fields."""
-    parts = []
-    for name, dtype in CANDIDATE_FIELDS[campaign_id]:
-        if name == ITEM_COLUMN[campaign_id]:
-            dtype = _item_array(campaign_id, upper=True)
-        parts.append(f"`{name.upper()}` {dtype}")
-    return ", ".join(parts)
+    """DDL of a candidate file record: upper-case names, items with optional fields.
+
+    Phone numbers are variants, which take texts and numbers alike. For a
+    number in a text field Spark would go back to the file, once for each.
+    """
+    items = f"array<{struct_ddl(_phones_as_variants(_item_fields(campaign_id)), upper=True)}>"
+    return ", ".join(f"`{name.upper()}` {items if name == ITEM_COLUMN[campaign_id] else dtype}"
+                     for name, dtype in _phones_as_variants(CANDIDATE_FIELDS[campaign_id]))
 
 
 def _lower_columns(df: DataFrame, campaign_id: str) -> DataFrame:
     cols = []
-    for name, _ in CANDIDATE_FIELDS[campaign_id]:
+    for name, dtype in CANDIDATE_FIELDS[campaign_id]:
         c = F.col(f"`{name.upper()}`")
         if name == ITEM_COLUMN[campaign_id]:
             c = c.cast(_item_array(campaign_id, upper=False))
-        cols.append(c.alias(name))
+        cols.append((c.cast(dtype) if name in PHONE_FIELDS else c).alias(name))
     return df.select(*cols)
 
 
