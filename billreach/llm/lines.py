@@ -61,11 +61,15 @@ def _rarity(lines: DataFrame, n: int) -> Column:
 
 
 def _tokens(rarity: Column, n: int) -> Column:
-    """The distinct tokens of a line, rarest first: each is its rarity followed by its hash."""
+    """The distinct tokens of a line, rarest first: each is its rarity followed by its hash.
+
+    None can be null, so Spark sorts them as plain numbers.
+    """
     def ranked(t: Column) -> Column:
-        return F.get(rarity, F.pmod(t, F.lit(COUNTERS)).cast("int")).bitwiseOR(t.bitwiseAND(F.lit((1 << TOKEN_BITS) - 1)))
+        level = F.coalesce(F.get(rarity, F.pmod(t, F.lit(COUNTERS)).cast("int")), F.lit(0).cast("long"))
+        return level.bitwiseOR(t.bitwiseAND(F.lit((1 << TOKEN_BITS) - 1)))
 
-    hashes = F.slice(F.transform("words", lambda word, at: _shingle(word, at, n)), F.lit(1), _shingles(n))
+    hashes = F.transform(F.slice("words", F.lit(1), _shingles(n)), lambda word, at: _shingle(word, at, n))
     return F.sort_array(F.array_distinct(F.transform(hashes, ranked)))
 
 
