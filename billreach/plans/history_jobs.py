@@ -222,7 +222,7 @@ def promotion_expiry_campaign(spark: SparkSession, tables_dir: str, settings: Ru
                               transport: Transport | None = None) -> DataFrame:
     """One promotion-expiry run: payloads, hand-off, history and the run's own audience records."""
     src = _src(spark, tables_dir)
-    candidates = audience.promotion_expiry_candidates(src, settings)
+    candidates = audience.promotion_expiry_candidates(src, settings, with_channels=True)
     outputs = RunOutputs(scratch_path(spark, "promotion-expiry-run"))
     run_campaign(spark, candidates, PROMOTION_EXPIRY, settings, src.contact_history, outputs,
                  transport or AcceptingTransport())
