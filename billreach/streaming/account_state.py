@@ -1,10 +1,14 @@
 """What the stream remembers of each account while it delivers its work.
 
-One state per campaign and account holds the latest contacts inside the
-suppression window and the deliveries tried so far. An account's work items
-are decided one after the other in the task that holds its state, so a contact
-counts for the next item of the same micro-batch as well as for later ones.
-Everything expires with the suppression window.
+One state per campaign and account holds what became of each of its work items:
+when it led to a contact, why it was held and the deliveries tried so far. An
+account's work items are decided one after the other in the task that holds its
+state, so a contact counts for the next item of the same micro-batch as well as
+for later ones. Contacts from elsewhere come with the work. An entry expires
+when its work item was left alone for as long as the suppression window.
+
+Each access to the state is a call to another process, so an account's entries
+are read once and an entry is written once per delivery.
 """
 
 from __future__ import annotations
@@ -20,9 +24,9 @@ from billreach.operators.rules import SUPPRESSION_REASON_DEFAULT
 
 DAY_MS = 24 * 60 * 60 * 1000
 
-#: One row per work item, with the payload of every channel that is still to be served.
+#: One row per work item, with the account's latest contact by other work and the payload of every channel still to be served.
 READY_SCHEMA = ("campaign_id string, run_id string, ban string, ban_hash string, account_id string, fan string, work_key string, "
-                "manual_run boolean, enqueued_ts timestamp, delivery int, "
+                "manual_run boolean, enqueued_ts timestamp, delivery int, contact_us long, contact_reason string, "
                 "channels array<struct<channel_type: string, transaction_id: string, payload: string>>")
 #: One row per channel served or held, or one without a channel where the account has none.
 RESULT_SCHEMA = ("campaign_id string, run_id string, ban string, ban_hash string, account_id string, fan string, work_key string, "
@@ -39,6 +43,15 @@ class Delivery(NamedTuple):
     number: int
 
 
+class WorkState(NamedTuple):
+    """What became of a work item: its contact, why it is held, and the last delivery tried on each channel."""
+
+    contact_us: int | None = None
+    held: str | None = None
+    email: int = 0
+    sms: int = 0
+
+
 #: Hands one payload over and returns ``(http_status, body)``, or raises on a transport error.
 Send = Callable[[Delivery], tuple[int, str]]
 
@@ -57,52 +70,39 @@ class AccountDelivery(StatefulProcessor):
         self.since_us, self.now_us = since_us, now_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.contacts = handle.getMapState("contacts", "work string", "contact_us long, reason string", self.window_ms)
-        self.held = handle.getMapState("held", "work string", "reason string", self.window_ms)
-        self.tried = handle.getMapState("tried", "transaction string", "delivery int", self.window_ms)
-
-    def handleInitialState(self, key: Any, initialState: Row, timerValues: Any) -> None:
-        """Take over the account's contacts from the history."""
-        for contact in initialState.contacts:
-            self.contacts.updateValue((contact["work"] or "",), (contact["contact_us"], contact["reason"]))
+        self.works = handle.getMapState("works", "work string", "contact_us long, held string, email int, sms int", self.window_ms)
 
     def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        contacts = {work: tuple(last) for (work,), last in self.contacts.iterator()}
+        works = {work: WorkState(*state) for (work,), state in self.works.iterator()}
         for item in sorted(rows, key=lambda row: (row.enqueued_ts is None, row.enqueued_ts, row.work_key)):
-            work = (item.work_key,)
-            known = self.held.containsKey(work)
-            reason = self.held.getValue(work)[0] if known else self._reason_to_hold(item, contacts)
-            if not known:
-                self.held.updateValue(work, (reason,))
-            if reason is not None:
-                if not known:
-                    for channel, suffix in ((EMAIL, "-email"), (SMS, "-sms")):
-                        yield self._result(item, channel, item.work_key + suffix, suppressed=True, reason_code=reason)
-            elif not item.channels and not known:
+            before = works.get(item.work_key)
+            state = before or WorkState(held=self._reason_to_hold(item, works))
+            if before is None and state.held is not None:
+                for channel, suffix in ((EMAIL, "-email"), (SMS, "-sms")):
+                    yield self._result(item, channel, item.work_key + suffix, suppressed=True, reason_code=state.held)
+            elif before is None and not item.channels:
                 yield self._result(item)
-            for channel in item.channels if reason is None else ():
-                if self._is_new(channel["transaction_id"], item.delivery):
+            for channel in item.channels if state.held is None else ():
+                tried = channel["channel_type"].lower()
+                if getattr(state, tried) < item.delivery:
                     answer = self._sent(item, channel)
-                    if (answer.get("status_code") or 999) < 300:
-                        contacts[item.work_key] = (self.now_us, None)
-                        self.contacts.updateValue(work, contacts[item.work_key])
+                    accepted = (answer.get("status_code") or 999) < 300
+                    state = state._replace(**{tried: item.delivery}, contact_us=self.now_us if accepted else state.contact_us)
                     yield self._result(item, **channel, **answer)
+            if state != before:
+                works[item.work_key] = state
+                self.works.updateValue((item.work_key,), tuple(state))
 
     def close(self) -> None:
         pass
 
-    def _reason_to_hold(self, item: Row, contacts: dict[str, tuple[int, str | None]]) -> str | None:
+    def _reason_to_hold(self, item: Row, works: dict[str, WorkState]) -> str | None:
         """The reason of the latest contact in the window that other work made, or None if there is none."""
         if item.manual_run or item.campaign_id not in self.suppressing:
             return None
-        others = [last for work, last in contacts.items() if work != item.work_key and last[0] >= self.since_us]
-        return (max(others, key=lambda last: last[0])[1] or SUPPRESSION_REASON_DEFAULT) if others else None
-
-    def _is_new(self, transaction_id: str, delivery: int) -> bool:
-        if self.tried.containsKey((transaction_id,)) and self.tried.getValue((transaction_id,))[0] >= delivery:
-            return False
-        self.tried.updateValue((transaction_id,), (delivery,))
-        return True
+        others = [(state.contact_us, None) for work, state in works.items() if work != item.work_key]
+        recent = [last for last in ((item.contact_us, item.contact_reason), *others) if last[0] is not None and last[0] >= self.since_us]
+        return (max(recent, key=lambda last: last[0])[1] or SUPPRESSION_REASON_DEFAULT) if recent else None
 
     def _sent(self, item: Row, channel: dict[str, str]) -> dict[str, Any]:
         if self.send is None or item.manual_run:

@@ -2,8 +2,8 @@
 
 ``run_work_stream`` takes work messages to the gateway in two streams. The
 first opens, parses and routes each micro-batch of the message table, collapses
-repeated idempotency keys and renders a payload per channel into a table of
-ready work. The second keeps a state per campaign and account
+repeated idempotency keys, looks up when their accounts were contacted last and
+renders a payload per channel into a table of ready work. The second keeps a state per campaign and account
 (:mod:`billreach.streaming.account_state`), which holds work of accounts
 contacted lately and hands the rest over. A message whose hand-off failed goes
 back to the ready work with its delivery count; one that is hopeless, or failed
@@ -122,9 +122,16 @@ def earliest_per_key(candidates: DataFrame) -> DataFrame:
     return audience.one_row_per_ban(candidates, keys=("idempotency_key",), first=(earliest(F.col("enqueued_ts")),))
 
 
-def ready_work(work: DataFrame, campaign_id: str, settings: RunSettings) -> DataFrame:
-    """One row per work item with the rendered payload of each channel that its account has."""
+def ready_work(work: DataFrame, campaign_id: str, settings: RunSettings, history: DataFrame | None = None) -> DataFrame:
+    """One row per work item with the rendered payload of each channel that its account has.
+
+    Where the campaign suppresses, ``history`` gives the account's latest contact by other work.
+    """
     rows = prepare_work(earliest_per_key(context_candidates(work, campaign_id)), campaign_id, settings)
+    contact_us, contact_reason = F.lit(None).cast("long"), F.lit(None).cast("string")
+    if CAMPAIGNS[campaign_id].suppress and history is not None:
+        rows = hist.with_last_contact(rows, history, campaign_id, settings.as_of, settings.suppression_window_days, work_key="work_key")
+        contact_us, contact_reason = F.unix_micros("last_contact.contact_ts"), F.col("last_contact.reason_code")
     found = []
     for channel, address in ((EMAIL, "email"), (SMS, "phone")):
         rows = campaign_payloads(rows.withColumns({
@@ -135,29 +142,20 @@ def ready_work(work: DataFrame, campaign_id: str, settings: RunSettings) -> Data
     return rows.select(
         F.lit(campaign_id).alias("campaign_id"), "run_id", "ban", "ban_hash", F.col("acct_id").cast("string").alias("account_id"),
         F.col("curr_fan_id").alias("fan"), "work_key", "manual_run", "enqueued_ts", F.lit(1).alias("delivery"),
-        F.array_compact(F.array(*found)).alias("channels"))
+        contact_us.alias("contact_us"), contact_reason.alias("contact_reason"), F.array_compact(F.array(*found)).alias("channels"))
 
 
-def prepare_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outputs: StreamOutputs, settings: RunSettings) -> None:
+def prepare_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outputs: StreamOutputs, settings: RunSettings,
+                  history_base: DataFrame | None = None) -> None:
     """Turn one micro-batch of messages into ready work and rejected messages."""
     good, rejected = open_and_route(batch, settings.seal_key)
     rejected.write.mode("overwrite").parquet(f"{outputs.rejected}/batch={batch_id}")
-    materialize_once(spark, lambda: reduce(DataFrame.unionByName, (
-        ready_work(good.filter(F.col("route") == campaign_id), campaign_id, settings) for campaign_id in REGISTERED_CAMPAIGNS)),
-        f"{outputs.ready}/prepared-{batch_id}")
-
-
-def known_contacts(spark: SparkSession, outputs: StreamOutputs, settings: RunSettings, history_base: DataFrame | None) -> DataFrame:
-    """Each account's latest contacts within the suppression window, with which the state begins."""
     stored = existing(lambda: hist.read_history(spark, outputs.history))
     histories = [h.select(*hist.HISTORY_COLUMNS) for h in (history_base, stored) if h is not None]
-    contact = "transform(_contacts, c -> struct(c.work as work, unix_micros(c.last.contact_ts) as contact_us, c.last.reason_code as reason))"
-    schema = "campaign_id string, ban_hash string, contacts array<struct<work: string, contact_us: bigint, reason: string>>"
-    found = spark.createDataFrame([], schema)
-    for campaign_id in (c for c, rules in CAMPAIGNS.items() if rules.suppress and histories):
-        recent = hist.recent_contacts(reduce(DataFrame.unionByName, histories), campaign_id, settings.as_of, settings.suppression_window_days)
-        found = found.unionByName(recent.select(F.lit(campaign_id).alias("campaign_id"), "ban_hash", F.expr(contact).alias("contacts")))
-    return found
+    history = reduce(DataFrame.unionByName, histories) if histories else None
+    materialize_once(spark, lambda: reduce(DataFrame.unionByName, (
+        ready_work(good.filter(F.col("route") == campaign_id), campaign_id, settings, history) for campaign_id in REGISTERED_CAMPAIGNS)),
+        f"{outputs.ready}/prepared-{batch_id}")
 
 
 def delivery_outcomes(answered: DataFrame) -> DataFrame:
@@ -218,10 +216,8 @@ def deliver_ready_work(spark: SparkSession, checkpoint: str, outputs: StreamOutp
     as_of_us = int(settings.as_of.timestamp() * 1_000_000)
     days = settings.suppression_window_days
     processor = AccountDelivery(send, [c for c, rules in CAMPAIGNS.items() if rules.suppress], as_of_us - days * 86_400_000_000, as_of_us, days)
-    contacts = known_contacts(spark, outputs, settings, history_base)
-    keys = ["campaign_id", "ban_hash"]
-    results = spark.readStream.schema(READY_SCHEMA).parquet(f"{outputs.ready}/*[0-9]").groupBy(*keys).transformWithState(
-        processor, RESULT_SCHEMA, "Append", "ProcessingTime", contacts.groupBy(*keys))
+    results = spark.readStream.schema(READY_SCHEMA).parquet(f"{outputs.ready}/*[0-9]").groupBy("campaign_id", "ban_hash").transformWithState(
+        processor, RESULT_SCHEMA, "Append", "ProcessingTime")
     returned = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -244,8 +240,8 @@ def run_work_stream(spark: SparkSession, message_dir: str, checkpoint: str, outp
     ``transport`` payloads are written and stay PENDING. It is an object with
     ``send``, or a function of a ``Delivery``, which also knows the account and
     how often its message was delivered. A message whose hand-off failed is
-    delivered again, ``MAX_DELIVERIES`` times at most. ``history_base`` counts
-    when a checkpoint is first used; from then on the state knows the contacts.
+    delivered again, ``MAX_DELIVERIES`` times at most. ``history_base`` is
+    looked up for each message when it is read; contacts made here count as well.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
@@ -253,7 +249,7 @@ def run_work_stream(spark: SparkSession, message_dir: str, checkpoint: str, outp
     stream = reader.parquet(message_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prepare_batch(spark, batch, batch_id, outputs, settings)
+        prepare_batch(spark, batch, batch_id, outputs, settings, history_base)
 
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint}/messages")
              .trigger(availableNow=True).start())

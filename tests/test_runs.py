@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from billreach.operators import history as hist
@@ -14,6 +16,7 @@ from billreach.operators.delivery import AcceptingTransport, RecordingTransport
 from billreach.plans.campaigns import RunOutputs, run_campaign
 from billreach.settings import DEFAULT_SETTINGS, PENDING_CREDITS
 from billreach.streaming import work_stream as ws
+from billreach.streaming.account_state import AccountDelivery
 
 S = DEFAULT_SETTINGS
 CREDIT = "struct<promo_id:string,phone_number:string,srv_accs_id:bigint,credit_amount:decimal(18,2)," \
@@ -256,6 +259,40 @@ def test_stored_contacts_hold_work_only_within_the_window(spark, tmp_path):
     assert got == {("1", "SUPPRESSED", "CALLED"), ("2", "CONTACTED", None), ("3", "CONTACTED", None)}
 
 
+class CountedState(dict):
+    """A map state that counts how often it is asked or changed."""
+
+    calls = 0
+
+    def __getattribute__(self, name):
+        if name in ("iterator", "containsKey", "getValue", "updateValue"):
+            self.calls += 1
+        return super().__getattribute__(name)
+
+    def iterator(self):
+        return iter(list(self.items()))
+
+    containsKey, getValue, updateValue = dict.__contains__, dict.__getitem__, dict.__setitem__
+
+
+def test_a_delivery_reads_and_writes_the_state_of_its_account_once():
+    """Each access is a call to another process, so their number decides how long many accounts take."""
+    states = []
+
+    def new_state(*_):
+        states.append(CountedState())
+        return states[-1]
+
+    channels = [{"channel_type": c, "transaction_id": f"w-{c.lower()}", "payload": "{}"} for c in ("EMAIL", "SMS")]
+    item = Row(campaign_id=PENDING_CREDITS, run_id="r", ban="1", ban_hash="h", account_id="1", fan="42", work_key="w", manual_run=False,
+               enqueued_ts=S.as_of, delivery=1, contact_us=None, contact_reason=None, channels=channels)
+    processor = AccountDelivery(lambda delivery: (202, "{}"), [PENDING_CREDITS], 0, 1, 30)
+    processor.init(SimpleNamespace(getMapState=new_state))
+    sent = [[r.status_code for r in processor.handleInputRows(("h",), iter([item]), None)] for _ in range(2)]
+    assert sent == [[202, 202], []]
+    assert sum(state.calls for state in states) == 3
+
+
 def test_manual_work_and_supplied_keys(spark, tmp_path):
     cands = candidates(spark, ["100000000001", "100000000002"]).withColumns({
         "manual_run": F.col("ban") == "100000000001", "idempotency_key": F.concat(F.lit("custom-"), F.col("acct_id"))})
