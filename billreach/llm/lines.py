@@ -78,21 +78,43 @@ def _prefix(size: Column, threshold: float) -> Column:
     return size - F.ceil(size * threshold - 1e-9).cast("int") + 1
 
 
-def _likely(lines: DataFrame, places: DataFrame) -> DataFrame:
-    """The lines at ``places`` and few others, found without a shuffle of the texts.
+def _likely(rows: DataFrame, wanted: DataFrame, *by: str) -> DataFrame:
+    """Tell in a column ``likely`` which rows are in ``wanted`` by these columns, without a shuffle of the rows.
 
-    Places are marked in a bitmap of fixed size by their hash, which is small enough for every task.
+    What is wanted is marked in a bitmap of fixed size by its hash, which is small enough for every task.
+    Few other rows share a mark; no wanted row is without one.
     """
-    slot = F.pmod(F.xxhash64("id", "line"), F.lit(SLOTS))
+    slot = F.pmod(F.xxhash64(*by), F.lit(SLOTS))
     word, bit = F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(F.lit(63)).cast("int")
-    marks = places.select(word, F.expr("1L").alias("one"), bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(one, bit))").alias("marks"))
-    return lines.select("*", word).join(F.broadcast(marks), "word").where(F.getbit("marks", bit) == 1).drop("word", "marks")
+    marks = wanted.select(word, F.expr("1L").alias("one"), bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(one, bit))").alias("marks"))
+    return (rows.select("*", word).join(F.broadcast(marks), "word", "left")
+            .withColumn("likely", F.coalesce(F.getbit("marks", bit) == 1, F.lit(False))).drop("word", "marks"))
 
 
 def _name(tokens: str) -> Column:
-    """A 128-bit name of a token set."""
+    """A 128-bit name of a token set.
+
+    It is declared as never null, or a join would first look for nulls by computing the tokens once more.
+    """
     halves = [F.lpad(F.hex(F.xxhash64(c)), 16, "0") for c in (F.col(tokens), F.reverse(tokens))]
-    return F.unhex(F.concat(*halves))
+    return F.coalesce(F.unhex(F.concat(*halves)), F.lit(b""))
+
+
+def _can_match(size_a: Column, size_b: Column, threshold: float) -> Column:
+    """Whether two different sets of these sizes can be similar enough; of equal sizes, each lacks a token of the other."""
+    common = F.least(size_a, size_b) - (size_a == size_b).cast("int")
+    return common >= threshold / (1 + threshold) * (size_a + size_b) - 1e-9
+
+
+def _heads(marked: DataFrame, copies: DataFrame, threshold: float) -> DataFrame:
+    """Each different set once, with its ``key``, ``size`` and ``prefix``, if another set can be similar enough.
+
+    Only sets that may have copies are shuffled to find them.
+    """
+    size = F.col("size")
+    able = _can_match(size, size, threshold) | _can_match(size, size + 1, threshold) | _can_match(size - 1, size, threshold)
+    told = _likely(marked.where(able), copies, "name").select(F.xxhash64("name").alias("key"), "size", "prefix", "likely")
+    return told.where("not likely").drop("likely").union(told.where("likely").drop("likely").distinct())
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -114,23 +136,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "id", "line", _name("tokens").alias("name"), F.size("tokens").alias("size"),
         F.slice("tokens", F.lit(1), _prefix(F.size("tokens"), threshold)).alias("prefix")), "lines")
 
-    key = F.xxhash64("name").alias("key")
-    heads = marked.where("size > 1").select(key, "size", "prefix").distinct().select("key", "size", F.explode("prefix").alias("token"))
+    first = F.min(F.struct("id", "line")).alias("first")
+    copies = written(marked.groupBy("name").agg(first, F.count("*").alias("n")).where("n > 1"), "line-copies")
+    heads = _heads(marked, copies, threshold).select("key", "size", F.explode("prefix").alias("token"))
     one, two = (heads.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size")]) for side in "ab")
     # Of two prefixes, the one that ends earlier in the order shares nothing with the other set but what the prefixes share.
     rest = F.greatest(*[F.col(c) - _prefix(F.col(c), threshold) for c in ("size_a", "size_b")])
     pairs = written(one.join(two, "token").where("key_a < key_b")
-                    .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9)
+                    .where(_can_match(F.col("size_a"), F.col("size_b"), threshold))
                     .groupBy("key_a", "key_b", "size_a", "size_b").agg(F.count("*").alias("shared"))
                     .where(F.col("shared") + rest >= threshold / (1 + threshold) * (F.col("size_a") + F.col("size_b")) - 1e-9)
                     .select("key_a", "key_b"), "line-pairs")
 
     needed = pairs.select("key_a").union(pairs.select("key_b")).distinct().toDF("key")
-    places = marked.select("id", "line", "name", key).join(needed, "key").groupBy("key", "name").agg(
-        F.min(F.struct("id", "line")).alias("place"), F.count("*").alias("n")).select("key", "name", "place.*", "n")
-    places = written(places, "line-places")
-    sets = written(_worded(_likely(lines, places).join(places, ["id", "line"])).dropDuplicates(["name"])
-                   .select("key", "name", "n", _tokens(rarity, n).alias("tokens")), "line-sets")
+    keyed = marked.select("id", "line", "name", F.xxhash64("name").alias("key"))
+    places = written(_likely(keyed, needed, "key").where("likely").join(needed, "key")
+                     .groupBy("key", "name").agg(first, F.count("*").alias("n")), "line-places")
+    again = _likely(lines, places.select("first.*"), "id", "line").where("likely")
+    sets = written(_worded(again).select(_tokens(rarity, n).alias("tokens")).select(_name("tokens").alias("name"), "tokens")
+                   .dropDuplicates(["name"]).join(places.drop("first"), "name"), "line-sets")
     checked = pairs
     for side in "ab":
         checked = checked.join(sets.select(*[F.col(c).alias(f"{c}_{side}") for c in ("key", "name", "n", "tokens")]), f"key_{side}")
@@ -142,13 +166,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 .groupBy("name").agg(F.sum("partners").alias("partners")))
     classes = connected_components(links, "name_a", "name_b").withColumnRenamed("node", "name").join(partners, "name")
 
-    sizes = marked.groupBy("name").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
+    sizes = copies.union(places.where("n = 1").select("name", "first", "n"))
     grouped = written(sizes.join(classes, "name", "left").where("n > 1 or component is not null")
                       .select("name", "first", F.coalesce("component", "name").alias("component"),
                               (F.col("n") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")), "line-groups")
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
     verdicts = written(grouped.drop("first").join(firsts, "component").select("name", "first", "n_links"), "line-verdicts")
-    return marked.select("id", "line", "name").join(verdicts, "name").select(
+    return _likely(marked.select("id", "line", "name"), verdicts, "name").where("likely").join(verdicts, "name").select(
         F.col("id").alias(id_col), "line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"),
         "n_links", (F.struct("id", "line") == F.col("first")).alias("kept"))
 
